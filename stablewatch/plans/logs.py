@@ -192,6 +192,23 @@ def freeze_event_extract(
     )
 
 
+def log_words(logs: DataFrame) -> DataFrame:
+    """Every complete 32-byte word of every valid payload, as exact unsigned and
+    signed integers in decimal text; one row per (log, word index)."""
+    from stablewatch.functions import bigwords, hexwords
+
+    src = drop_repeated(_renamed(logs).select("tx_hash", "log_index", "data"))
+    hexd = F.when(F.col("data").rlike(r"^0x[0-9a-fA-F]*$"), F.lower(F.substring("data", 3, 1 << 30)))
+    words = src.select("tx_hash", "log_index", F.posexplode(hexwords.complete_words(hexd)).alias("word_index", "word"))
+    return words.select(
+        "tx_hash",
+        "log_index",
+        F.col("word_index").cast("int"),
+        bigwords.word_unsigned_text(F.col("word")).alias("unsigned_value"),
+        bigwords.word_signed_text(F.col("word")).alias("signed_value"),
+    )
+
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -217,3 +234,7 @@ def freeze_event_extract_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     out = freeze_event_extract(inp.logs, inp.blocks, inp.tokens, inp.event_topics)
     return sinks.write_and_reload(out, config.table_path(spark, "fact_freeze_events"))
+
+
+def log_words_job(spark: SparkSession, base: str) -> DataFrame:
+    return log_words(Inputs(spark, base).logs)
