@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.config import BROADCAST_ROW_LIMIT
 
 DAY_MICROS = 86_400_000_000
 
@@ -64,10 +64,20 @@ def asof_join(
         .groupBy("_k", "_t")
         .agg(F.max("_p").alias("_p"))
     )
-    # The last bucket any key reaches: one scalar from the reduced lookup.
-    blast = reduced.agg(F.max(F.floor(F.col("_t") / width).cast("long"))).first()[0]
-    if blast is None:
-        blast = 0
+    # One pass over the reduced lookup gives the last bucket any key reaches
+    # and the size of the copied interval table: per key, its intervals
+    # cover buckets first..last without gaps, so the copies number
+    # (last bucket - first bucket of the key) + rows of the key.
+    per_key = reduced.groupBy("_k").agg(
+        F.min(F.floor(F.col("_t") / width)).cast("long").alias("_lo"),
+        F.max(F.floor(F.col("_t") / width)).cast("long").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    stats = per_key.agg(
+        F.max("_hi").alias("blast"), F.sum("_n").alias("rows"), F.sum("_lo").alias("lo"), F.count(F.lit(1)).alias("keys")
+    ).first()
+    blast = stats["blast"] if stats["blast"] is not None else 0
+    copies = (stats["rows"] or 0) + blast * (stats["keys"] or 0) - (stats["lo"] or 0)
     w = Window.partitionBy("_k").orderBy("_t")
     intervals = reduced.withColumn("_next", F.lead("_t").over(w)).withColumn(
         "_b0", F.floor(F.col("_t") / width).cast("long")
@@ -91,7 +101,7 @@ def asof_join(
         .withColumn("_lt", probe_t)
         .withColumn("_lb", F.least(F.floor(F.col("_lt") / width).cast("long"), F.lit(blast)))
     )
-    side = bounded_broadcast(exploded)
+    side = F.broadcast(exploded) if copies <= BROADCAST_ROW_LIMIT else exploded
     cond = (
         (F.col("_lk") == F.col("_k"))
         & (F.col("_lb") == F.col("_b"))

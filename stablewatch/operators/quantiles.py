@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.lookup import bounded_broadcast, materialize
 
 
 def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accuracy: int = 100_000) -> DataFrame:
@@ -35,6 +35,7 @@ def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accur
         F.col("_b")[0].alias("_lo"),
         F.col("_b")[1].alias("_hi"),
     )
+    sketch = materialize(sketch)
     bounds = bounded_broadcast(sketch)
     tagged = vals.join(bounds, groups, "inner")
     checks = tagged.groupBy(*groups).agg(
@@ -49,6 +50,7 @@ def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accur
         F.when(F.col("_upto") >= F.col("_r"), F.col("_hi")).alias("_hi"),
         F.when(F.col("_below") < F.col("_r"), F.col("_below")).otherwise(F.lit(0)).alias("_offset"),
     )
+    bounds = materialize(bounds)
     band = vals.join(bounded_broadcast(bounds), groups, "inner").where(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
     )

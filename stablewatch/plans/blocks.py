@@ -74,7 +74,9 @@ def nearest_block(probes: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     out = probes.select("probe_ts").join(back, "probe_ts", "left").join(fwd, "probe_ts", "left")
     up = Window.orderBy("probe_ts").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.orderBy("probe_ts").rowsBetween(0, Window.unboundedFollowing)
+    # A running frame in descending order: Spark updates it row by row, where
+    # an unbounded-following frame would be re-evaluated for every row.
+    down = Window.orderBy(F.col("probe_ts").desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = out.withColumn("_b", F.max("_bb").over(up)).withColumn("_f", F.min("_fb").over(down))
     pt = F.unix_seconds("probe_ts")
     db = pt - F.unix_seconds(F.col("_b.block_timestamp_utc"))

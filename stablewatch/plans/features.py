@@ -67,7 +67,7 @@ def transfer_peg_deviation(transfers: DataFrame, tokens: DataFrame, prices: Data
     """The token's latest oracle price at or before the transfer, and its
     deviation from one dollar in basis points for the pegged feeds."""
     feed = bounded_broadcast(
-        TR.token_dimension(tokens).select(F.col("token_address").alias("_fta"), F.col("feed").alias("symbol"))
+        TR.token_dimension(tokens).select(F.col("token_address").alias("_fta"), F.col("feed").alias("symbol")), bound=tokens
     )
     t = transfers.join(feed, F.col("token_address") == F.col("_fta"), "left").drop("_fta")
     p = prices.select("symbol", "block_timestamp_utc", "block_number", "log_index", "price_scaled")

@@ -36,7 +36,7 @@ def enrich_freeze_events(extract: DataFrame, event_topics: DataFrame) -> DataFra
         .when(F.col("_event").isin(*config.BLACKLIST_OFF_EVENTS), F.lit(OFF))
         .otherwise(F.lit(OTHER))
     )
-    j = extract.join(bounded_broadcast(names), F.col("event_sig") == F.col("_t0"), "left")
+    j = extract.join(bounded_broadcast(names, bound=event_topics), F.col("event_sig") == F.col("_t0"), "left")
     return j.select(
         ascii_lower("token_contract").alias("token"),
         "event_sig",
@@ -49,7 +49,7 @@ def enrich_freeze_events(extract: DataFrame, event_topics: DataFrame) -> DataFra
 def freeze_policy_events(extract: DataFrame, event_topics: DataFrame) -> DataFrame:
     """Action from the topic policy table; unmapped topics get NULL."""
     policy = event_topics.groupBy(F.col("topic0").alias("_t0")).agg(F.min("action").alias("action"))
-    j = extract.join(bounded_broadcast(policy), F.col("event_sig") == F.col("_t0"), "left")
+    j = extract.join(bounded_broadcast(policy, bound=event_topics), F.col("event_sig") == F.col("_t0"), "left")
     return j.select(
         ascii_lower("token_contract").alias("token"),
         ascii_lower("subject_address").alias("subject"),

@@ -56,14 +56,22 @@ def address_set(df: DataFrame, *cols: str) -> DataFrame:
     return out.where(F.col("address").isNotNull()).distinct()
 
 
-def logs_of(logs: DataFrame, addresses: DataFrame, topics: DataFrame | None = None) -> DataFrame:
+def logs_of(
+    logs: DataFrame,
+    addresses: DataFrame,
+    topics: DataFrame | None = None,
+    bound: list[DataFrame] | None = None,
+) -> DataFrame:
     """Logs whose lower-cased address is in ``addresses`` and, when given,
     whose first topic is one of ``topics.topic0`` (exact match).  Adds
-    ``address_l`` and ``topic0``; with ``topics`` also ``event``."""
+    ``address_l`` and ``topic0``; with ``topics`` also ``event``.  ``bound``
+    lists the configuration tables both lookups come from (each source row
+    gives at most two addresses)."""
     out = logs.withColumn("address_l", ascii_lower("address")).withColumn("topic0", F.get(F.col("topics"), 0))
-    out = out.join(bounded_broadcast(addresses.select(F.col("address").alias("address_l"))), "address_l", "left_semi")
+    addr = addresses.select(F.col("address").alias("address_l"))
+    out = out.join(bounded_broadcast(addr, bound=bound, factor=2), "address_l", "left_semi")
     if topics is not None:
-        out = out.join(bounded_broadcast(topics), "topic0", "inner")
+        out = out.join(bounded_broadcast(topics, bound=bound), "topic0", "inner")
     return out
 
 
@@ -95,7 +103,7 @@ def oracle_answer_logs(
 ) -> DataFrame:
     """AnswerUpdated logs of the configured aggregators, timed by ``blocks``."""
     topics = topic_lookup(event_topics, (config.ANSWER_UPDATED_EVENT,))
-    sel = logs_of(logs.drop("block_timestamp"), address_set(feeds, "aggregator"), topics)
+    sel = logs_of(logs.drop("block_timestamp"), address_set(feeds, "aggregator"), topics, [feeds, event_topics])
     timed = attach_block_time(sel, blocks, start, end)
     return drop_repeated(
         _renamed(timed).select(
@@ -123,7 +131,7 @@ def oracle_log_extract(
 ) -> DataFrame:
     """Every log of the feed aggregators and proxies in the period, any topic,
     with the payload also as bytes."""
-    sel = logs_of(logs.where(in_period(F.col("block_timestamp"), start, end)), address_set(feeds, "aggregator", "proxy"))
+    sel = logs_of(logs.where(in_period(F.col("block_timestamp"), start, end)), address_set(feeds, "aggregator", "proxy"), bound=[feeds])
     return drop_repeated(
         _renamed(sel).select(
             F.col("address_l").alias("feed_address"),
@@ -149,7 +157,7 @@ def swap_log_extract(
     """Swap logs of the configured pools, timed by ``blocks``, topics and
     payload kept."""
     topics = topic_lookup(event_topics, (config.SWAP_EVENT,))
-    sel = logs_of(logs.drop("block_timestamp"), address_set(pools, "address"), topics)
+    sel = logs_of(logs.drop("block_timestamp"), address_set(pools, "address"), topics, [pools, event_topics])
     timed = attach_block_time(sel, blocks, start, end)
     return drop_repeated(
         _renamed(timed).select(
@@ -177,7 +185,7 @@ def freeze_event_extract(
     The subject is the address in topic 1, NULL when there is no topic 1."""
     topics = topic_lookup(event_topics, config.FREEZE_EVENTS)
     contracts = address_set(tokens.where(F.col("token").isin(*symbols)), "address")
-    sel = logs_of(logs.drop("block_timestamp"), contracts, topics)
+    sel = logs_of(logs.drop("block_timestamp"), contracts, topics, [tokens, event_topics])
     timed = attach_block_time(sel, blocks, start, end)
     return drop_repeated(
         _renamed(timed).select(

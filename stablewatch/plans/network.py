@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablewatch import config
+from stablewatch.operators.lookup import materialize
 from stablewatch.plans import logs as L
 from stablewatch.plans import sanctions as S
 from stablewatch.plans import transfers as TR
@@ -30,12 +31,7 @@ def transfer_edges(classified: DataFrame, drop_zero: bool) -> DataFrame:
     return e.select(F.col("from_addr").alias("src"), F.col("to_addr").alias("dst")).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and continue from there."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(config.table_path(spark, "_checkpoints"))
-    return df.checkpoint(eager=True)
+_checkpoint = materialize
 
 
 def hop_distance(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:

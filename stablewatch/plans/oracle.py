@@ -78,7 +78,7 @@ def oracle_prices(raw_all: DataFrame, feeds: DataFrame) -> DataFrame:
     """Decoded answers with feed symbol and decimals (unknown aggregators and
     proxies keep NULLs) and ``price_scaled = answer / 10^coalesce(decimals, 8)``."""
     dec = decode_answers(raw_all).withColumnRenamed("feed_address", "aggregator")
-    out = dec.join(bounded_broadcast(feed_dimension(feeds)), "aggregator", "left")
+    out = dec.join(bounded_broadcast(feed_dimension(feeds), bound=feeds), "aggregator", "left")
     out = out.withColumn(
         "price_scaled", scale_by_power_of_ten(F.col("answer_raw"), F.coalesce(F.col("decimals"), F.lit(8)))
     )
@@ -128,7 +128,7 @@ def topic_distribution(
 ) -> DataFrame:
     """Most frequent first topics among logs of the feed contracts; NULL or
     empty topics form one NULL group."""
-    sel = L.logs_of(logs.where(L.in_period(F.col("block_timestamp"), start, end)), L.address_set(feeds, "aggregator", "proxy"))
+    sel = L.logs_of(logs.where(L.in_period(F.col("block_timestamp"), start, end)), L.address_set(feeds, "aggregator", "proxy"), bound=[feeds])
     counts = sel.groupBy("topic0").agg(F.count(F.lit(1)).alias("log_count"))
     return top_k(counts, k, [F.col("log_count").desc(), F.col("topic0").asc_nulls_first()]).select(
         "topic0", "log_count", F.col("rank").cast("int")
@@ -139,7 +139,7 @@ def proxy_updates(logs: DataFrame, feeds: DataFrame, event_topics: DataFrame) ->
     """AggregatorUpdated logs of the feed proxies: the new aggregator sits in
     topic 2 (NULL when topics has fewer than three entries)."""
     topics = L.topic_lookup(event_topics, (config.AGGREGATOR_UPDATED_EVENT,))
-    sel = L.logs_of(logs, L.address_set(feeds, "proxy"), topics)
+    sel = L.logs_of(logs, L.address_set(feeds, "proxy"), topics, [feeds, event_topics])
     return L.drop_repeated(
         sel.select(
             F.col("address_l").alias("proxy"),
@@ -219,7 +219,7 @@ def feed_prices_by_proxy(
         F.col("m.proxy").alias("proxy"),
         "price_scaled",
     )
-    out = out.join(bounded_broadcast(proxy_symbol), "proxy", "left")
+    out = out.join(bounded_broadcast(proxy_symbol, bound=feeds), "proxy", "left")
     return out.select(
         "tx_hash", "log_index", "aggregator", "block_number", "block_timestamp_utc", "proxy", "proxy_symbol", "price_scaled"
     )

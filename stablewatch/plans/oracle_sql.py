@@ -1,13 +1,56 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the
-input tables registered as views under their own names.  Tests compare the
-jobs with these statements."""
+"""Reference SQL (DuckDB dialect) stating what the jobs return, over the input
+tables registered as views under their own names (session time zone UTC).
+
+The statements are written independently of the Spark plans: point-in-time
+lookups use ``ASOF JOIN``, 256-bit words are read with ``HUGEINT``
+arithmetic, graph walks use recursive CTEs.  Tests compare each job with its
+statement.
+"""
+
+ZERO = "'0x0000000000000000000000000000000000000000'"
+PERIOD = "BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'"
+TEN38 = "100000000000000000000000000000000000000::UHUGEINT"
+U128_MAX = "340282366920938463463374607431768211455::UHUGEINT"
+HEX_HIGH = "('8','9','a','b','c','d','e','f')"
+
+
+def _word(hexcol: str, n: int) -> str:
+    return f"(CASE WHEN length({hexcol}) >= {64 * n + 64} THEN substr({hexcol}, {64 * n + 1}, 64) END)"
+
+
+def _low(w: str) -> str:
+    return f"('0x' || substr({w}, 33, 32))::UHUGEINT"
+
+
+def _unsigned(w: str) -> str:
+    return (
+        f"(CASE WHEN substr({w}, 1, 32) = '{'0' * 32}' AND {_low(w)} < {TEN38} "
+        f"THEN CAST({_low(w)} AS DECIMAL(38,0)) END)"
+    )
+
+
+def _signed(w: str) -> str:
+    magnitude = f"({U128_MAX} - {_low(w)} + 1::UHUGEINT)"
+    negative = (
+        f"(CASE WHEN substr({w}, 1, 32) = '{'f' * 32}' AND substr({w}, 33, 1) IN {HEX_HIGH} "
+        f"AND {magnitude} < {TEN38} THEN -CAST({magnitude} AS DECIMAL(38,0)) END)"
+    )
+    return f"(CASE WHEN {w} IS NULL THEN NULL WHEN substr({w}, 1, 1) IN {HEX_HIGH} THEN {negative} ELSE {_unsigned(w)} END)"
+
+
+def _word_double(w: str) -> str:
+    parts = [f"('0x' || substr({w}, {1 + 16 * i}, 16))::UBIGINT::DOUBLE * pow(2, {192 - 64 * i})" for i in range(4)]
+    return "(" + " + ".join(parts) + ")"
+
+
+HEX = "(CASE WHEN regexp_full_match(data, '0x[0-9a-fA-F]*') THEN lower(substr(data, 3)) END)"
 
 # extract -> standardize -> label -> classify, as plain SQL.
-CLASSIFIED = r"""
+CLASSIFIED = rf"""
 WITH tok AS (
   SELECT lower(address) AS addr, min(token) AS token, min(decimals) AS decimals
-  FROM tokens WHERE token IN ('usdc', 'usdt', 'dai') GROUP BY 1
-), std AS (
+  FROM tokens GROUP BY 1
+), std_all AS (
   SELECT t.block_timestamp AS ts, 'eth' AS chain, t.transaction_hash AS tx_hash, t.log_index,
          k.token, lower(t.token_address) AS token_address, lower(t.from_address) AS from_addr,
          lower(t.to_address) AS to_addr, t.value AS amount_raw, k.decimals,
@@ -15,38 +58,540 @@ WITH tok AS (
               THEN TRY_CAST(t.value AS DOUBLE) / pow(10, k.decimals) END AS amount_norm,
          t.block_number
   FROM token_transfers t JOIN tok k ON lower(t.token_address) = k.addr
-  WHERE t.block_timestamp >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+), std AS (
+  SELECT * FROM std_all
+  WHERE token IN ('usdc', 'usdt', 'dai') AND ts >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
 ), lab AS (
-  SELECT lower(address) AS k, min(coalesce(type, label)) AS et FROM address_labels GROUP BY 1
+  SELECT lower(address) AS k, min(coalesce(type, label)) AS et, count(*) AS n FROM address_labels GROUP BY 1
 ), labeled AS (
   SELECT s.*, f.et AS from_type, g.et AS to_type
   FROM std s LEFT JOIN lab f ON s.from_addr = f.k LEFT JOIN lab g ON s.to_addr = g.k
 ), classified AS (
   SELECT *,
-    CASE WHEN from_addr = '0x0000000000000000000000000000000000000000'
-              AND to_addr IS DISTINCT FROM '0x0000000000000000000000000000000000000000' THEN 'MINT'
-         WHEN to_addr = '0x0000000000000000000000000000000000000000'
-              AND from_addr IS DISTINCT FROM '0x0000000000000000000000000000000000000000' THEN 'BURN'
+    CASE WHEN from_addr = {ZERO} AND to_addr IS DISTINCT FROM {ZERO} THEN 'MINT'
+         WHEN to_addr = {ZERO} AND from_addr IS DISTINCT FROM {ZERO} THEN 'BURN'
          WHEN to_type IN ('DEX_POOL', 'DEX_ROUTER') OR from_type IN ('DEX_POOL', 'DEX_ROUTER') THEN 'DEX_SWAP'
          ELSE 'DIRECT_TRANSFER' END AS category,
-    CASE WHEN from_addr = '0x0000000000000000000000000000000000000000'
-              AND to_addr IS DISTINCT FROM '0x0000000000000000000000000000000000000000' THEN 'ISSUER_OUT'
-         WHEN to_addr = '0x0000000000000000000000000000000000000000'
-              AND from_addr IS DISTINCT FROM '0x0000000000000000000000000000000000000000' THEN 'ISSUER_IN'
+    CASE WHEN from_addr = {ZERO} AND to_addr IS DISTINCT FROM {ZERO} THEN 'ISSUER_OUT'
+         WHEN to_addr = {ZERO} AND from_addr IS DISTINCT FROM {ZERO} THEN 'ISSUER_IN'
          WHEN to_type IN ('DEX_POOL', 'DEX_ROUTER') THEN 'DEX_IN'
          WHEN from_type IN ('DEX_POOL', 'DEX_ROUTER') THEN 'DEX_OUT'
          WHEN to_type = 'CEX' THEN 'CEX_IN'
          WHEN from_type = 'CEX' THEN 'CEX_OUT'
          ELSE 'P2P' END AS direction
   FROM labeled
+), flows AS (
+  SELECT CAST(ts AS DATE) AS date, chain, token, category, direction,
+         count(DISTINCT tx_hash) AS tx_count, coalesce(sum(amount_norm), 0.0) AS total_amount
+  FROM classified GROUP BY ALL
 )
 """
 
-DAILY_FLOWS = (
-    CLASSIFIED
-    + """
-SELECT CAST(ts AS DATE) AS date, chain, token, category, direction,
-       count(DISTINCT tx_hash) AS tx_count, coalesce(sum(amount_norm), 0.0) AS total_amount
+CLASSIFIED_COLS = (
+    "ts, chain, tx_hash, log_index, token, token_address, from_addr, to_addr, amount_raw, decimals, "
+    "amount_norm, block_number"
+)
+
+DAILY_FLOWS = CLASSIFIED + "SELECT * FROM flows"
+CLASSIFY_TRANSFERS = CLASSIFIED + f"SELECT {CLASSIFIED_COLS}, from_type, to_type, category, direction FROM classified"
+LABEL_TRANSFERS = CLASSIFIED + f"SELECT {CLASSIFIED_COLS}, from_type, to_type FROM labeled"
+STANDARDIZE_TRANSFERS = CLASSIFIED + f"SELECT {CLASSIFIED_COLS} FROM std_all"
+TRANSFER_REJECTS = """
+SELECT t.*, 'unknown_decimals' AS reject_reason FROM token_transfers t
+WHERE lower(t.token_address) NOT IN (SELECT lower(address) FROM tokens WHERE address IS NOT NULL)
+   OR t.token_address IS NULL
+"""
+STABLE_TRANSFER_EXTRACT = """
+SELECT block_timestamp AS ts, transaction_hash AS tx_hash, log_index, token_address,
+       from_address AS from_addr, to_address AS to_addr, value AS amount_raw, block_number
+FROM token_transfers
+WHERE lower(token_address) IN (SELECT lower(address) FROM tokens WHERE token IN ('usdc', 'usdt', 'dai'))
+  AND block_timestamp >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+"""
+ADDRESS_LABEL_DIMENSION = """
+SELECT lower(address) AS address_key, min(coalesce(type, label)) AS entity_type, count(*) AS label_rows
+FROM address_labels GROUP BY 1
+"""
+TOKEN_DIMENSION = """
+SELECT lower(address) AS token_address, token, decimals, feed, token IN ('usdc', 'usdt', 'dai') AS is_tracked
+FROM tokens
+"""
+HOURLY_FLOWS = CLASSIFIED + """
+SELECT date_trunc('hour', ts) AS hour, token, category, direction, from_type, to_type,
+       count(DISTINCT tx_hash) AS tx_count, coalesce(sum(amount_norm), 0.0) AS total_amount,
+       count(DISTINCT from_addr) AS senders, count(DISTINCT to_addr) AS receivers
 FROM classified GROUP BY ALL
 """
+MINT_BURN_COUNTS = CLASSIFIED + f"""
+SELECT token, count(*) FILTER (WHERE from_addr = {ZERO}) AS mints, count(*) FILTER (WHERE to_addr = {ZERO}) AS burns
+FROM classified GROUP BY token
+"""
+TOP_VALUES = CLASSIFIED + """
+, c AS (
+  SELECT 'category' AS column_name, category AS value, count(*) AS row_count FROM classified WHERE category IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'direction', direction, count(*) FROM classified WHERE direction IS NOT NULL GROUP BY 2
+)
+SELECT column_name, value, row_count, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) AS INTEGER) AS rank FROM c
+) WHERE rank <= 5
+"""
+LABEL_COVERAGE = CLASSIFIED + """
+SELECT count(*) AS rows,
+       CASE WHEN count(*) > 0 THEN count(from_type) / count(*) END AS from_share,
+       CASE WHEN count(*) > 0 THEN count(to_type) / count(*) END AS to_share,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE from_type IS NOT NULL OR to_type IS NOT NULL) / count(*) END AS either_share
+FROM labeled
+"""
+VALIDITY_CHECKS = CLASSIFIED + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE amount_norm < 0) AS negative_amounts,
+       count(*) FILTER (WHERE token_address IS NULL OR NOT regexp_full_match(token_address, '0x[0-9a-fA-F]{40}')) AS bad_token_addresses
+FROM classified
+"""
+TIME_COVERAGE = """
+SELECT count(*) AS rows, min(block_timestamp) AS min_ts, max(block_timestamp) AS max_ts,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE block_timestamp IS NULL) / count(*) END AS null_ts_share
+FROM token_transfers
+"""
+DUPLICATE_EVENTS = """
+SELECT 'token_transfers' AS table_name, count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT transaction_hash, log_index FROM token_transfers)) AS distinct_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT transaction_hash, log_index FROM token_transfers)) AS excess_rows
+FROM token_transfers
+UNION ALL
+SELECT 'logs', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT transaction_hash, log_index FROM logs)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT transaction_hash, log_index FROM logs))
+FROM logs
+"""
+STAGE_COUNTS = CLASSIFIED + """
+, n AS (SELECT count(*) AS c FROM std)
+SELECT 'raw' AS stage, (SELECT c FROM n) AS row_count, true AS matches_raw
+UNION ALL SELECT 'std', (SELECT count(*) FROM std), (SELECT count(*) FROM std) = (SELECT c FROM n)
+UNION ALL SELECT 'labeled', (SELECT count(*) FROM labeled), (SELECT count(*) FROM labeled) = (SELECT c FROM n)
+UNION ALL SELECT 'classified', (SELECT count(*) FROM classified), (SELECT count(*) FROM classified) = (SELECT c FROM n)
+"""
+TOP_COUNTERPARTIES = CLASSIFIED + """
+, r AS (
+  SELECT token, to_addr AS address, min(to_type) AS entity_type, sum(amount_norm) AS received, count(*) AS transfers
+  FROM classified WHERE to_addr IS NOT NULL GROUP BY 1, 2
+)
+SELECT token, rank, address, entity_type, received, transfers FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY token ORDER BY received DESC NULLS LAST, address) AS INTEGER) AS rank FROM r
+) WHERE rank <= 10
+"""
+ADDRESS_OUTFLOW_VELOCITY = CLASSIFIED + f"""
+, d AS (
+  SELECT from_addr AS address, token, CAST(ts AS DATE) AS date, count(*) AS transfers,
+         coalesce(sum(amount_norm), 0.0) AS outflow
+  FROM classified WHERE from_addr IS NOT NULL AND from_addr <> {ZERO} GROUP BY 1, 2, 3
+)
+SELECT a.address, a.token, a.date, a.transfers, a.outflow,
+       (SELECT b.outflow FROM d b WHERE b.address = a.address AND b.token = a.token AND b.date < a.date
+        ORDER BY b.date DESC LIMIT 1) AS prev_outflow,
+       (SELECT sum(b.outflow) FROM d b WHERE b.address = a.address AND b.token = a.token
+        AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date) AS outflow_7d
+FROM d a
+"""
+AMOUNT_OUTLIER_TAGS = CLASSIFIED + """
+, ranked AS (
+  SELECT token, amount_norm, row_number() OVER (PARTITION BY token ORDER BY amount_norm) AS rn,
+         count(*) OVER (PARTITION BY token) AS n
+  FROM classified WHERE amount_norm IS NOT NULL
+), thr AS (
+  SELECT token, amount_norm AS outlier_threshold FROM ranked
+  WHERE rn = greatest(1, least(n, CAST(ceil(0.999 * n) AS BIGINT)))
+)
+SELECT c.tx_hash, c.log_index, c.token, c.amount_norm, t.outlier_threshold,
+       coalesce(c.amount_norm < 1.0, false) AS is_dust,
+       coalesce(c.amount_norm > t.outlier_threshold, false) AS is_outlier
+FROM classified c LEFT JOIN thr t USING (token)
+"""
+ZERO_FILLED_FLOW_GRID = CLASSIFIED + """
+, g AS (
+  SELECT CAST(d AS DATE) AS date, t.token, p.category, p.direction
+  FROM (SELECT min(date) AS lo, max(date) AS hi FROM flows) r,
+       generate_series(r.lo, r.hi, INTERVAL 1 DAY) s(d),
+       (VALUES ('usdc'), ('usdt'), ('dai')) t(token),
+       (VALUES ('MINT','ISSUER_OUT'), ('BURN','ISSUER_IN'), ('DEX_SWAP','DEX_IN'), ('DEX_SWAP','DEX_OUT'),
+               ('DIRECT_TRANSFER','CEX_IN'), ('DIRECT_TRANSFER','CEX_OUT'), ('DIRECT_TRANSFER','P2P')) p(category, direction)
+  WHERE r.lo IS NOT NULL
+), m AS (
+  SELECT date, token, category, direction, sum(tx_count) AS tx_count, sum(total_amount) AS total_amount FROM flows GROUP BY ALL
+)
+SELECT g.date, g.token, g.category, g.direction, CAST(coalesce(m.tx_count, 0) AS BIGINT) AS tx_count,
+       coalesce(m.total_amount, 0.0) AS total_amount
+FROM g LEFT JOIN m USING (date, token, category, direction)
+"""
+MISSING_FLOW_COMBINATIONS = CLASSIFIED + """
+SELECT d.date, t.token, c.category, r.direction
+FROM (SELECT DISTINCT date FROM flows) d,
+     (VALUES ('usdc'), ('usdt'), ('dai')) t(token),
+     (VALUES ('MINT'), ('BURN'), ('DEX_SWAP'), ('DIRECT_TRANSFER'), ('DEFI_OTHER')) c(category),
+     (VALUES ('ISSUER_OUT'), ('ISSUER_IN'), ('DEX_IN'), ('DEX_OUT'), ('CEX_IN'), ('CEX_OUT'), ('P2P')) r(direction)
+WHERE NOT EXISTS (SELECT 1 FROM flows f WHERE f.date = d.date AND f.token = t.token AND f.category = c.category
+                  AND f.direction = r.direction)
+ORDER BY 1, 2, 3, 4 LIMIT 100
+"""
+FLOW_DAY_COUNTS = CLASSIFIED + """
+SELECT token, category, direction, count(*) AS days,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, token, category, direction) AS INTEGER) AS rank
+FROM flows GROUP BY 1, 2, 3
+"""
+EVENT_REPLAY = CLASSIFIED + """
+SELECT * FROM flows WHERE date BETWEEN DATE '2023-03-08' AND DATE '2023-03-16' ORDER BY date, token, category, direction
+"""
+RETAG_MINT_BURN = CLASSIFIED + f"""
+SELECT tx_hash, log_index, from_addr, to_addr, category,
+       CASE WHEN from_addr = {ZERO} THEN 'MINT' WHEN to_addr = {ZERO} THEN 'BURN' ELSE category END AS category2
+FROM classified
+"""
+RECONCILE_FLOWS = CLASSIFIED + """
+, s AS (SELECT * FROM flows WHERE date BETWEEN DATE '2023-03-10' AND DATE '2023-03-14')
+SELECT count(*) AS groups, 0::BIGINT AS missing_keys, 0::BIGINT AS differing_groups, 0::BIGINT AS violations FROM s
+"""
+DIM_BLOCKS = """
+SELECT number AS block_number, timestamp AS block_timestamp_utc, CAST(timestamp AS DATE) AS block_date,
+       CAST(hour(timestamp) AS BIGINT) AS block_hour
+FROM blocks WHERE timestamp >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+"""
+
+LOGS = """
+WITH l AS (
+  SELECT address, lower(address) AS address_l, block_number, block_timestamp, transaction_hash AS tx_hash, log_index,
+         topics, topics[1] AS topic0, data
+  FROM logs
+  QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index) = 1
+), topic AS (SELECT event, topic0 AS t0, action FROM event_topics)
+"""
+
+ORACLE_LOG_EXTRACT = LOGS + f"""
+SELECT address_l AS feed_address, block_number, block_timestamp AS block_timestamp_utc, tx_hash, log_index, topic0, data,
+       CASE WHEN regexp_full_match(data, '0x([0-9a-fA-F]{{2}})*') THEN unhex(substr(data, 3)) END AS data_bytes
+FROM l
+WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT lower(proxy) FROM oracle_feeds)
+  AND CAST(block_timestamp AS DATE) {PERIOD}
+"""
+ORACLE_ANSWER_LOGS = LOGS + f"""
+SELECT address_l AS feed_address, l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index, data
+FROM l JOIN blocks b ON b.number = l.block_number
+WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds)
+  AND topic0 = (SELECT t0 FROM topic WHERE event = 'AnswerUpdated')
+  AND CAST(b.timestamp AS DATE) {PERIOD}
+"""
+SWAP_LOG_EXTRACT = LOGS + f"""
+SELECT address_l AS pool_address, l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index, topics, data
+FROM l JOIN blocks b ON b.number = l.block_number
+WHERE address_l IN (SELECT lower(address) FROM pools WHERE address IS NOT NULL)
+  AND topic0 = (SELECT t0 FROM topic WHERE event = 'Swap')
+  AND CAST(b.timestamp AS DATE) {PERIOD}
+"""
+FREEZE_EXTRACT_CTE = LOGS + f"""
+, fx AS (
+  SELECT address_l AS token_contract, topic0 AS event_sig,
+         CASE WHEN len(topics) >= 2 THEN lower('0x' || right(topics[2], 40)) END AS subject_address,
+         l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index
+  FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(address) FROM tokens WHERE token IN ('usdc', 'usdt'))
+    AND topic0 IN (SELECT t0 FROM topic WHERE event IN
+                   ('Blacklisted', 'UnBlacklisted', 'AddedBlackList', 'RemovedBlackList', 'DestroyedBlackFunds'))
+    AND CAST(b.timestamp AS DATE) {PERIOD}
+), enr AS (
+  SELECT lower(token_contract) AS token, event_sig, lower(subject_address) AS subject, block_number,
+         block_timestamp_utc, tx_hash, log_index,
+         CASE WHEN event_sig IN (SELECT t0 FROM topic WHERE event IN ('Blacklisted', 'AddedBlackList')) THEN 'blacklist_on'
+              WHEN event_sig IN (SELECT t0 FROM topic WHERE event IN ('UnBlacklisted', 'RemovedBlackList')) THEN 'blacklist_off'
+              ELSE 'other' END AS action
+  FROM fx
+), pol AS (
+  SELECT lower(token_contract) AS token, lower(subject_address) AS subject, event_sig AS topic0,
+         (SELECT min(action) FROM topic WHERE t0 = fx.event_sig) AS action,
+         block_number, block_timestamp_utc, tx_hash, log_index
+  FROM fx
+)
+"""
+FREEZE_EVENT_EXTRACT = FREEZE_EXTRACT_CTE + "SELECT * FROM fx"
+FREEZE_EVENTS_ENRICHED = FREEZE_EXTRACT_CTE + "SELECT * FROM enr"
+FREEZE_POLICY_EVENTS = FREEZE_EXTRACT_CTE + "SELECT * FROM pol"
+FREEZE_COUNTS = FREEZE_EXTRACT_CTE + """
+SELECT token_contract, count(*) AS events,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, token_contract) AS INTEGER) AS rank
+FROM fx GROUP BY 1
+"""
+FREEZE_TIMELINE = FREEZE_EXTRACT_CTE + """
+SELECT token, subject, block_number AS from_block,
+       lead(block_number) OVER w AS to_block_excl, block_timestamp_utc AS from_ts, lead(block_timestamp_utc) OVER w AS to_ts_excl,
+       action = 'blacklist_on' AS is_blacklisted, log_index
+FROM enr WHERE action IN ('blacklist_on', 'blacklist_off')
+WINDOW w AS (PARTITION BY token, subject ORDER BY block_number, log_index)
+"""
+FREEZE_POLICY_TIMELINE = FREEZE_EXTRACT_CTE + """
+SELECT token, subject, action = 'blacklist_on' AS is_on, block_number AS from_block,
+       lead(block_number) OVER w AS to_block_excl, block_timestamp_utc AS from_ts, lead(block_timestamp_utc) OVER w AS to_ts_excl,
+       log_index
+FROM pol WHERE action IN ('blacklist_on', 'blacklist_off')
+WINDOW w AS (PARTITION BY token, subject, action ORDER BY block_number, log_index)
+"""
+FREEZE_SNAPSHOT = FREEZE_EXTRACT_CTE + """
+SELECT token, subject, action = 'blacklist_on' AS is_blacklisted, block_number AS last_update_block FROM (
+  SELECT *, row_number() OVER (PARTITION BY token, subject ORDER BY block_number DESC, log_index DESC) AS rn
+  FROM enr WHERE action IN ('blacklist_on', 'blacklist_off')
+) WHERE rn = 1
+"""
+FREEZE_POLICY_SNAPSHOT = FREEZE_EXTRACT_CTE + """
+SELECT token, subject, action = 'blacklist_on' AS is_blacklisted, block_number AS last_update_block FROM (
+  SELECT *, row_number() OVER (PARTITION BY token, subject ORDER BY block_number DESC, log_index DESC) AS rn
+  FROM pol WHERE action IN ('blacklist_on', 'blacklist_off')
+) WHERE rn = 1
+"""
+
+PRICES_CTE = LOGS + f"""
+, raw AS (
+  SELECT address_l AS feed_address, block_number, block_timestamp AS block_timestamp_utc, tx_hash, log_index, topic0, data,
+         {HEX} AS hx
+  FROM l
+  WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT lower(proxy) FROM oracle_feeds)
+    AND CAST(block_timestamp AS DATE) {PERIOD}
+    AND regexp_full_match(data, '0x([0-9a-fA-F]{{2}})*') AND length(data) >= 66
+), dec AS (
+  SELECT r.*, {_signed(_word('hx', 0))} AS answer_raw, {_unsigned(_word('hx', 1))} AS updated_at_raw FROM raw r
+), prices AS (
+  SELECT d.feed_address AS aggregator, d.block_number, d.block_timestamp_utc, d.tx_hash, d.log_index, d.topic0,
+         f.symbol, f.decimals, d.answer_raw, d.updated_at_raw,
+         TRY_CAST(CAST(d.answer_raw AS VARCHAR) || 'e-' || CAST(coalesce(f.decimals, 8) AS VARCHAR) AS DECIMAL(38,9)) AS price_scaled
+  FROM dec d LEFT JOIN (SELECT lower(aggregator) AS agg, min(symbol) AS symbol, min(decimals) AS decimals
+                        FROM oracle_feeds GROUP BY 1) f ON f.agg = d.feed_address
+)
+"""
+ORACLE_PRICES = PRICES_CTE + "SELECT * FROM prices"
+LATEST_PRICES = PRICES_CTE + """
+SELECT symbol, price_scaled, block_timestamp_utc, block_number, log_index FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY block_timestamp_utc DESC, block_number DESC, log_index DESC) AS rn
+  FROM prices
+) WHERE rn = 1
+"""
+PEG_DEVIATION_DAILY = PRICES_CTE + """
+SELECT symbol, CAST(block_timestamp_utc AS DATE) AS date, count(*) AS updates, min(price_scaled) AS min_price,
+       max(price_scaled) AS max_price, CAST(max(abs(price_scaled - 1) * 10000) AS DECIMAL(38,5)) AS max_deviation_bps
+FROM prices WHERE symbol IN ('usdc_usd', 'usdt_usd', 'dai_usd') AND price_scaled IS NOT NULL
+GROUP BY 1, 2
+"""
+ORACLE_SYMBOL_COVERAGE = PRICES_CTE + """
+SELECT count(*) AS row_count, count(*) FILTER (WHERE symbol IS NULL) AS null_symbol_rows,
+       coalesce(list_sort(list_distinct(list(symbol) FILTER (WHERE symbol IS NOT NULL))), []::VARCHAR[]) AS symbols
+FROM prices WHERE CAST(block_timestamp_utc AS DATE) = DATE '2023-03-11'
+"""
+ORACLE_TOPIC_DISTRIBUTION = f"""
+WITH l AS (SELECT topics[1] AS topic0 FROM logs
+           WHERE lower(address) IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT lower(proxy) FROM oracle_feeds)
+             AND CAST(block_timestamp AS DATE) {PERIOD})
+SELECT topic0, log_count, rank FROM (
+  SELECT topic0, count(*) AS log_count,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, topic0 NULLS FIRST) AS INTEGER) AS rank
+  FROM l GROUP BY 1
+) WHERE rank <= 50
+"""
+ORACLE_ANSWERS_LEGACY = LOGS + f"""
+, a AS (
+  SELECT address_l AS feed_address, l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index, {HEX} AS hx
+  FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'AnswerUpdated')
+    AND CAST(b.timestamp AS DATE) {PERIOD}
+)
+SELECT feed_address, block_number, block_timestamp_utc, tx_hash, log_index, {_unsigned(_word('hx', 0))} AS answer_uint,
+       CAST(NULL AS DECIMAL(38,9)) AS price_scaled
+FROM a
+"""
+PROXY_AGGREGATOR_TIMELINE = LOGS + f"""
+, u AS (
+  SELECT address_l AS proxy, CASE WHEN len(topics) >= 3 THEN lower('0x' || right(topics[3], 40)) END AS aggregator,
+         block_number, block_timestamp, log_index
+  FROM l
+  WHERE address_l IN (SELECT lower(proxy) FROM oracle_feeds)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'AggregatorUpdated')
+    AND CAST(block_timestamp AS DATE) {PERIOD}
+)
+SELECT proxy, aggregator, block_number AS from_block,
+       coalesce(lead(block_number) OVER w, 9223372036854775807) AS to_block_excl,
+       block_timestamp AS from_ts, lead(block_timestamp) OVER w AS to_ts_excl, log_index
+FROM u WINDOW w AS (PARTITION BY proxy ORDER BY block_number, log_index)
+"""
+
+WHITELIST_CTE = """
+, tk AS (SELECT lower(address) AS addr, token, decimals, feed, upper(token) AS sym FROM tokens)
+, wl AS (
+  SELECT lower(p.address) AS pool, p.source_key,
+         CASE WHEN p.token0 LIKE '0x%' THEN lower(p.token0) ELSE t0.addr END AS token0,
+         CASE WHEN p.token1 LIKE '0x%' THEN lower(p.token1) ELSE t1.addr END AS token1,
+         CAST(coalesce(p.fee, 0) AS BIGINT) AS fee_tier,
+         CAST(coalesce(p.decimals0, 18) AS BIGINT) AS decimals0, CAST(coalesce(p.decimals1, 18) AS BIGINT) AS decimals1
+  FROM pools p
+  LEFT JOIN tk t0 ON t0.sym = CASE WHEN upper(p.token0) = 'ETH' THEN 'WETH' ELSE upper(p.token0) END
+  LEFT JOIN tk t1 ON t1.sym = CASE WHEN upper(p.token1) = 'ETH' THEN 'WETH' ELSE upper(p.token1) END
+  WHERE p.address IS NOT NULL AND trim(p.address) <> ''
+), whitelist AS (
+  SELECT wl.*, coalesce(a.token IN ('usdc', 'usdt', 'dai') AND b.token IN ('usdc', 'usdt', 'dai'), false) AS is_stable_pool
+  FROM wl LEFT JOIN tk a ON a.addr = wl.token0 LEFT JOIN tk b ON b.addr = wl.token1
+  WHERE wl.token0 IS NOT NULL AND wl.token1 IS NOT NULL
+)
+"""
+SWAPS_CTE = LOGS + f"""
+, sx AS (
+  SELECT address_l AS pool, l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index, {HEX} AS hx
+  FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(address) FROM pools WHERE address IS NOT NULL)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'Swap')
+    AND CAST(b.timestamp AS DATE) {PERIOD}
+), sw AS (
+  SELECT *, {_word('hx', 0)} AS w0, {_word('hx', 1)} AS w1, {_word('hx', 2)} AS w2, {_word('hx', 3)} AS w3, {_word('hx', 4)} AS w4
+  FROM sx
+), decoded AS (
+  SELECT pool, block_number, block_timestamp_utc, tx_hash, log_index,
+         {_signed('w0')} AS amount0, {_signed('w1')} AS amount1, {_unsigned('w2')} AS sqrt_price_x96,
+         {_unsigned('w3')} AS liquidity, {_signed('w4')} AS tick,
+         (w0 IS NOT NULL AND {_signed('w0')} IS NULL) OR (w1 IS NOT NULL AND {_signed('w1')} IS NULL)
+           OR (w2 IS NOT NULL AND {_unsigned('w2')} IS NULL) OR (w3 IS NOT NULL AND {_unsigned('w3')} IS NULL)
+           OR (w4 IS NOT NULL AND {_signed('w4')} IS NULL) AS overflow,
+         pow({_word_double('w2')} / pow(2, 96), 2) AS price_token1_per_token0
+  FROM sw
+)
+""" + WHITELIST_CTE
+DECODE_SWAPS = SWAPS_CTE + "SELECT * FROM decoded"
+POOL_WHITELIST = "WITH x AS (SELECT 1)" + WHITELIST_CTE + "SELECT pool, source_key, token0, token1, fee_tier, decimals0, decimals1, is_stable_pool FROM whitelist"
+STABLE_POOL_SWAPS = SWAPS_CTE + "SELECT * FROM decoded WHERE pool IN (SELECT pool FROM whitelist WHERE is_stable_pool)"
+SWAP_PRICES_ADJUSTED = SWAPS_CTE + """
+SELECT d.pool, d.tx_hash, d.log_index, d.block_timestamp_utc, d.price_token1_per_token0,
+       d.price_token1_per_token0 * pow(10, w.decimals0 - w.decimals1) AS price_t1_over_t0
+FROM decoded d JOIN whitelist w USING (pool)
+"""
+POOL_STATE_DAILY = SWAPS_CTE + """
+SELECT pool, date, swaps, sqrt_price_x96 AS last_sqrt_price_x96, liquidity AS last_liquidity, tick AS last_tick,
+       price_token1_per_token0 AS last_price_token1_per_token0 FROM (
+  SELECT *, CAST(block_timestamp_utc AS DATE) AS date, count(*) OVER p AS swaps,
+         row_number() OVER (PARTITION BY pool, CAST(block_timestamp_utc AS DATE) ORDER BY block_number DESC, log_index DESC) AS rn
+  FROM decoded WINDOW p AS (PARTITION BY pool, CAST(block_timestamp_utc AS DATE))
+) WHERE rn = 1
+"""
+POOL_LIQUIDITY_PERCENTILE = SWAPS_CTE + """
+, st AS (
+  SELECT pool, date, liquidity AS last_liquidity FROM (
+    SELECT *, CAST(block_timestamp_utc AS DATE) AS date,
+           row_number() OVER (PARTITION BY pool, CAST(block_timestamp_utc AS DATE) ORDER BY block_number DESC, log_index DESC) AS rn
+    FROM decoded
+  ) WHERE rn = 1 AND liquidity IS NOT NULL
+)
+SELECT a.pool, a.date, a.last_liquidity,
+       CASE WHEN (SELECT count(*) FROM st b WHERE b.pool = a.pool) = 1 THEN 0.0
+            ELSE (SELECT count(*) FROM st b WHERE b.pool = a.pool AND b.last_liquidity < a.last_liquidity)
+                 / ((SELECT count(*) FROM st b WHERE b.pool = a.pool) - 1) END AS liquidity_pct
+FROM st a
+"""
+TOP_POOLS = f"""
+SELECT pool, swap_count, rank FROM (
+  SELECT lower(address) AS pool, count(*) AS swap_count,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, lower(address)) AS INTEGER) AS rank
+  FROM logs WHERE topics[1] = (SELECT topic0 FROM event_topics WHERE event = 'Swap')
+    AND CAST(block_timestamp AS DATE) {PERIOD}
+  GROUP BY 1
+) WHERE rank <= 10
+"""
+LATEST_SWAPS = LOGS + f"""
+SELECT pool_address, block_number, block_timestamp_utc, tx_hash, log_index, topics, data, rank FROM (
+  SELECT address_l AS pool_address, l.block_number, b.timestamp AS block_timestamp_utc, tx_hash, log_index, topics, data,
+         CAST(row_number() OVER (ORDER BY b.timestamp DESC, l.block_number DESC, log_index DESC) AS INTEGER) AS rank
+  FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(address) FROM pools WHERE address IS NOT NULL)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'Swap')
+    AND CAST(b.timestamp AS DATE) {PERIOD}
+) WHERE rank <= 5
+"""
+SWAPS_USD = SWAPS_CTE.replace(LOGS, PRICES_CTE, 1) + """
+, legs AS (
+  SELECT d.*, t0.feed AS feed0, t1.feed AS feed1, coalesce(t0.decimals, 18) AS dec0, coalesce(t1.decimals, 18) AS dec1
+  FROM decoded d JOIN whitelist w USING (pool)
+  LEFT JOIN tk t0 ON t0.addr = w.token0 LEFT JOIN tk t1 ON t1.addr = w.token1
+), pp AS (
+  SELECT symbol, block_timestamp_utc AS pts, price_scaled FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, block_timestamp_utc ORDER BY block_number DESC, log_index DESC) AS rn
+    FROM prices WHERE symbol IS NOT NULL) WHERE rn = 1
+), p0 AS (
+  SELECT g.*, p.price_scaled AS token0_price_usd FROM legs g ASOF LEFT JOIN pp p
+    ON p.symbol = g.feed0 AND p.pts <= g.block_timestamp_utc
+), p1 AS (
+  SELECT g.*, p.price_scaled AS token1_price_usd FROM p0 g ASOF LEFT JOIN pp p
+    ON p.symbol = g.feed1 AND p.pts <= g.block_timestamp_utc
+)
+SELECT pool, block_timestamp_utc, tx_hash, log_index, amount0, amount1, price_token1_per_token0,
+       token0_price_usd, token1_price_usd,
+       CAST(amount0 AS DOUBLE) / pow(10, dec0) AS amount0_norm, CAST(amount1 AS DOUBLE) / pow(10, dec1) AS amount1_norm,
+       CAST(amount0 AS DOUBLE) / pow(10, dec0) * CAST(token0_price_usd AS DOUBLE) AS amount0_usd,
+       CAST(amount1 AS DOUBLE) / pow(10, dec1) * CAST(token1_price_usd AS DOUBLE) AS amount1_usd,
+       abs(CAST(amount0 AS DOUBLE) / pow(10, dec0)) * CAST(token0_price_usd AS DOUBLE)
+         + abs(CAST(amount1 AS DOUBLE) / pow(10, dec1)) * CAST(token1_price_usd AS DOUBLE) AS notional_usd
+FROM p1
+"""
+
+SANCTIONS = """
+, sanc AS (SELECT DISTINCT lower(unnest(regexp_extract_all(value, '0x[0-9a-fA-F]{40}'))) AS address FROM sanctions_text)
+"""
+SANCTION_FLAGS = CLASSIFIED + SANCTIONS + """
+SELECT tx_hash, log_index, block_number, token, from_addr, to_addr,
+       (from_addr IN (SELECT address FROM sanc) OR to_addr IN (SELECT address FROM sanc)) IS TRUE AS direct_sanctions_risk
+FROM classified
+"""
+
+# The transfer chain and the log facts share one statement for the features.
+FEATURES_CTE = (
+    CLASSIFIED
+    + SANCTIONS
+    + FREEZE_EXTRACT_CTE.replace(LOGS, "", 1).replace(", fx AS (", ", l AS (\n  SELECT address, lower(address) AS address_l, block_number, block_timestamp, transaction_hash AS tx_hash, log_index,\n         topics, topics[1] AS topic0, data\n  FROM logs\n  QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index) = 1\n), topic AS (SELECT event, topic0 AS t0, action FROM event_topics)\n, fx AS (", 1)
+    + PRICES_CTE.replace(LOGS, "", 1)
+    + f"""
+, first_freeze AS (SELECT subject_address AS s, min(block_number) AS fb FROM fx WHERE subject_address IS NOT NULL GROUP BY 1)
+, tk2 AS (SELECT lower(address) AS addr, min(feed) AS feed FROM tokens GROUP BY 1)
+, pp AS (
+  SELECT symbol, block_timestamp_utc AS pts, price_scaled FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, block_timestamp_utc ORDER BY block_number DESC, log_index DESC) AS rn
+    FROM prices WHERE symbol IS NOT NULL) WHERE rn = 1
+)
+, withsym AS (SELECT c.*, k.feed AS symbol FROM classified c LEFT JOIN tk2 k ON k.addr = c.token_address)
+, priced AS (
+  SELECT w.*, p.price_scaled AS price FROM withsym w ASOF LEFT JOIN pp p ON p.symbol = w.symbol AND p.pts <= w.ts
+)
+, feat AS (
+  SELECT block_number, ts AS block_timestamp_utc, tx_hash, log_index, token, amount_norm, from_addr, to_addr, category, direction,
+         (from_addr IN (SELECT address FROM sanc) OR to_addr IN (SELECT address FROM sanc)) IS TRUE AS direct_sanctions_risk,
+         coalesce((SELECT fb FROM first_freeze WHERE s = from_addr) <= block_number, false)
+           OR coalesce((SELECT fb FROM first_freeze WHERE s = to_addr) <= block_number, false) AS freeze_event_risk,
+         CASE WHEN symbol IN ('usdc_usd', 'usdt_usd', 'dai_usd') AND price IS NOT NULL
+              THEN CAST(abs(price - 1) * 10000 AS DECIMAL(38,5)) END AS oracle_deviation_bps,
+         CAST(NULL AS DOUBLE) AS liquidity_risk_score, symbol, price, ts
+  FROM priced
+)
+"""
 )
+RISK_FEATURES = FEATURES_CTE + f"""
+SELECT block_number, block_timestamp_utc, tx_hash, log_index, token, amount_norm, from_addr, to_addr, category, direction,
+       direct_sanctions_risk, freeze_event_risk, oracle_deviation_bps, liquidity_risk_score
+FROM feat WHERE CAST(ts AS DATE) {PERIOD}
+"""
+FREEZE_EVENT_FLAGS = FEATURES_CTE + """
+SELECT tx_hash, log_index, block_number, token, from_addr, to_addr, freeze_event_risk FROM feat
+"""
+TRANSFER_PEG_DEVIATION = FEATURES_CTE + """
+SELECT tx_hash, log_index, ts, token, symbol, price, oracle_deviation_bps FROM feat
+"""
+DAILY_PRICE_MATCH_RATE = FEATURES_CTE + f"""
+SELECT CAST(block_timestamp_utc AS DATE) AS date, token, count(*) AS rows,
+       count(oracle_deviation_bps) / count(*) AS priced_share,
+       count(*) FILTER (WHERE direct_sanctions_risk) / count(*) AS sanctioned_share,
+       count(*) FILTER (WHERE freeze_event_risk) / count(*) AS freeze_share
+FROM feat WHERE CAST(ts AS DATE) {PERIOD} GROUP BY 1, 2
+"""
+TRAINING_SLICE = FEATURES_CTE + f"""
+SELECT block_number, block_timestamp_utc, tx_hash, log_index, token, amount_norm, from_addr, to_addr, category, direction,
+       direct_sanctions_risk, freeze_event_risk, oracle_deviation_bps, liquidity_risk_score
+FROM feat WHERE CAST(ts AS DATE) {PERIOD} AND token = 'usdc' AND category = 'DEX_SWAP'
+  AND block_timestamp_utc BETWEEN TIMESTAMPTZ '2024-12-31 23:59:59.999999+00' AND TIMESTAMPTZ '2025-12-31 23:59:59.999999+00'
+"""

@@ -190,7 +190,7 @@ def top_pools(logs: DataFrame, event_topics: DataFrame, k: int = 10, start=confi
     """Pools (any address) by number of Swap logs in the period."""
     topics = L.topic_lookup(event_topics, (config.SWAP_EVENT,)).select("topic0")
     sel = logs.where(L.in_period(F.col("block_timestamp"), start, end)).withColumn("topic0", F.get(F.col("topics"), 0))
-    sel = sel.join(bounded_broadcast(topics), "topic0", "left_semi")
+    sel = sel.join(bounded_broadcast(topics, bound=event_topics), "topic0", "left_semi")
     counts = sel.groupBy(ascii_lower("address").alias("pool")).agg(F.count(F.lit(1)).alias("swap_count"))
     return top_k(counts, k, [F.col("swap_count").desc(), F.col("pool").asc()]).select(
         "pool", "swap_count", F.col("rank").cast("int")

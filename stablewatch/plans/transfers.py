@@ -86,7 +86,7 @@ def extract_transfers(
     )
     start_ts = F.lit(dt.datetime.combine(start, dt.time()) if isinstance(start, dt.date) and not isinstance(start, dt.datetime) else start).cast("timestamp")
     src = token_transfers.where(F.col("block_timestamp") >= start_ts)
-    joined = src.join(bounded_broadcast(dim), ascii_lower("token_address") == F.col("_tracked"), "inner")
+    joined = src.join(bounded_broadcast(dim, bound=tokens), ascii_lower("token_address") == F.col("_tracked"), "inner")
     cols = [
         F.col("block_timestamp").alias("ts"),
         F.col("transaction_hash").alias("tx_hash"),
@@ -127,7 +127,7 @@ def _with_token_match(raw: DataFrame, tokens: DataFrame) -> DataFrame:
         F.col("decimals").alias("_dim_decimals"),
     )
     return raw.withColumn("ts", ts.cast("timestamp")).join(
-        bounded_broadcast(dim), ascii_lower("token_address") == F.col("_dim_address"), "left"
+        bounded_broadcast(dim, bound=tokens), ascii_lower("token_address") == F.col("_dim_address"), "left"
     )
 
 
@@ -163,7 +163,7 @@ def rejects(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     registry.  Together with ``standardize`` every input row appears once.
     """
     dim = token_dimension(tokens).select(F.col("token_address").alias("_dim_address"))
-    return raw.join(bounded_broadcast(dim), ascii_lower("token_address") == F.col("_dim_address"), "left_anti").withColumn(
+    return raw.join(bounded_broadcast(dim, bound=tokens), ascii_lower("token_address") == F.col("_dim_address"), "left_anti").withColumn(
         "reject_reason", F.lit("unknown_decimals")
     )
 
@@ -177,9 +177,10 @@ def address_label_dimension(labels: DataFrame) -> DataFrame:
     )
 
 
-def label_transfers(std: DataFrame, label_dim: DataFrame) -> DataFrame:
-    """Attach sender and receiver entity types; exactly one row per input row."""
-    dim = bounded_broadcast(label_dim.select("address_key", "entity_type"))
+def label_transfers(std: DataFrame, label_dim: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Attach sender and receiver entity types; exactly one row per input row.
+    ``labels`` is the raw label table, which bounds the lookup's size."""
+    dim = bounded_broadcast(label_dim.select("address_key", "entity_type"), bound=labels)
     f = dim.select(F.col("address_key").alias("_fk"), F.col("entity_type").alias("from_type"))
     t = dim.select(F.col("address_key").alias("_tk"), F.col("entity_type").alias("to_type"))
     return (
@@ -253,7 +254,8 @@ def standardized_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:
 
 
 def labeled_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:
-    return label_transfers(standardized_chain(inp, start), address_label_dimension(inp.address_labels))
+    labels = inp.address_labels
+    return label_transfers(standardized_chain(inp, start), address_label_dimension(labels), labels)
 
 
 def classified_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:

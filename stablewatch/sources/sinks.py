@@ -41,8 +41,9 @@ def export_raw(df: DataFrame, root: str, chain: str = "eth", max_records_per_fil
     raw columns only.
     """
     out = df.withColumn("chain", F.lit(chain)).withColumn("date", F.to_date("ts"))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartition("token", "date")
+        out.repartition(width, "token", "date")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("chain", "token", "date")
@@ -69,9 +70,12 @@ def publish(
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         (
-            df.repartition(date_col)
+            # An explicit count keeps adaptive execution from folding the
+            # date partitions into a few writer tasks.
+            df.repartition(width, date_col)
             .sortWithinPartitions(date_col, *cluster_by)
             .write.mode("overwrite")
             .partitionBy(date_col)

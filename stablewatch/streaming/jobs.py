@@ -47,15 +47,17 @@ def flows_batch_writer(tokens: DataFrame, labels: DataFrame, home: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _dynamic(spark)
-        classified = TR.classify(TR.label_transfers(TR.standardize(TR.extract_transfers(batch, tokens), tokens), label_dim))
+        classified = TR.classify(TR.label_transfers(TR.standardize(TR.extract_transfers(batch, tokens), tokens), label_dim, labels))
         stored = classified.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
-        stored.write.mode("overwrite").partitionBy("date", "batch_id").parquet(f"{home}/classified")
+        # One file per date and batch: rows of a date go to one writer task.
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        stored.repartition(width, "date").write.mode("overwrite").partitionBy("date", "batch_id").parquet(f"{home}/classified")
         touched = [r[0] for r in stored.select("date").distinct().collect()]
         if not touched:
             return
         rows = spark.read.parquet(f"{home}/classified").where(F.col("date").isin(touched))
         flows = TR.daily_flows(rows.drop("date", "batch_id"))
-        flows.write.mode("overwrite").partitionBy("date").parquet(f"{home}/daily_flows")
+        flows.repartition(width, "date").write.mode("overwrite").partitionBy("date").parquet(f"{home}/daily_flows")
 
     return write
 
@@ -106,7 +108,7 @@ def freeze_state(logs_stream: DataFrame, tokens: DataFrame, event_topics: DataFr
     arrival order does not matter and repeated logs change nothing."""
     topics = L.topic_lookup(event_topics, config.FREEZE_EVENTS)
     contracts = L.address_set(tokens.where(F.col("token").isin(*config.FREEZE_TOKENS)), "address")
-    sel = L.logs_of(logs_stream, contracts, topics)
+    sel = L.logs_of(logs_stream, contracts, topics, [tokens, event_topics])
     ev = sel.select(
         F.col("address_l").alias("token_contract"),
         F.col("topic0").alias("event_sig"),
@@ -127,7 +129,7 @@ def freeze_state(logs_stream: DataFrame, tokens: DataFrame, event_topics: DataFr
 
 def latest_price_state(logs_stream: DataFrame, feeds: DataFrame) -> DataFrame:
     """Streaming newest decoded price per symbol by (time, block, log index)."""
-    sel = L.logs_of(logs_stream, L.address_set(feeds, "aggregator", "proxy"))
+    sel = L.logs_of(logs_stream, L.address_set(feeds, "aggregator", "proxy"), bound=[feeds])
     raw_all = sel.select(
         F.col("address_l").alias("feed_address"),
         "block_number",
@@ -155,7 +157,7 @@ def hourly_swap_activity(logs_stream: DataFrame, pools: DataFrame, event_topics:
     """Streaming per (pool, hour): swap count, summed |amount0| (NULL once it
     reaches 10^38) and rows with fewer than five complete payload words."""
     topics = L.topic_lookup(event_topics, (config.SWAP_EVENT,))
-    sel = L.logs_of(logs_stream, L.address_set(pools, "address"), topics)
+    sel = L.logs_of(logs_stream, L.address_set(pools, "address"), topics, [pools, event_topics])
     # Repeated logs are exact copies; the key set lives in the state store.
     sel = sel.dropDuplicates(["transaction_hash", "log_index"])
     hexd = hw.payload_hex(F.col("data"))
@@ -185,7 +187,7 @@ def hourly_swap_activity(logs_stream: DataFrame, pools: DataFrame, event_topics:
 def sanctioned_alerts(transfers_stream: DataFrame, tokens: DataFrame, sanctions: DataFrame) -> DataFrame:
     """Tracked-token transfers touching a listed address, with the side."""
     tracked = TR.token_dimension(tokens).where(F.col("is_tracked")).select(F.col("token_address").alias("_ta"), F.col("token").alias("token"))
-    t = transfers_stream.join(bounded_broadcast(tracked), ascii_lower("token_address") == F.col("_ta"), "inner")
+    t = transfers_stream.join(bounded_broadcast(tracked, bound=tokens), ascii_lower("token_address") == F.col("_ta"), "inner")
     t = t.select(
         F.col("transaction_hash").alias("tx_hash"),
         "log_index",
