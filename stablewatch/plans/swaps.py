@@ -17,7 +17,7 @@ from stablewatch.functions import hexwords as hw
 from stablewatch.functions.text import ascii_lower
 from stablewatch.operators.asof import asof_join
 from stablewatch.operators.lookup import bounded_broadcast
-from stablewatch.operators.windows import latest_per_key, top_k
+from stablewatch.operators.windows import top_k
 from stablewatch.plans import logs as L
 from stablewatch.plans import oracle as O
 from stablewatch.plans.inputs import Inputs
@@ -205,21 +205,18 @@ def latest_swaps(swap_logs: DataFrame, k: int = 5) -> DataFrame:
 def pool_state_daily(decoded: DataFrame) -> DataFrame:
     """Per pool and UTC date: swaps and the last observed price, liquidity and tick."""
     d = decoded.withColumn("date", F.to_date("block_timestamp_utc"))
-    counts = d.groupBy("pool", "date").agg(F.count(F.lit(1)).alias("swaps"))
-    last = latest_per_key(
-        d,
-        ["pool", "date"],
-        ["block_number", "log_index"],
-        ["sqrt_price_x96", "liquidity", "tick", "price_token1_per_token0"],
-    )
-    return counts.join(last, ["pool", "date"]).select(
+    # One aggregate: the count and the last row (max over (block, log index))
+    # combine map-side together, so a hot pool is never gathered in one task.
+    last = F.max(F.struct("block_number", "log_index", "sqrt_price_x96", "liquidity", "tick", "price_token1_per_token0"))
+    agg = d.groupBy("pool", "date").agg(F.count(F.lit(1)).alias("swaps"), last.alias("_l"))
+    return agg.select(
         "pool",
         "date",
         "swaps",
-        F.col("sqrt_price_x96").alias("last_sqrt_price_x96"),
-        F.col("liquidity").alias("last_liquidity"),
-        F.col("tick").alias("last_tick"),
-        F.col("price_token1_per_token0").alias("last_price_token1_per_token0"),
+        F.col("_l.sqrt_price_x96").alias("last_sqrt_price_x96"),
+        F.col("_l.liquidity").alias("last_liquidity"),
+        F.col("_l.tick").alias("last_tick"),
+        F.col("_l.price_token1_per_token0").alias("last_price_token1_per_token0"),
     )
 
 
