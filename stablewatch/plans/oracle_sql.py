@@ -595,3 +595,190 @@ SELECT block_number, block_timestamp_utc, tx_hash, log_index, token, amount_norm
 FROM feat WHERE CAST(ts AS DATE) {PERIOD} AND token = 'usdc' AND category = 'DEX_SWAP'
   AND block_timestamp_utc BETWEEN TIMESTAMPTZ '2024-12-31 23:59:59.999999+00' AND TIMESTAMPTZ '2025-12-31 23:59:59.999999+00'
 """
+
+PUBLISH_CLASSIFIED_TRANSFERS = CLASSIFIED + f"""
+SELECT {CLASSIFIED_COLS}, from_type, to_type, category, direction, CAST(ts AS DATE) AS date FROM classified
+"""
+
+FREEZE_EVENT_ACTIVITY = CLASSIFIED + FREEZE_EXTRACT_CTE.replace("\nWITH l AS (", "\n, l AS (", 1) + """
+, ev AS (SELECT * FROM enr WHERE action = 'blacklist_on' AND subject IS NOT NULL)
+SELECT e.tx_hash, e.log_index, e.token, e.subject, e.block_timestamp_utc AS event_ts,
+  (SELECT count(*) FROM classified c WHERE (c.from_addr = e.subject OR c.to_addr = e.subject)
+     AND c.ts >= e.block_timestamp_utc - INTERVAL 7 DAY AND c.ts < e.block_timestamp_utc) AS before_count,
+  coalesce((SELECT sum(amount_norm) FROM classified c WHERE c.from_addr = e.subject
+     AND c.ts >= e.block_timestamp_utc - INTERVAL 7 DAY AND c.ts < e.block_timestamp_utc), 0.0) AS before_sent,
+  coalesce((SELECT sum(amount_norm) FROM classified c WHERE c.to_addr = e.subject
+     AND c.ts >= e.block_timestamp_utc - INTERVAL 7 DAY AND c.ts < e.block_timestamp_utc), 0.0) AS before_received,
+  (SELECT count(*) FROM classified c WHERE (c.from_addr = e.subject OR c.to_addr = e.subject)
+     AND c.ts >= e.block_timestamp_utc AND c.ts < e.block_timestamp_utc + INTERVAL 7 DAY) AS after_count,
+  coalesce((SELECT sum(amount_norm) FROM classified c WHERE c.from_addr = e.subject
+     AND c.ts >= e.block_timestamp_utc AND c.ts < e.block_timestamp_utc + INTERVAL 7 DAY), 0.0) AS after_sent,
+  coalesce((SELECT sum(amount_norm) FROM classified c WHERE c.to_addr = e.subject
+     AND c.ts >= e.block_timestamp_utc AND c.ts < e.block_timestamp_utc + INTERVAL 7 DAY), 0.0) AS after_received
+FROM ev e
+"""
+
+TRANSFER_FROZEN_STATE = CLASSIFIED + FREEZE_EXTRACT_CTE.replace("\nWITH l AS (", "\n, l AS (", 1) + f"""
+, tl AS (
+  SELECT token, subject, block_number AS from_block, lead(block_number) OVER w AS to_block_excl,
+         action = 'blacklist_on' AS is_blacklisted, log_index
+  FROM enr WHERE action IN ('blacklist_on', 'blacklist_off')
+  WINDOW w AS (PARTITION BY token, subject ORDER BY block_number, log_index)
+), t AS (SELECT * FROM classified WHERE CAST(ts AS DATE) {PERIOD})
+SELECT tx_hash, t.log_index, t.block_number, t.token, from_addr, to_addr,
+  coalesce((SELECT is_blacklisted FROM tl WHERE tl.token = t.token_address AND tl.subject = t.from_addr
+            AND tl.from_block <= t.block_number AND (tl.to_block_excl IS NULL OR t.block_number < tl.to_block_excl)
+            ORDER BY tl.from_block DESC, tl.log_index DESC LIMIT 1), false) AS from_frozen,
+  coalesce((SELECT is_blacklisted FROM tl WHERE tl.token = t.token_address AND tl.subject = t.to_addr
+            AND tl.from_block <= t.block_number AND (tl.to_block_excl IS NULL OR t.block_number < tl.to_block_excl)
+            ORDER BY tl.from_block DESC, tl.log_index DESC LIMIT 1), false) AS to_frozen
+FROM t
+"""
+
+FEED_PRICES_BY_PROXY = LOGS + f"""
+, u AS (
+  SELECT address_l AS proxy, CASE WHEN len(topics) >= 3 THEN lower('0x' || right(topics[3], 40)) END AS aggregator,
+         block_number, log_index
+  FROM l WHERE address_l IN (SELECT lower(proxy) FROM oracle_feeds)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'AggregatorUpdated')
+), tl AS (
+  SELECT proxy, aggregator, block_number AS from_block,
+         coalesce(lead(block_number) OVER (PARTITION BY proxy ORDER BY block_number, log_index), 9223372036854775807) AS to_block_excl,
+         log_index
+  FROM u
+), raw AS (
+  SELECT address_l AS feed_address, block_number, block_timestamp AS block_timestamp_utc, tx_hash, log_index, {HEX} AS hx
+  FROM l
+  WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT aggregator FROM tl WHERE aggregator IS NOT NULL)
+    AND CAST(block_timestamp AS DATE) {PERIOD}
+    AND regexp_full_match(data, '0x([0-9a-fA-F]{{2}})*') AND length(data) >= 66
+), pr AS (
+  SELECT r.feed_address AS aggregator, r.block_number, r.block_timestamp_utc, r.tx_hash, r.log_index,
+         TRY_CAST(CAST({_signed(_word('hx', 0))} AS VARCHAR) || 'e-' || CAST(coalesce(f.decimals, 8) AS VARCHAR) AS DECIMAL(38,9)) AS price_scaled
+  FROM raw r LEFT JOIN (SELECT lower(aggregator) AS agg, min(decimals) AS decimals FROM oracle_feeds GROUP BY 1) f ON f.agg = r.feed_address
+)
+SELECT p.tx_hash, p.log_index, p.aggregator, p.block_number, p.block_timestamp_utc, m.proxy,
+       (SELECT min(symbol) FROM oracle_feeds WHERE lower(proxy) = m.proxy) AS proxy_symbol, p.price_scaled
+FROM pr p LEFT JOIN LATERAL (
+  SELECT proxy FROM tl WHERE tl.aggregator = p.aggregator AND tl.from_block <= p.block_number AND p.block_number < tl.to_block_excl
+  ORDER BY tl.from_block DESC, tl.log_index DESC LIMIT 1
+) m ON true
+WHERE p.price_scaled IS NOT NULL
+"""
+
+FREEZE_STATE_STREAM = LOGS + """
+, ev AS (
+  SELECT address_l AS token, lower(CASE WHEN len(topics) >= 2 THEN '0x' || right(topics[2], 40) END) AS subject,
+         block_number, log_index,
+         CASE WHEN topic0 IN (SELECT t0 FROM topic WHERE event IN ('Blacklisted', 'AddedBlackList')) THEN 'blacklist_on'
+              WHEN topic0 IN (SELECT t0 FROM topic WHERE event IN ('UnBlacklisted', 'RemovedBlackList')) THEN 'blacklist_off' END AS action
+  FROM l
+  WHERE address_l IN (SELECT lower(address) FROM tokens WHERE token IN ('usdc', 'usdt'))
+)
+SELECT token, subject, action = 'blacklist_on' AS is_blacklisted, block_number AS last_update_block FROM (
+  SELECT *, row_number() OVER (PARTITION BY token, subject ORDER BY block_number DESC, log_index DESC) AS rn
+  FROM ev WHERE action IS NOT NULL
+) WHERE rn = 1
+"""
+
+ORACLE_LATEST_PRICE_STREAM = PRICES_CTE.replace(f"\n    AND CAST(block_timestamp AS DATE) {PERIOD}", "", 1) + """
+SELECT symbol, price_scaled, block_timestamp_utc, block_number, log_index FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY block_timestamp_utc DESC, block_number DESC, log_index DESC) AS rn
+  FROM prices
+) WHERE rn = 1
+"""
+
+HOURLY_SWAP_ACTIVITY_STREAM = LOGS + f"""
+, s AS (
+  SELECT address_l AS pool, date_trunc('hour', block_timestamp) AS hour, {HEX} AS hx
+  FROM l WHERE address_l IN (SELECT lower(address) FROM pools WHERE address IS NOT NULL)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'Swap')
+)
+SELECT pool, hour, count(*) AS swaps,
+       CASE WHEN count(abs({_signed(_word('hx', 0))})) = 0 THEN CAST(0 AS DECIMAL(38,0))
+            WHEN sum(CAST(abs({_signed(_word('hx', 0))}) AS HUGEINT)) >= 100000000000000000000000000000000000000::HUGEINT THEN NULL
+            ELSE CAST(sum(CAST(abs({_signed(_word('hx', 0))}) AS HUGEINT)) AS DECIMAL(38,0)) END AS abs_amount0,
+       count(*) FILTER (WHERE coalesce(length(hx), 0) < 320) AS short
+FROM s GROUP BY 1, 2
+"""
+
+SANCTIONED_TRANSFER_ALERTS_STREAM = """
+WITH sanc AS (SELECT DISTINCT lower(unnest(regexp_extract_all(value, '0x[0-9a-fA-F]{40}'))) AS address FROM sanctions_text)
+, t AS (
+  SELECT x.transaction_hash AS tx_hash, x.log_index, x.block_number, x.block_timestamp AS ts, k.token,
+         lower(x.from_address) AS from_addr, lower(x.to_address) AS to_addr, x.value AS amount_raw
+  FROM token_transfers x JOIN (SELECT lower(address) AS a, min(token) AS token FROM tokens
+                               WHERE token IN ('usdc', 'usdt', 'dai') GROUP BY 1) k ON lower(x.token_address) = k.a
+)
+SELECT *, CASE WHEN from_addr IN (SELECT address FROM sanc) AND to_addr IN (SELECT address FROM sanc) THEN 'both'
+               WHEN from_addr IN (SELECT address FROM sanc) THEN 'from' ELSE 'to' END AS side
+FROM t WHERE (from_addr IN (SELECT address FROM sanc) OR to_addr IN (SELECT address FROM sanc)) IS TRUE
+"""
+
+SANCTION_HOP_DISTANCE = CLASSIFIED + SANCTIONS + f"""
+, e AS (
+  SELECT DISTINCT from_addr AS src, to_addr AS dst FROM classified
+  WHERE CAST(ts AS DATE) {PERIOD} AND from_addr IS NOT NULL AND to_addr IS NOT NULL AND from_addr <> to_addr
+    AND from_addr <> {ZERO} AND to_addr <> {ZERO}
+), walk AS (
+  SELECT * FROM (WITH RECURSIVE r(address, hops) AS (
+    SELECT address, 0 FROM sanc
+    UNION
+    SELECT e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.address WHERE r.hops < 3
+  ) SELECT * FROM r)
+)
+SELECT address, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1
+"""
+
+ADDRESS_RISK_STATUS = FREEZE_SNAPSHOT.replace("SELECT token, subject, action = 'blacklist_on' AS is_blacklisted", ", snap AS (SELECT token, subject, action = 'blacklist_on' AS is_blacklisted", 1) + """)
+, sanc AS (SELECT DISTINCT lower(unnest(regexp_extract_all(value, '0x[0-9a-fA-F]{40}'))) AS address FROM sanctions_text)
+, lab AS (SELECT lower(address) AS address, min(coalesce(type, label)) AS entity_type FROM address_labels GROUP BY 1)
+, fr AS (SELECT subject AS address, count(*) FILTER (WHERE is_blacklisted) AS frozen_tokens FROM snap WHERE subject IS NOT NULL GROUP BY 1)
+, a AS (SELECT address FROM fr UNION SELECT address FROM sanc UNION SELECT address FROM lab)
+SELECT a.address,
+       CASE WHEN coalesce(fr.frozen_tokens, 0) > 0 THEN 'frozen' WHEN a.address IN (SELECT address FROM sanc) THEN 'sanctioned'
+            ELSE 'labeled' END AS status,
+       CAST(coalesce(fr.frozen_tokens, 0) AS BIGINT) AS frozen_tokens,
+       a.address IN (SELECT address FROM sanc) AS is_sanctioned, lab.entity_type
+FROM a LEFT JOIN fr USING (address) LEFT JOIN lab USING (address)
+"""
+
+PERIOD_SUMMARY = PRICES_CTE + f"""
+, sx AS (
+  SELECT b.timestamp AS ts FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(address) FROM pools WHERE address IS NOT NULL)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'Swap') AND CAST(b.timestamp AS DATE) {PERIOD}
+), fz AS (
+  SELECT b.timestamp AS ts FROM l JOIN blocks b ON b.number = l.block_number
+  WHERE address_l IN (SELECT lower(address) FROM tokens WHERE token IN ('usdc', 'usdt'))
+    AND topic0 IN (SELECT t0 FROM topic WHERE event IN
+                   ('Blacklisted', 'UnBlacklisted', 'AddedBlackList', 'RemovedBlackList', 'DestroyedBlackFunds'))
+    AND CAST(b.timestamp AS DATE) {PERIOD}
+), ox AS (
+  SELECT block_timestamp AS ts FROM l
+  WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT lower(proxy) FROM oracle_feeds)
+    AND CAST(block_timestamp AS DATE) {PERIOD}
+)
+SELECT 'swaps' AS table_name, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM sx
+UNION ALL SELECT 'freezes', count(*), min(ts), max(ts) FROM fz
+UNION ALL SELECT 'oracle_raw', count(*), min(ts), max(ts) FROM ox
+UNION ALL SELECT 'oracle_prices', count(*), min(block_timestamp_utc), max(block_timestamp_utc) FROM prices
+"""
+
+COLUMN_PROFILE = CLASSIFIED + """
+SELECT column_name, true AS present, (SELECT count(*) FROM classified) AS rows,
+       CASE WHEN (SELECT count(*) FROM classified) > 0 THEN nulls / (SELECT count(*) FROM classified) END AS null_ratio
+FROM (
+  UNPIVOT (
+    SELECT count(*) - count(ts) AS ts, count(*) - count(chain) AS chain, count(*) - count(tx_hash) AS tx_hash,
+           count(*) - count(log_index) AS log_index, count(*) - count(token) AS token,
+           count(*) - count(token_address) AS token_address, count(*) - count(from_addr) AS from_addr,
+           count(*) - count(to_addr) AS to_addr, count(*) - count(amount_raw) AS amount_raw,
+           count(*) - count(decimals) AS decimals, count(*) - count(amount_norm) AS amount_norm,
+           count(*) - count(block_number) AS block_number, count(*) - count(from_type) AS from_type,
+           count(*) - count(to_type) AS to_type, count(*) - count(category) AS category,
+           count(*) - count(direction) AS direction
+    FROM classified
+  ) ON COLUMNS(*) INTO NAME column_name VALUE nulls
+)
+"""

@@ -3,7 +3,8 @@
 import pytest
 
 from helpers import assert_same_rows, rows_of_duck, rows_of_spark
-from stablewatch.plans import blocks, features, freeze, logs, oracle, quality, reports, sanctions, swaps, transfers
+from stablewatch.plans import blocks, features, freeze, logs, network, oracle, publish, quality, reports, sanctions, swaps, transfers
+from stablewatch.streaming import jobs as streams
 from stablewatch.plans import oracle_sql as sql
 
 CASES = {
@@ -66,6 +67,20 @@ CASES = {
     "risk_features": (features.risk_features_job, sql.RISK_FEATURES),
     "daily_price_match_rate": (features.daily_price_match_rate_job, sql.DAILY_PRICE_MATCH_RATE),
     "training_slice": (features.training_slice_job, sql.TRAINING_SLICE),
+    "publish_classified_transfers": (publish.publish_classified_transfers_job, sql.PUBLISH_CLASSIFIED_TRANSFERS),
+    "publish_daily_flows": (publish.publish_daily_flows_job, sql.DAILY_FLOWS),
+    "freeze_event_activity": (freeze.freeze_event_activity_job, sql.FREEZE_EVENT_ACTIVITY),
+    "transfer_frozen_state": (freeze.transfer_frozen_state_job, sql.TRANSFER_FROZEN_STATE),
+    "feed_prices_by_proxy": (oracle.feed_prices_by_proxy_job, sql.FEED_PRICES_BY_PROXY),
+    "freeze_state_stream": (streams.freeze_state_stream_job, sql.FREEZE_STATE_STREAM),
+    "oracle_latest_price_stream": (streams.oracle_latest_price_stream_job, sql.ORACLE_LATEST_PRICE_STREAM),
+    "hourly_swap_activity_stream": (streams.hourly_swap_activity_stream_job, sql.HOURLY_SWAP_ACTIVITY_STREAM),
+    "sanctioned_transfer_alerts_stream": (streams.sanctioned_transfer_alerts_stream_job, sql.SANCTIONED_TRANSFER_ALERTS_STREAM),
+    "incremental_daily_flows": (streams.incremental_daily_flows_job, sql.DAILY_FLOWS),
+    "sanction_hop_distance": (network.sanction_hop_distance_job, sql.SANCTION_HOP_DISTANCE),
+    "address_risk_status": (features.address_risk_status_job, sql.ADDRESS_RISK_STATUS),
+    "period_summary": (quality.period_summary_job, sql.PERIOD_SUMMARY),
+    "column_profile": (quality.column_profile_job, sql.COLUMN_PROFILE),
 }
 
 
