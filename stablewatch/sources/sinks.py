@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, partition_cols: list[str], cluster_cols: list[str]) -> DataFrame:
+    """Range-partition rows on (partition columns, clustering keys) and sort
+    each task's rows the same way.  A large day is split across many writer
+    tasks instead of landing in one, and each file covers a narrow key range,
+    so Parquet min/max statistics prune lookups by the clustering keys.  The
+    explicit task count keeps adaptive execution from folding tasks together.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_cols, *cluster_cols]
+    return df.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing what is there: CSV with a header when
     the path ends in ``.csv``, Parquet otherwise."""
@@ -41,9 +53,8 @@ def export_raw(df: DataFrame, root: str, chain: str = "eth", max_records_per_fil
     raw columns only.
     """
     out = df.withColumn("chain", F.lit(chain)).withColumn("date", F.to_date("ts"))
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartition(width, "token", "date")
+        clustered(out, ["token", "date"], ["block_number", "log_index"])
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("chain", "token", "date")
@@ -70,13 +81,9 @@ def publish(
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         (
-            # An explicit count keeps adaptive execution from folding the
-            # date partitions into a few writer tasks.
-            df.repartition(width, date_col)
-            .sortWithinPartitions(date_col, *cluster_by)
+            clustered(df, [date_col], cluster_by)
             .write.mode("overwrite")
             .partitionBy(date_col)
             .parquet(path)

@@ -29,6 +29,7 @@ from stablewatch.plans import oracle as O
 from stablewatch.plans import sanctions as S
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
+from stablewatch.sources import sinks
 from stablewatch.streaming.state import latest_version, read_stream, run_to_end, stream_home, upsert_version
 
 
@@ -49,15 +50,15 @@ def flows_batch_writer(tokens: DataFrame, labels: DataFrame, home: str):
         _dynamic(spark)
         classified = TR.classify(TR.label_transfers(TR.standardize(TR.extract_transfers(batch, tokens), tokens), label_dim, labels))
         stored = classified.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
-        # One file per date and batch: rows of a date go to one writer task.
-        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        stored.repartition(width, "date").write.mode("overwrite").partitionBy("date", "batch_id").parquet(f"{home}/classified")
+        # Rows are range-partitioned by date (and tokens, addresses inside a
+        # date), so each writer task covers a few dates or a slice of a big one.
+        sinks.clustered(stored, ["date"], ["token", "from_addr", "to_addr"]).write.mode("overwrite").partitionBy("date", "batch_id").parquet(f"{home}/classified")
         touched = [r[0] for r in stored.select("date").distinct().collect()]
         if not touched:
             return
         rows = spark.read.parquet(f"{home}/classified").where(F.col("date").isin(touched))
         flows = TR.daily_flows(rows.drop("date", "batch_id"))
-        flows.repartition(width, "date").write.mode("overwrite").partitionBy("date").parquet(f"{home}/daily_flows")
+        sinks.clustered(flows, ["date"], ["token", "category", "direction"]).write.mode("overwrite").partitionBy("date").parquet(f"{home}/daily_flows")
 
     return write
 

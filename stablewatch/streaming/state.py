@@ -16,7 +16,7 @@ from stablewatch import config
 
 # Bumped whenever a stream's output layout or rules change, so old state is
 # never resumed by new code.
-STATE_LAYOUT_VERSION = "1"
+STATE_LAYOUT_VERSION = "2"
 
 
 def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
@@ -24,11 +24,20 @@ def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
     return config.table_path(spark, f"streams/{name}/{tag}")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder`` (matching
-    ``glob``, default ``<table>*.parquet``) with the table's declared schema."""
+    ``glob``, default ``<table>*.parquet``) with the table's declared schema.
+
+    Keyed state (latest rows, seen log keys) lives in RocksDB on local disk
+    rather than on the JVM heap, unless the session already picked a store."""
     from stablewatch.sources.tables import SCHEMAS
 
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("pathGlobFilter", glob or f"{table}*.parquet")
