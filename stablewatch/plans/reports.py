@@ -101,17 +101,24 @@ def daily_active_addresses_approx(classified: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-def top_counterparties(classified: DataFrame, k: int = 10) -> DataFrame:
-    per = (
-        classified.where(F.col("to_addr").isNotNull())
-        .groupBy("token", F.col("to_addr").alias("address"))
-        .agg(
-            F.sum("amount_norm").alias("received"),
-            F.count(F.lit(1)).alias("transfers"),
-            F.min("to_type").alias("entity_type"),
-        )
-    )
+def top_counterparties(classified: DataFrame, k: int = 10, label_dim: DataFrame | None = None) -> DataFrame:
+    """Per token, the ``k`` addresses receiving the most volume (ties by
+    address), with their entity type.
+
+    With ``label_dim`` the per-receiver aggregate keeps only fixed-width
+    measures (a hash aggregate) and the type is attached to the ``k``
+    winners from the label lookup, the same source the receiver type came
+    from; without it the type is carried through the aggregate.
+    """
+    kept = classified.where(F.col("to_addr").isNotNull())
+    measures = [F.sum("amount_norm").alias("received"), F.count(F.lit(1)).alias("transfers")]
+    if label_dim is None:
+        measures.append(F.min("to_type").alias("entity_type"))
+    per = kept.groupBy("token", F.col("to_addr").alias("address")).agg(*measures)
     ranked = top_k(per, k, [F.col("received").desc_nulls_last(), F.col("address").asc()], partition=["token"])
+    if label_dim is not None:
+        types = label_dim.select(F.col("address_key").alias("address"), "entity_type")
+        ranked = ranked.join(types, "address", "left")
     return ranked.select("token", F.col("rank").cast("int"), "address", "entity_type", "received", "transfers")
 
 
@@ -199,7 +206,9 @@ def daily_active_addresses_approx_job(spark: SparkSession, base: str) -> DataFra
 
 
 def top_counterparties_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_counterparties(_classified(spark, base))
+    inp = Inputs(spark, base)
+    labels = inp.address_labels
+    return top_counterparties(TR.classified_chain(inp), 10, bounded_broadcast(TR.address_label_dimension(labels), bound=labels))
 
 
 def amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
