@@ -184,6 +184,53 @@ def weighted_risk_score(features: DataFrame, weights: dict[str, float] = RISK_WE
     )
 
 
+def address_exposure_daily(
+    classified: DataFrame,
+    sanctions: DataFrame,
+    freeze_extract: DataFrame,
+    start: dt.date = config.PERIOD_START,
+    end: dt.date = config.PERIOD_END,
+) -> DataFrame:
+    """Per UTC date, token and address: how much it sent to and received from
+    flagged counterparties -- listed in the sanctions lists, or with a freeze
+    event at or before the transfer's block -- for screening reports.
+
+    Each transfer is flagged on both ends with the same lookups as the risk
+    features, then split into a sender row and a receiver row and summed per
+    address, so a hot wallet is aggregated map-side like any other key.
+    """
+    t = classified.where(L.in_period(F.col("ts"), start, end))
+    listed = bounded_broadcast(sanctions.select("address").distinct())
+    first = bounded_broadcast(
+        freeze_extract.where(F.col("subject_address").isNotNull())
+        .groupBy(F.col("subject_address").alias("address"))
+        .agg(F.min("block_number").alias("first_block"))
+    )
+    for side in ("from", "to"):
+        col = f"{side}_addr"
+        t = t.join(listed.select(F.col("address").alias(f"_l_{side}")), F.col(col) == F.col(f"_l_{side}"), "left")
+        t = t.join(
+            first.select(F.col("address").alias(f"_f_{side}"), F.col("first_block").alias(f"_fb_{side}")),
+            F.col(col) == F.col(f"_f_{side}"),
+            "left",
+        )
+        flagged = F.col(f"_l_{side}").isNotNull() | F.coalesce(F.col(f"_fb_{side}") <= F.col("block_number"), F.lit(False))
+        t = t.withColumn(f"{side}_flagged", flagged)
+    amount = F.coalesce(F.col("amount_norm"), F.lit(0.0))
+    sides = F.array(
+        F.struct(F.col("from_addr").alias("address"), F.when(F.col("to_flagged"), amount).otherwise(0.0).alias("sent"),
+                 F.lit(0.0).alias("received"), F.col("to_flagged").alias("hit")),
+        F.struct(F.col("to_addr").alias("address"), F.lit(0.0).alias("sent"),
+                 F.when(F.col("from_flagged"), amount).otherwise(0.0).alias("received"), F.col("from_flagged").alias("hit")),
+    )
+    rows = t.select(F.to_date("ts").alias("date"), "token", F.inline(sides)).where(F.col("hit") & F.col("address").isNotNull())
+    return rows.groupBy("date", "token", "address").agg(
+        F.count(F.lit(1)).alias("flagged_transfers"),
+        F.sum("sent").alias("sent_to_flagged"),
+        F.sum("received").alias("received_from_flagged"),
+    )
+
+
 def features_chain(inp: Inputs) -> DataFrame:
     return risk_features(
         TR.classified_chain(inp),
@@ -238,3 +285,8 @@ def address_risk_status_job(spark: SparkSession, base: str) -> DataFrame:
 
 def weighted_risk_score_job(spark: SparkSession, base: str) -> DataFrame:
     return weighted_risk_score(features_chain(Inputs(spark, base)))
+
+
+def address_exposure_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    inp = Inputs(spark, base)
+    return address_exposure_daily(TR.classified_chain(inp), S.sanctions_chain(inp), FZ.extract_chain(inp))

@@ -18,15 +18,15 @@ from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
 
 
-def stage_counts(stages: dict[str, DataFrame], reference: str = "raw") -> DataFrame:
-    """Row count per stage and whether it equals the reference stage's count."""
+def stage_counts(stages: dict[str, DataFrame], compare_to: str = "raw") -> DataFrame:
+    """Row count per stage and whether it equals the ``compare_to`` stage's count."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # One row per stage: the comparison window spans only those rows.
     w = Window.partitionBy(F.lit(1))
-    ref = F.max(F.when(F.col("stage") == reference, F.col("row_count"))).over(w)
+    ref = F.max(F.when(F.col("stage") == compare_to, F.col("row_count"))).over(w)
     return out.withColumn("matches_raw", F.col("row_count") == ref)
 
 

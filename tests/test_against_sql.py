@@ -81,6 +81,7 @@ CASES = {
     "address_risk_status": (features.address_risk_status_job, sql.ADDRESS_RISK_STATUS),
     "period_summary": (quality.period_summary_job, sql.PERIOD_SUMMARY),
     "column_profile": (quality.column_profile_job, sql.COLUMN_PROFILE),
+    "address_exposure_daily": (features.address_exposure_daily_job, sql.ADDRESS_EXPOSURE_DAILY),
 }
 
 
