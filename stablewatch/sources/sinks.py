@@ -78,18 +78,20 @@ def publish(
     """
     if date_from is not None:
         df = df.withColumn(date_col, F.to_date(F.col(date_from)))
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            clustered(df, [date_col], cluster_by)
-            .write.mode("overwrite")
-            .partitionBy(date_col)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(df, path, [date_col], cluster_by)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster_cols: list[str]) -> None:
+    """Write ``df`` clustered into ``partition_cols`` folders, replacing only
+    the partitions present in ``df`` (dynamic overwrite set on this write,
+    not on the session)."""
+    (
+        clustered(df, partition_cols, cluster_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
 
 
 def read_published(

@@ -33,10 +33,6 @@ from stablewatch.sources import sinks
 from stablewatch.streaming.state import latest_version, read_stream, run_to_end, stream_home, upsert_version
 
 
-def _dynamic(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 # --- incremental daily flows ---------------------------------------------------
 
 
@@ -47,18 +43,17 @@ def flows_batch_writer(tokens: DataFrame, labels: DataFrame, home: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _dynamic(spark)
         classified = TR.classify(TR.label_transfers(TR.standardize(TR.extract_transfers(batch, tokens), tokens), label_dim, labels))
         stored = classified.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
         # Rows are range-partitioned by date (and tokens, addresses inside a
         # date), so each writer task covers a few dates or a slice of a big one.
-        sinks.clustered(stored, ["date"], ["token", "from_addr", "to_addr"]).write.mode("overwrite").partitionBy("date", "batch_id").parquet(f"{home}/classified")
+        sinks.replace_partitions(stored, f"{home}/classified", ["date", "batch_id"], ["token", "from_addr", "to_addr"])
         touched = [r[0] for r in stored.select("date").distinct().collect()]
         if not touched:
             return
         rows = spark.read.parquet(f"{home}/classified").where(F.col("date").isin(touched))
         flows = TR.daily_flows(rows.drop("date", "batch_id"))
-        sinks.clustered(flows, ["date"], ["token", "category", "direction"]).write.mode("overwrite").partitionBy("date").parquet(f"{home}/daily_flows")
+        sinks.replace_partitions(flows, f"{home}/daily_flows", ["date"], ["token", "category", "direction"])
 
     return write
 
