@@ -72,3 +72,8 @@ def duck_for(folder: str):
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_for(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return str(data_root / "odd")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from conftest import duck_for
 from helpers import assert_same_rows, rows_of_duck, rows_of_spark
 from stablewatch.plans import blocks, features, freeze, logs, network, oracle, publish, quality, reports, sanctions, swaps, transfers
 from stablewatch.streaming import jobs as streams
@@ -92,3 +93,22 @@ def test_job_matches_sql(name, spark, duck, sf001):
     cols = got.columns
     expected = rows_of_duck(duck, statement, cols)
     assert_same_rows(rows_of_spark(got, cols), expected)
+
+
+# Jobs re-run over the small copy of the tables with NULLs, repeated rows and
+# repeated keys.
+ODD = sorted(n for n in CASES if not n.endswith("_stream") and n != "incremental_daily_flows")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_for(odd_dir)
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_sql_on_odd_rows(name, spark, odd_duck, odd_dir):
+    job, statement = CASES[name]
+    got = job(spark, odd_dir)
+    cols = got.columns
+    expected = rows_of_duck(odd_duck, statement, cols)
+    assert_same_rows(rows_of_spark(got, cols), expected)
