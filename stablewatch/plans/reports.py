@@ -93,11 +93,18 @@ def address_outflow_velocity(classified: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def daily_active_addresses_approx(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_addresses_approx(classified: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct senders and receivers per UTC date and token.
+
+    DataSketches HLL sketches are merged map-side, so no address list is ever
+    gathered.  Small cardinalities stay in the sketch's exact coupon-list
+    mode; at large ones ``lg_config_k`` = 16 gives about 0.4 % relative
+    standard error, far inside a 5 % bound.
+    """
     return classified.groupBy(F.to_date("ts").alias("date"), "token").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("from_addr", rsd).alias("senders"),
-        F.approx_count_distinct("to_addr", rsd).alias("receivers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("from_addr", lg_config_k)).alias("senders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("to_addr", lg_config_k)).alias("receivers"),
     )
 
 
