@@ -267,7 +267,7 @@ def training_slice_job(spark: SparkSession, base: str) -> DataFrame:
     months, written as the named table ``train_usdc_12m_dex``."""
     sl = training_slice(features_chain(Inputs(spark, base)))
     path = config.table_path(spark, "train_usdc_12m_dex")
-    return sinks.register(sl, "train_usdc_12m_dex", path)
+    return sinks.save_named_table(sl, "train_usdc_12m_dex", path)
 
 
 def daily_price_match_rate_job(spark: SparkSession, base: str) -> DataFrame:

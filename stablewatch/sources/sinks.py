@@ -115,6 +115,13 @@ def relayout(spark: SparkSession, source: str, target: str, date_col: str, clust
     return spark.read.parquet(target)
 
 
+def save_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Create or replace a catalog table ``name`` whose files live at ``path``
+    (an external table, so dropping it never deletes data elsewhere)."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def register(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace a named view; with ``path`` the rows are first written
     there as a table, so the name reads stored rows rather than a plan."""
