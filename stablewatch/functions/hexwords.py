@@ -10,7 +10,7 @@ negative two's-complement words are decoded through their bitwise inverse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TWO_POW_64 = 18446744073709551616
@@ -86,3 +86,35 @@ def complete_words(hex_digits: Column) -> Column:
         n > 0,
         F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(hex_digits, i * 64 + 1, 64)),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def decode_fields(df: DataFrame, layout: dict[str, tuple[str, int, str]], data_col: str = "data", topics_col: str = "topics") -> DataFrame:
+    """Add one column per ``layout`` entry and an ``overflow`` flag.
+
+    Entries are ``name -> (source, index, kind)``: source ``"word"`` reads
+    payload word ``index`` as ``"signed"`` or ``"unsigned"`` decimal(38,0);
+    source ``"topic"`` reads topic ``index`` as an ``"address"`` (last 20
+    bytes) or as a ``"signed"``/``"unsigned"`` word.  A NULL, non-hex or
+    short payload gives NULL fields; ``overflow`` is true when a present word
+    did not fit decimal(38,0).
+    """
+    from stablewatch.functions.text import address_from_topic
+
+    hexd = payload_hex(F.col(data_col))
+    over = F.lit(False)
+    out = df
+    for name, (source, index, kind) in layout.items():
+        if source == "word":
+            w = word(hexd, index)
+        elif source == "topic":
+            t = F.get(F.col(topics_col), index)
+            if kind == "address":
+                out = out.withColumn(name, address_from_topic(t))
+                continue
+            w = F.when(t.rlike(r"^0x[0-9a-fA-F]{64}$"), F.lower(F.substring(t, 3, 64)))
+        else:
+            raise ValueError(f"unknown field source {source!r}")
+        value = signed_word(w) if kind == "signed" else unsigned_word(w)
+        out = out.withColumn(name, value)
+        over = over | word_overflows(w, F.col(name))
+    return out.withColumn("overflow", over)

@@ -43,3 +43,11 @@ def top_k(df: DataFrame, k: int, order: list[Column], partition: list[str] | Non
     limited = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return limited.withColumn(rank_col, F.row_number().over(w))
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name; columns missing from one side are NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

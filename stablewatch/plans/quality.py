@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.text import ADDRESS_PATTERN
+from stablewatch.operators.windows import union_all
 from stablewatch.plans import freeze as FZ
 from stablewatch.plans import logs as L
 from stablewatch.plans import oracle as O
@@ -21,9 +22,7 @@ from stablewatch.sources import sinks
 def stage_counts(stages: dict[str, DataFrame], compare_to: str = "raw") -> DataFrame:
     """Row count per stage and whether it equals the ``compare_to`` stage's count."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(*parts)
     # One row per stage: the comparison window spans only those rows.
     w = Window.partitionBy(F.lit(1))
     ref = F.max(F.when(F.col("stage") == compare_to, F.col("row_count"))).over(w)
@@ -39,9 +38,7 @@ def duplicate_events(tables: dict[str, DataFrame], keys: tuple[str, ...] = ("tra
             F.countDistinct(F.struct(*keys)).alias("distinct_keys"),
         )
         parts.append(agg.select(F.lit(name).alias("table_name"), "total_rows", "distinct_keys", (F.col("total_rows") - F.col("distinct_keys")).alias("excess_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(*parts)
     return out
 
 
@@ -150,9 +147,7 @@ def file_inventory(spark: SparkSession, stages: dict[str, str]) -> DataFrame:
             .select("length")
         )
         parts.append(listing.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).select(F.lit(name).alias("stage"), "files", "bytes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(*parts)
     return out
 
 
@@ -163,9 +158,7 @@ def period_summary(facts: dict[str, DataFrame], ts_col: str = "block_timestamp_u
         )
         for name, df in facts.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(*parts)
     return out
 
 

@@ -40,6 +40,16 @@ DECODED_COLUMNS = [
 ]
 
 
+# Payload layout of a Swap log: word index and signedness of each field.
+SWAP_LAYOUT = {
+    "amount0": ("word", 0, "signed"),
+    "amount1": ("word", 1, "signed"),
+    "sqrt_price_x96": ("word", 2, "unsigned"),
+    "liquidity": ("word", 3, "unsigned"),
+    "tick": ("word", 4, "signed"),
+}
+
+
 class EmptyWhitelistError(ValueError):
     """No configured pool could be resolved."""
 
@@ -93,22 +103,9 @@ def decode_swaps(swap_logs: DataFrame) -> DataFrame:
     liquidity (unsigned), tick (signed).  Fields of 10^38 or more are NULL and
     set ``overflow``; short payloads keep NULL fields.  The price ratio is
     computed in doubles from the full square-root price word."""
-    hexd = hw.payload_hex(F.col("data"))
-    words = [hw.word(F.col("_hex"), i) for i in range(5)]
-    df = swap_logs.withColumn("_hex", hexd)
-    for i, w in enumerate(words):
-        df = df.withColumn(f"_w{i}", w)
-    signed = {0: "amount0", 1: "amount1", 4: "tick"}
-    unsigned = {2: "sqrt_price_x96", 3: "liquidity"}
-    for i, name in signed.items():
-        df = df.withColumn(name, hw.signed_word(F.col(f"_w{i}")))
-    for i, name in unsigned.items():
-        df = df.withColumn(name, hw.unsigned_word(F.col(f"_w{i}")))
-    names = {**signed, **unsigned}
-    over = F.lit(False)
-    for i, name in names.items():
-        over = over | hw.word_overflows(F.col(f"_w{i}"), F.col(name))
-    df = df.withColumn("overflow", over).withColumn("price_token1_per_token0", hw.sqrt_price_ratio(F.col("_w2")))
+    df = hw.decode_fields(swap_logs, SWAP_LAYOUT)
+    price = hw.sqrt_price_ratio(hw.word(hw.payload_hex(F.col("data")), 2))
+    df = df.withColumn("price_token1_per_token0", price)
     return df.withColumnRenamed("pool_address", "pool").select(*DECODED_COLUMNS)
 
 

@@ -131,6 +131,17 @@ def _with_token_match(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def normalized_amount(amount_raw: str = "amount_raw", decimals: str = "decimals"):
+    """``amount_raw`` read as a decimal number, converted to double, then
+    divided by ``10^decimals``; unreadable text gives NULL."""
+    return parse_decimal_double(amount_raw) / F.pow(F.lit(10.0), F.col(decimals))
+
+
+def normalize_amounts(df: DataFrame) -> DataFrame:
+    """Add ``amount_norm`` from ``amount_raw`` and ``decimals``."""
+    return df.withColumn("amount_norm", normalized_amount())
+
+
 def standardize(raw: DataFrame, tokens: DataFrame, chain: str = config.CHAIN) -> DataFrame:
     """Raw transfer rows -> the twelve standard columns.
 
@@ -151,7 +162,7 @@ def standardize(raw: DataFrame, tokens: DataFrame, chain: str = config.CHAIN) ->
         ascii_lower("to_addr").alias("to_addr"),
         F.col("amount_raw"),
         F.col("_dim_decimals").alias("decimals"),
-        (parse_decimal_double("amount_raw") / F.pow(F.lit(10.0), F.col("_dim_decimals"))).alias("amount_norm"),
+        normalized_amount("amount_raw", "_dim_decimals").alias("amount_norm"),
         F.col("block_number").cast("bigint").alias("block_number"),
     )
 

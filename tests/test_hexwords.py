@@ -91,3 +91,21 @@ def test_log_words_exact_text(spark):
     assert [(r.tx_hash, r.word_index) for r in out] == [("0xt1", 0), ("0xt1", 1)]
     assert out[0].unsigned_value == str((1 << 256) - 1) and out[0].signed_value == "-1"
     assert out[1].unsigned_value == str(10**50) and out[1].signed_value == str(10**50)
+
+
+def test_decode_fields_reads_topics_and_words(spark):
+    # Made-up log: the subject address in topic 1, an amount in topic 2, two payload words.
+    subject = "0x" + "ab" * 20
+    topics = ["0x" + "11" * 32, "0x" + "0" * 24 + subject[2:].upper(), "0x" + to_word(-3)]
+    df = spark.createDataFrame(
+        [(topics, "0x" + to_word(7) + to_word(10**38)), (topics[:1], None)], "topics array<string>, data string"
+    )
+    layout = {
+        "subject": ("topic", 1, "address"),
+        "delta": ("topic", 2, "signed"),
+        "first": ("word", 0, "unsigned"),
+        "second": ("word", 1, "unsigned"),
+    }
+    a, b = hw.decode_fields(df, layout).collect()
+    assert (a.subject, a.delta, a.first, a.second, a.overflow) == (subject, Decimal(-3), Decimal(7), None, True)
+    assert (b.subject, b.delta, b.first, b.overflow) == (None, None, None, False)
