@@ -3,23 +3,14 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
+
+from helpers import duck_for
 
-TABLES = [
-    "token_transfers",
-    "logs",
-    "blocks",
-    "tokens",
-    "oracle_feeds",
-    "pools",
-    "event_topics",
-    "address_labels",
-    "sanctions_text",
-]
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")
@@ -61,14 +52,6 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_for(sf001)

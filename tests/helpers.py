@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
+
 
 def _norm(v):
     if v is None:
@@ -63,3 +65,25 @@ def assert_same_rows(spark_rows, duck_rows):
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
         assert _same(x, y), f"{x} != {y}"
+
+
+TABLES = [
+    "token_transfers",
+    "logs",
+    "blocks",
+    "tokens",
+    "oracle_feeds",
+    "pools",
+    "event_topics",
+    "address_labels",
+    "sanctions_text",
+]
+
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duck_for
-from helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 from stablewatch.plans import blocks, features, freeze, logs, network, oracle, publish, quality, reports, sanctions, swaps, transfers
 from stablewatch.streaming import jobs as streams
 from stablewatch.plans import oracle_sql as sql
