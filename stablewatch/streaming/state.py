@@ -20,7 +20,13 @@ STATE_LAYOUT_VERSION = "2"
 
 
 def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
-    tag = config.source_tag(*sources, STATE_LAYOUT_VERSION)
+    """Folder of a stream's checkpoint and tables, keyed by its inputs.
+
+    Setting ``stablewatch.stream.generation`` to a new value rebuilds every
+    stream from scratch in a fresh folder; earlier generations stay as they
+    are, so nothing is deleted."""
+    generation = spark.conf.get("stablewatch.stream.generation", None) or ""
+    tag = config.source_tag(*sources, STATE_LAYOUT_VERSION, generation)
     return config.table_path(spark, f"streams/{name}/{tag}")
 
 

@@ -150,3 +150,19 @@ def test_sanctions_extract_rules(spark):
     assert sorted(r.address for r in loose) == sorted([addr, tx[:42]])
     strict = S.sanctions_extract(lines, dt.datetime(2024, 1, 1), strict=True).collect()
     assert [r.address for r in strict] == [addr]
+
+
+def test_new_generation_rebuilds_from_scratch(spark, sf0001, scratch_dir):
+    from stablewatch.streaming.state import stream_home
+
+    spark.conf.set("stablewatch.stream.generation", "g1")
+    first = stream_home(spark, "incremental_daily_flows", sf0001)
+    assert stream_home(spark, "incremental_daily_flows", sf0001) == first
+    spark.conf.set("stablewatch.stream.generation", "g2")
+    try:
+        assert stream_home(spark, "incremental_daily_flows", sf0001) != first
+        rebuilt = J.incremental_daily_flows_job(spark, sf0001)
+        expected = rows_of_spark(TR.daily_flows(TR.classified_chain(Inputs(spark, sf0001))))
+        assert_same_rows(rows_of_spark(rebuilt, TR.FLOW_COLUMNS), expected)
+    finally:
+        spark.conf.unset("stablewatch.stream.generation")
