@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from stablewatch.operators.lookup import bounded_broadcast
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0, 0])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 0, 0])
 ESCAPE = 15
-BLOCK = 1024
+BLOCK = 256
+ROW_BYTES = 4 << 20
 
 FILE_SCHEMA = (
     "part int, row_no int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, block_words array<int>, words binary"
@@ -98,29 +101,36 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return values
 
 
+# ASCII letters are 1, other visible ASCII characters but digits and apostrophes 2.
+KINDS = np.array([1 if chr(b).isalpha() else 2 if 32 < b < 127 and not chr(b).isdigit() and b != 39 else 0 for b in range(128)] + [0] * 128, np.int8)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer of the ``tokenizers`` library, each
-    distinct word once per batch.
+    distinct word once.
 
-    A byte-level tokenizer never joins a space with what stands before it, so
-    a text may be cut before any single space between two other characters
-    without a change of its ids. Ids of words seen before are remembered, for
-    ``most_words`` words at most.
+    A byte-level tokenizer splits texts before it encodes them: never between
+    a single space and the word behind it, always between letters and
+    punctuation. Texts may therefore be cut there without a change of their
+    ids. Ids of words seen before are remembered, ``most_words`` at most.
     """
 
-    def __init__(self, path: str, most_words: int = 200_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
     @staticmethod
     def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Where texts may be cut: at their bounds and before single spaces."""
+        """Where texts may be cut: at their bounds, before single spaces, and
+        between letters and punctuation."""
         cut = np.zeros(len(data) + 1, bool)
         if len(data) > 4:
+            kinds = KINDS[data]
+            cut[1:-1] = kinds[1:] * kinds[:-1] == 2
             blank = np.zeros(256, bool)
             blank[[*range(9, 14), *range(28, 33)]] = True
             # These bytes start all other white space in UTF-8, among much else.
@@ -143,10 +153,10 @@ class WordEncoder:
         if len(self.known) + len(new) > self.most_words:
             self.known, new = {}, words
         for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, np.uint32)
+            self.known[word] = array("I", got.ids).tobytes()
         ids = [self.known[w] for w in words]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, first = np.concatenate(ids), np.cumsum(lengths) - lengths
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths
         index = coded.indices.to_numpy()
         counts = lengths[index]
         ends = np.concatenate([[0], np.cumsum(counts)])
@@ -154,13 +164,19 @@ class WordEncoder:
         return flat[places], np.diff(ends[np.searchsorted(cuts, bounds)])
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each worker process, so its tasks share the known words."""
+    return WordEncoder(path)
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_path: str, target: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
 ) -> None:
     """Encode all texts (NULL: empty), each followed by ``end_id``, and write
     them to ``target`` in ascending order of ids (NULL first).
 
-    ``target`` is a table with one row for about a million bytes of text, or
+    ``target`` is a table with one row for some million bytes of text, or
     for one document if that is longer: its number in its part, its documents
     and their token counts, the first word of each block, and the packed words.
     Rows with equal ids are all written. ``tokenizer_path`` must lie where
@@ -171,9 +187,9 @@ def write_token_files(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, row_no = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, row_no = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, last, data, bounds in text_slices(batch.column(1)):
+            for first, last, data, bounds in text_slices(batch.column(1), ROW_BYTES):
                 ids, counts = encoder.encode(data, bounds)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 words, blocks = pack(ids)
