@@ -47,13 +47,13 @@ def pack(values: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray
     starts = np.arange(0, n, block)
     ends = np.minimum(starts + block, n)
     # Bits of each value; what lies behind the last one fits any width.
-    bits = np.zeros(n + 60, np.int64)
+    bits = np.zeros(n + 60, np.int8)
     bits[:n] = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, "right")
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
-    fits = np.full(n, ESCAPE, np.int8)
+    fits, wide = np.full(n, ESCAPE, np.int8), np.zeros(n + 61, np.int32)
     for selector in range(13, -1, -1):
         count, width = COUNTS[selector], WIDTHS[selector]
-        wide = np.concatenate([[0], np.cumsum(bits > width)])
+        wide[1:] = np.cumsum(bits > width, dtype=np.int32)
         fits[wide[count : count + n] == wide[:n]] = selector
     out, owner, at, live = [], [], starts.copy(), np.arange(len(starts))
     while len(live):
