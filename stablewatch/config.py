@@ -80,7 +80,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables the jobs write.
 
     ``stablewatch.warehouse`` wins; otherwise a folder under the cluster's
-    ``spark.checkpoint.dir``; otherwise the SQL warehouse directory.
+    ``spark.checkpoint.dir``; otherwise, on a single machine only, the SQL
+    warehouse directory.
     """
     root = spark.conf.get("stablewatch.warehouse", None)
     if root:
@@ -88,6 +89,8 @@ def output_root(spark: SparkSession) -> str:
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/stablewatch"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set stablewatch.warehouse or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stablewatch.config import BROADCAST_ROW_LIMIT
+from stablewatch.operators.lookup import materialize
 
 DAY_MICROS = 86_400_000_000
 
@@ -64,6 +65,8 @@ def asof_join(
         .groupBy("_k", "_t")
         .agg(F.max("_p").alias("_p"))
     )
+    # Sized and joined from the same copy, so the right side is computed once.
+    reduced = materialize(reduced)
     # One pass over the reduced lookup gives the last bucket any key reaches
     # and the size of the copied interval table: per key, its intervals
     # cover buckets first..last without gaps, so the copies number

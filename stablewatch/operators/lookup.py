@@ -38,6 +38,12 @@ def bounded_broadcast(
     return df
 
 
+def computed_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``bounded_broadcast`` for a lookup that takes work to compute, such as
+    one reduced from logs: it is computed once, kept, and counted there."""
+    return bounded_broadcast(materialize(df), max_rows)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's checkpoint folder and continue from the
     written copy: later passes reuse it, and a lost executor costs only the

@@ -22,6 +22,7 @@ def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accur
     """Per group: the value at 1-based rank ``ceil(q x n)`` of its ``n`` non-NULL
     values in ascending order (clamped to 1..n), as ``quantile``."""
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    vals = materialize(vals)
     margin = 3.0 / accuracy
     lo_q, hi_q = max(q - margin, 0.0), min(q + margin, 1.0)
     sketch = vals.groupBy(*groups).agg(
@@ -54,6 +55,8 @@ def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accur
     band = vals.join(bounded_broadcast(bounds), groups, "inner").where(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
     )
-    w = Window.partitionBy(*groups).orderBy("_v")
-    ranked = band.withColumn("_rn", F.row_number().over(w) + F.col("_offset"))
-    return ranked.where(F.col("_rn") == F.col("_r")).select(*groups, F.col("_v").alias("quantile"))
+    # Equal values are counted before they are ranked: a popular round amount is one row.
+    counted = band.groupBy(*groups, "_v", "_r", "_offset").agg(F.count(F.lit(1)).alias("_k"))
+    upto = F.sum("_k").over(Window.partitionBy(*groups).orderBy("_v")) + F.col("_offset")
+    ranked = counted.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_r")) & (F.col("_upto") - F.col("_k") < F.col("_r")))
+    return ranked.select(*groups, F.col("_v").alias("quantile"))

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stablewatch import config
+from stablewatch.functions.times import utc
 from stablewatch.operators.asof import DAY_MICROS, asof_join
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
 
 
 def dim_blocks(blocks: DataFrame, start: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
-    return blocks.where(F.col("timestamp") >= F.lit(start).cast("timestamp")).select(
+    return blocks.where(F.col("timestamp") >= utc(start)).select(
         F.col("number").alias("block_number"),
         F.col("timestamp").alias("block_timestamp_utc"),
         F.to_date("timestamp").alias("block_date"),
@@ -96,7 +97,7 @@ def nearest_block(probes: DataFrame, blocks: DataFrame) -> DataFrame:
 def hourly_probes(spark: SparkSession, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Every whole UTC hour from ``start`` to ``end`` inclusive, as ``probe_ts``."""
     return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))).alias(
+        F.explode(F.sequence(utc(start), utc(end), F.expr("INTERVAL 1 HOUR"))).alias(
             "probe_ts"
         )
     )

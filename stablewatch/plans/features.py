@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.operators.asof import asof_join
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.functions.times import utc
+from stablewatch.operators.lookup import bounded_broadcast, computed_lookup
 from stablewatch.plans import freeze as FZ
 from stablewatch.plans import logs as L
 from stablewatch.plans import oracle as O
@@ -49,7 +50,7 @@ def freeze_event_flags(transfers: DataFrame, freeze_extract: DataFrame) -> DataF
     """``freeze_event_risk``: sender or receiver had any freeze event (any kind,
     either contract) at or before the transfer's block.  Only each subject's
     first event block matters, so the lookup has one row per subject."""
-    first = bounded_broadcast(
+    first = computed_lookup(
         freeze_extract.where(F.col("subject_address").isNotNull())
         .groupBy(F.col("subject_address").alias("_subj"))
         .agg(F.min("block_number").alias("_first"))
@@ -118,7 +119,7 @@ def training_slice(
     months: int = 12,
 ) -> DataFrame:
     """Feature rows of one token (and category) over the trailing months up to ``as_of``."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = utc(as_of)
     cond = (F.col("token") == token) & (F.col("block_timestamp_utc") <= ts)
     cond = cond & (F.col("block_timestamp_utc") >= (ts - F.expr(f"INTERVAL {months} MONTHS")))
     if category is not None:
@@ -200,8 +201,8 @@ def address_exposure_daily(
     address, so a hot wallet is aggregated map-side like any other key.
     """
     t = classified.where(L.in_period(F.col("ts"), start, end))
-    listed = bounded_broadcast(sanctions.select("address").distinct())
-    first = bounded_broadcast(
+    listed = computed_lookup(sanctions.select("address").distinct())
+    first = computed_lookup(
         freeze_extract.where(F.col("subject_address").isNotNull())
         .groupBy(F.col("subject_address").alias("address"))
         .agg(F.min("block_number").alias("first_block"))
@@ -219,13 +220,15 @@ def address_exposure_daily(
     amount = F.coalesce(F.col("amount_norm"), F.lit(0.0))
     sides = F.array(
         F.struct(F.col("from_addr").alias("address"), F.when(F.col("to_flagged"), amount).otherwise(0.0).alias("sent"),
-                 F.lit(0.0).alias("received"), F.col("to_flagged").alias("hit")),
+                 F.lit(0.0).alias("received"), F.col("to_flagged").alias("hit"), F.lit(1).alias("n")),
         F.struct(F.col("to_addr").alias("address"), F.lit(0.0).alias("sent"),
-                 F.when(F.col("from_flagged"), amount).otherwise(0.0).alias("received"), F.col("from_flagged").alias("hit")),
+                 F.when(F.col("from_flagged"), amount).otherwise(0.0).alias("received"), F.col("from_flagged").alias("hit"),
+                 # A transfer to oneself is one transfer.
+                 F.when(F.col("from_addr") == F.col("to_addr"), 0).otherwise(1).alias("n")),
     )
     rows = t.select(F.to_date("ts").alias("date"), "token", F.inline(sides)).where(F.col("hit") & F.col("address").isNotNull())
     return rows.groupBy("date", "token", "address").agg(
-        F.count(F.lit(1)).alias("flagged_transfers"),
+        F.sum("n").alias("flagged_transfers"),
         F.sum("sent").alias("sent_to_flagged"),
         F.sum("received").alias("received_from_flagged"),
     )

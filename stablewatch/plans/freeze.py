@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stablewatch import config
 from stablewatch.functions.text import ascii_lower
 from stablewatch.operators.asof import asof_join
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.lookup import bounded_broadcast, computed_lookup
 from stablewatch.operators.windows import latest_per_key, with_next
 from stablewatch.plans import logs as L
 from stablewatch.plans import transfers as TR
@@ -139,7 +139,7 @@ def freeze_event_activity(enriched: DataFrame, classified: DataFrame, days: int
         F.col("subject").alias("e_subject"),
         F.col("block_timestamp_utc").alias("e_ts"),
     )
-    evb = bounded_broadcast(ev)
+    evb = computed_lookup(ev)
     t = classified.select("ts", "from_addr", "to_addr", "amount_norm")
     span = F.expr(f"INTERVAL {days} DAYS")
     window = (F.col("ts") >= F.col("e_ts") - span) & (F.col("ts") < F.col("e_ts") + span)

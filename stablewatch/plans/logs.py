@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.text import address_from_topic, ascii_lower
+from stablewatch.functions.times import utc
 from stablewatch.operators.lookup import bounded_broadcast
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
@@ -26,9 +27,7 @@ LOG_KEY = ["tx_hash", "log_index"]
 
 
 def period_bounds(start: dt.date, end: dt.date) -> tuple[Column, Column]:
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp")
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp")
-    return lo, hi
+    return utc(start), utc(end + dt.timedelta(days=1))
 
 
 def in_period(col: Column, start: dt.date, end: dt.date) -> Column:

@@ -85,6 +85,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         dangling = stats["dangling"]
         if stats["l1"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still changed by {stats['l1']} after {max_iter} rounds")
     return ranks.select("address", "score")
 
 

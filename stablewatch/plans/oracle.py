@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stablewatch import config
 from stablewatch.functions import hexwords as hw
 from stablewatch.functions.text import address_from_topic, ascii_lower
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.lookup import bounded_broadcast, computed_lookup, materialize
 from stablewatch.operators.windows import latest_per_key, top_k, with_next
 from stablewatch.plans import logs as L
 from stablewatch.plans.inputs import Inputs
@@ -55,10 +55,11 @@ def scale_by_power_of_ten(raw: Column, decimals: Column, type_: str = "decimal(3
 
 
 def deviation_bps(price: Column) -> Column:
-    """``abs(price - 1) x 10000`` as decimal(38,5), exact: the price is
-    narrowed to decimal(30,9) first so Spark keeps all nine decimals."""
-    p = price.try_cast("decimal(30,9)")
-    return (F.abs(p - F.lit(1).cast("decimal(1,0)")) * F.lit(10000).cast("decimal(5,0)")).cast("decimal(38,5)")
+    """``abs(price - 1) x 10000`` as decimal(38,5), exact: a price of nine
+    decimals has five left once it is multiplied, which leaves Spark room for
+    all its whole digits."""
+    ten_thousand = F.lit(10000).cast("decimal(5,0)")
+    return F.abs(price * ten_thousand - ten_thousand).cast("decimal(38,5)")
 
 
 def decode_answers(raw_all: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def feed_prices_by_proxy(
     )
     prices = oracle_prices(raw_all, feeds).where(F.col("price_scaled").isNotNull())
     proxy_symbol = feeds.groupBy(ascii_lower("proxy").alias("proxy")).agg(F.min("symbol").alias("proxy_symbol"))
-    tl = bounded_broadcast(
+    tl = computed_lookup(
         timeline.where(F.col("aggregator").isNotNull()).select(
             F.col("aggregator").alias("_agg"), "proxy", "from_block", "to_block_excl", F.col("log_index").alias("_tli")
         )
@@ -235,8 +236,8 @@ def peg_deviation_daily(prices: DataFrame, feeds: tuple[str, ...] = config.PEGGE
     )
 
 
-def prices_chain(inp: Inputs) -> DataFrame:
-    return oracle_prices(L.oracle_log_extract(inp.logs, inp.oracle_feeds), inp.oracle_feeds)
+def prices_chain(inp: Inputs, start: dt.date = config.PERIOD_START, end: dt.date = config.PERIOD_END) -> DataFrame:
+    return oracle_prices(L.oracle_log_extract(inp.logs, inp.oracle_feeds, start=start, end=end), inp.oracle_feeds)
 
 
 # --- jobs -------------------------------------------------------------------
@@ -244,10 +245,12 @@ def prices_chain(inp: Inputs) -> DataFrame:
 
 def oracle_prices_job(spark: SparkSession, base: str) -> DataFrame:
     """Decode feed logs into prices; write fact_oracle_prices partitioned by date."""
-    prices = prices_chain(Inputs(spark, base))
+    prices = materialize(prices_chain(Inputs(spark, base)))
     path = config.table_path(spark, "fact_oracle_prices")
     sinks.publish(prices, path, "date", ["symbol", "block_number"], date_from="block_timestamp_utc")
-    return prices
+    if prices.limit(1).count() == 0:
+        return prices
+    return sinks.read_dates_of(prices.select(F.to_date("block_timestamp_utc").alias("date")), path, "date").select(*prices.columns)
 
 
 def oracle_answers_legacy_job(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +263,8 @@ def latest_prices_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def oracle_symbol_coverage_job(spark: SparkSession, base: str) -> DataFrame:
-    return oracle_symbol_coverage(prices_chain(Inputs(spark, base)), dt.date(2023, 3, 11))
+    day = dt.date(2023, 3, 11)
+    return oracle_symbol_coverage(prices_chain(Inputs(spark, base), day, day), day)
 
 
 def oracle_topic_distribution_job(spark: SparkSession, base: str) -> DataFrame:

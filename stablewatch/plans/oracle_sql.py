@@ -792,13 +792,13 @@ ADDRESS_EXPOSURE_DAILY = FEATURES_CTE + f"""
            OR coalesce((SELECT fb FROM first_freeze WHERE s = c.from_addr) <= c.block_number, false) AS from_flagged
   FROM classified c WHERE CAST(c.ts AS DATE) {PERIOD}
 ), sides AS (
-  SELECT CAST(ts AS DATE) AS date, token, from_addr AS address, coalesce(amount_norm, 0.0) AS sent, 0.0 AS received
+  SELECT CAST(ts AS DATE) AS date, token, from_addr AS address, coalesce(amount_norm, 0.0) AS sent, 0.0 AS received, 1 AS n
   FROM t WHERE to_flagged IS TRUE AND from_addr IS NOT NULL
   UNION ALL
-  SELECT CAST(ts AS DATE), token, to_addr, 0.0, coalesce(amount_norm, 0.0)
+  SELECT CAST(ts AS DATE), token, to_addr, 0.0, coalesce(amount_norm, 0.0), CASE WHEN from_addr = to_addr THEN 0 ELSE 1 END
   FROM t WHERE from_flagged IS TRUE AND to_addr IS NOT NULL
 )
-SELECT date, token, address, count(*) AS flagged_transfers, sum(sent) AS sent_to_flagged,
+SELECT date, token, address, CAST(sum(n) AS BIGINT) AS flagged_transfers, sum(sent) AS sent_to_flagged,
        sum(received) AS received_from_flagged
 FROM sides GROUP BY 1, 2, 3
 """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablewatch import config
+from stablewatch.operators.lookup import materialize
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
@@ -29,26 +30,22 @@ def publish_flows(flows: DataFrame, path: str) -> None:
     sinks.publish(flows, path, "date", FLOW_CLUSTER)
 
 
-def _date_range(df: DataFrame, col: str):
-    row = df.agg(F.min(col), F.max(col)).first()
-    return row[0], row[1]
+def _published(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """What ``path`` holds for the dates of ``df``; ``df`` itself if it is empty."""
+    if df.limit(1).count() == 0:
+        return df.select(*columns)
+    return sinks.read_dates_of(df, path, "date").select(*columns)
 
 
 def publish_classified_transfers_job(spark: SparkSession, base: str) -> DataFrame:
-    classified = TR.classified_chain(Inputs(spark, base))
+    classified = materialize(TR.classified_chain(Inputs(spark, base)))
     path = config.table_path(spark, "published/classified_transfers")
     publish_classified(classified, path)
-    lo, hi = _date_range(classified.select(F.to_date("ts").alias("d")), "d")
-    if lo is None:
-        return spark.createDataFrame([], classified.schema.add("date", "date"))
-    return sinks.read_published(spark, path, "date", lo, hi).select(*TR.CLASSIFIED_COLUMNS, "date")
+    return _published(classified.withColumn("date", F.to_date("ts")), path, [*TR.CLASSIFIED_COLUMNS, "date"])
 
 
 def publish_daily_flows_job(spark: SparkSession, base: str) -> DataFrame:
-    flows = TR.daily_flows(TR.classified_chain(Inputs(spark, base)))
+    flows = materialize(TR.daily_flows(TR.classified_chain(Inputs(spark, base))))
     path = config.table_path(spark, "published/daily_flows")
     publish_flows(flows, path)
-    lo, hi = _date_range(flows, "date")
-    if lo is None:
-        return spark.createDataFrame([], flows.schema)
-    return sinks.read_published(spark, path, "date", lo, hi).select(*TR.FLOW_COLUMNS)
+    return _published(flows, path, TR.FLOW_COLUMNS)

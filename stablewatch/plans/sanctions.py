@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablewatch import config
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.functions.times import utc
+from stablewatch.operators.lookup import computed_lookup
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
@@ -37,7 +38,7 @@ def sanctions_extract(lines: DataFrame, collected_at: dt.datetime, strict: bool
         F.lit(None).cast("timestamp").alias("first_seen_ts"),
         F.lit(None).cast("timestamp").alias("last_seen_ts"),
         F.lit(None).cast("string").alias("program"),
-        F.lit(collected_at).cast("timestamp").alias("collected_at"),
+        utc(collected_at).alias("collected_at"),
     )
 
 
@@ -45,7 +46,7 @@ def sanction_flags(classified: DataFrame, sanctions: DataFrame) -> DataFrame:
     """``direct_sanctions_risk``: sender or receiver is listed, at any time.
     Two lookups of the distinct list (one per side) replace an OR join, so
     every transfer keeps exactly one row."""
-    listed = bounded_broadcast(sanctions.select("address").distinct())
+    listed = computed_lookup(sanctions.select("address").distinct())
     f = listed.select(F.col("address").alias("_sf"))
     t = listed.select(F.col("address").alias("_st"))
     j = classified.join(f, F.col("from_addr") == F.col("_sf"), "left").join(t, F.col("to_addr") == F.col("_st"), "left")
@@ -53,7 +54,7 @@ def sanction_flags(classified: DataFrame, sanctions: DataFrame) -> DataFrame:
 
 
 def sanctions_chain(inp: Inputs, collected_at: dt.datetime | None = None) -> DataFrame:
-    return sanctions_extract(inp.sanctions_text, collected_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return sanctions_extract(inp.sanctions_text, collected_at or dt.datetime.now(dt.timezone.utc))
 
 
 # --- jobs -------------------------------------------------------------------

@@ -16,7 +16,7 @@ from stablewatch import config
 from stablewatch.functions import hexwords as hw
 from stablewatch.functions.text import ascii_lower
 from stablewatch.operators.asof import asof_join
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.lookup import bounded_broadcast, materialize
 from stablewatch.operators.windows import top_k
 from stablewatch.plans import logs as L
 from stablewatch.plans import oracle as O
@@ -92,6 +92,14 @@ def pool_whitelist(pools: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def one_per_pool(whitelist: DataFrame) -> DataFrame:
+    """The hand-written list may name a pool twice; the row with the smallest
+    source key counts, so a join never repeats a swap."""
+    others = [c for c in whitelist.columns if c not in ("pool", "source_key")]
+    first = whitelist.groupBy("pool").agg(F.min_by(F.struct(*others), "source_key").alias("_row"))
+    return first.select("pool", "_row.*")
+
+
 def require_nonempty(whitelist: DataFrame) -> DataFrame:
     if whitelist.limit(1).count() == 0:
         raise EmptyWhitelistError("no configured pool resolved to a pool and two token addresses")
@@ -110,7 +118,7 @@ def decode_swaps(swap_logs: DataFrame) -> DataFrame:
 
 
 def swap_prices_adjusted(decoded: DataFrame, whitelist: DataFrame) -> DataFrame:
-    wl = bounded_broadcast(whitelist.select("pool", "decimals0", "decimals1"))
+    wl = bounded_broadcast(one_per_pool(whitelist).select("pool", "decimals0", "decimals1"))
     return decoded.join(wl, "pool", "inner").select(
         "pool",
         "tx_hash",
@@ -132,7 +140,7 @@ def swaps_usd(decoded: DataFrame, whitelist: DataFrame, tokens: DataFrame, price
     """Dollar value of both legs of each whitelisted-pool swap with the latest
     oracle price at or before the swap; the notional adds both legs."""
     dim = token_dimension(tokens)
-    legs = whitelist.select("pool", "token0", "token1")
+    legs = one_per_pool(whitelist).select("pool", "token0", "token1")
     for leg in ("0", "1"):
         d = dim.select(
             F.col("token_address").alias(f"_ta{leg}"),
@@ -145,6 +153,7 @@ def swaps_usd(decoded: DataFrame, whitelist: DataFrame, tokens: DataFrame, price
     )
     swaps = decoded.join(bounded_broadcast(legs), "pool", "inner")
     p = prices.select("symbol", "block_timestamp_utc", "block_number", "log_index", "price_scaled")
+    p = materialize(p)
     for leg in ("0", "1"):
         swaps = asof_join(
             swaps,

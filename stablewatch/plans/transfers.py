@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.text import ascii_lower, parse_decimal_double
+from stablewatch.functions.times import utc
 from stablewatch.operators.lookup import bounded_broadcast
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
@@ -84,8 +85,7 @@ def extract_transfers(
     dim = token_dimension(tokens).where(F.col("token").isin(*symbols)).select(
         F.col("token_address").alias("_tracked"), F.col("token").alias("_symbol")
     )
-    start_ts = F.lit(dt.datetime.combine(start, dt.time()) if isinstance(start, dt.date) and not isinstance(start, dt.datetime) else start).cast("timestamp")
-    src = token_transfers.where(F.col("block_timestamp") >= start_ts)
+    src = token_transfers.where(F.col("block_timestamp") >= utc(start))
     joined = src.join(bounded_broadcast(dim, bound=tokens), ascii_lower("token_address") == F.col("_tracked"), "inner")
     cols = [
         F.col("block_timestamp").alias("ts"),

@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 
 def clustered(df: DataFrame, partition_cols: list[str], cluster_cols: list[str]) -> DataFrame:
-    """Range-partition rows on (partition columns, clustering keys) and sort
-    each task's rows the same way.  A large day is split across many writer
-    tasks instead of landing in one, and each file covers a narrow key range,
-    so Parquet min/max statistics prune lookups by the clustering keys.  The
-    explicit task count keeps adaptive execution from folding tasks together.
+    """Bring the rows of a partition together and sort each task's rows by the
+    clustering keys, so Parquet min/max statistics prune lookups by them.
+    Adaptive execution sizes the tasks by the data: it splits a large day
+    across many writers and folds small days together.
     """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*partition_cols, *cluster_cols]
-    return df.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols, *cluster_cols)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -108,6 +105,14 @@ def read_published(
     return spark.read.parquet(path).where(F.col(date_col).between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
 
 
+def read_dates_of(df: DataFrame, path: str, date_col: str) -> DataFrame:
+    """The rows of a published table on the dates that ``df`` has, and on no
+    other, whatever else was published there. ``df`` should be cheap to read."""
+    dates = df.select(date_col).distinct()
+    first, last = dates.agg(F.min(date_col), F.max(date_col)).first()
+    return read_published(df.sparkSession, path, date_col, first, last).join(F.broadcast(dates), date_col, "left_semi")
+
+
 def relayout(spark: SparkSession, source: str, target: str, date_col: str, cluster_by: list[str]) -> DataFrame:
     """Rewrite an existing table into the published layout at a new path and
     return it."""

@@ -44,8 +44,15 @@ RAW_TRANSFER_COLUMNS = (
 
 
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landed table ``<base>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Read one landed table ``<base>/<name>.parquet`` with its declared schema.
+
+    A column that the files lack would silently read as NULL, so it is an error."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    missing = set(table.columns) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return table
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -59,12 +66,8 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         return reader.parquet(path)
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     if schema:
-        fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-        cols = []
-        for name, typ in fields:
-            if name in df.columns:
-                cols.append(F.col(f"`{name}`").try_cast(typ).alias(name))
-        df = df.select(*cols)
+        fields = spark.createDataFrame([], schema).schema
+        df = df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields if f.name in df.columns])
     return df
 
 

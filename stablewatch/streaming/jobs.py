@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stablewatch import config
 from stablewatch.functions import hexwords as hw
 from stablewatch.functions.text import address_from_topic, ascii_lower
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.lookup import bounded_broadcast, computed_lookup
 from stablewatch.plans import freeze as FZ
 from stablewatch.plans import logs as L
 from stablewatch.plans import oracle as O
@@ -30,7 +30,7 @@ from stablewatch.plans import sanctions as S
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
-from stablewatch.streaming.state import latest_version, read_stream, run_to_end, stream_home, upsert_version
+from stablewatch.streaming.state import MAX_FILES, latest_version, read_if_written, read_stream, run_to_end, stream_home, upsert_version
 
 
 # --- incremental daily flows ---------------------------------------------------
@@ -44,11 +44,12 @@ def flows_batch_writer(tokens: DataFrame, labels: DataFrame, home: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = TR.classify(TR.label_transfers(TR.standardize(TR.extract_transfers(batch, tokens), tokens), label_dim, labels))
-        stored = classified.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+        stored = classified.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id)).persist()
         # Rows are range-partitioned by date (and tokens, addresses inside a
         # date), so each writer task covers a few dates or a slice of a big one.
         sinks.replace_partitions(stored, f"{home}/classified", ["date", "batch_id"], ["token", "from_addr", "to_addr"])
         touched = [r[0] for r in stored.select("date").distinct().collect()]
+        stored.unpersist()
         if not touched:
             return
         rows = spark.read.parquet(f"{home}/classified").where(F.col("date").isin(touched))
@@ -59,7 +60,7 @@ def flows_batch_writer(tokens: DataFrame, labels: DataFrame, home: str):
 
 
 def incremental_daily_flows(
-    spark: SparkSession, folder: str, tokens: DataFrame, labels: DataFrame, home: str, glob: str | None = None, max_files: int = 1
+    spark: SparkSession, folder: str, tokens: DataFrame, labels: DataFrame, home: str, glob: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Drain the transfer files landed in ``folder`` into the flow tables under
     ``home`` (checkpoint, classified rows per date, daily flows) and return the
@@ -72,10 +73,10 @@ def incremental_daily_flows(
         .start()
     )
     run_to_end(q)
-    try:
-        return spark.read.parquet(f"{home}/daily_flows").select(*TR.FLOW_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "date date, chain string, token string, category string, direction string, tx_count bigint, total_amount double")
+    flows = read_if_written(spark, f"{home}/daily_flows")
+    if flows is not None:
+        return flows.select(*TR.FLOW_COLUMNS)
+    return spark.createDataFrame([], "date date, chain string, token string, category string, direction string, tx_count bigint, total_amount double")
 
 
 # --- keyed latest-state streams -------------------------------------------------
@@ -83,7 +84,10 @@ def incremental_daily_flows(
 
 def _upsert_writer(path: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Read for its keys and for its rows, but taken from the stream once.
+        batch.persist()
         upsert_version(batch, batch_id, path, keys)
+        batch.unpersist()
 
     return write
 
@@ -194,7 +198,7 @@ def sanctioned_alerts(transfers_stream: DataFrame, tokens: DataFrame, sanctions:
         ascii_lower("to_address").alias("to_addr"),
         F.col("value").alias("amount_raw"),
     )
-    listed = bounded_broadcast(sanctions.select("address").distinct())
+    listed = computed_lookup(sanctions.select("address").distinct())
     f = listed.select(F.col("address").alias("_lf"))
     g = listed.select(F.col("address").alias("_lt"))
     flagged = t.join(f, F.col("from_addr") == F.col("_lf"), "left").join(g, F.col("to_addr") == F.col("_lt"), "left")
@@ -210,7 +214,7 @@ def sanctioned_alerts(transfers_stream: DataFrame, tokens: DataFrame, sanctions:
 
 def incremental_daily_flows_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    glob = "token_transfers.parquet"
+    glob = "token_transfers*.parquet"
     home = stream_home(spark, "incremental_daily_flows", inp.base, glob)
     return incremental_daily_flows(spark, inp.base, inp.tokens, inp.address_labels, home, glob)
 
@@ -224,7 +228,7 @@ def _state_table(spark: SparkSession, home: str, columns: list[str], empty_schem
 
 def freeze_state_stream_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    glob = "logs.parquet"
+    glob = "logs*.parquet"
     home = stream_home(spark, "freeze_state_stream", inp.base, glob)
     _run_upsert_stream(freeze_state(read_stream(spark, inp.base, "logs", glob), inp.tokens, inp.event_topics), home, ["token", "subject"])
     return _state_table(
@@ -237,7 +241,7 @@ def freeze_state_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 def oracle_latest_price_stream_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    glob = "logs.parquet"
+    glob = "logs*.parquet"
     home = stream_home(spark, "oracle_latest_price_stream", inp.base, glob)
     _run_upsert_stream(latest_price_state(read_stream(spark, inp.base, "logs", glob), inp.oracle_feeds), home, ["symbol"])
     return _state_table(
@@ -250,7 +254,7 @@ def oracle_latest_price_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_swap_activity_stream_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    glob = "logs.parquet"
+    glob = "logs*.parquet"
     home = stream_home(spark, "hourly_swap_activity_stream", inp.base, glob)
     state = hourly_swap_activity(read_stream(spark, inp.base, "logs", glob), inp.pools, inp.event_topics)
     _run_upsert_stream(state, home, ["pool", "hour"])
@@ -264,7 +268,7 @@ def hourly_swap_activity_stream_job(spark: SparkSession, base: str) -> DataFrame
 
 def sanctioned_transfer_alerts_stream_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    glob = "token_transfers.parquet"
+    glob = "token_transfers*.parquet"
     home = stream_home(spark, "sanctioned_transfer_alerts_stream", inp.base, glob)
     sanctions = S.sanctions_chain(inp)
     alerts = sanctioned_alerts(read_stream(spark, inp.base, "token_transfers", glob), inp.tokens, sanctions)

@@ -9,6 +9,7 @@ same version from the same input.  Readers take the newest version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from stablewatch import config
 
 # Bumped whenever a stream's output layout or rules change, so old state is
 # never resumed by new code.
-STATE_LAYOUT_VERSION = "2"
+STATE_LAYOUT_VERSION = "3"
 
 
 def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
@@ -30,12 +31,16 @@ def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
     return config.table_path(spark, f"streams/{name}/{tag}")
 
 
+# Files in one micro-batch; each batch rewrites the tables that it touches.
+MAX_FILES = 1000
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder`` (matching
     ``glob``, default ``<table>*.parquet``) with the table's declared schema.
+    What matches may be files or folders of files.
 
     Keyed state (latest rows, seen log keys) lives in RocksDB on local disk
     rather than on the JVM heap, unless the session already picked a store."""
@@ -46,25 +51,27 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
 
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}*.parquet")
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(f"{folder}/{glob or f'{table}*.parquet'}")
     )
 
 
-def _has_versions(spark: SparkSession, path: str) -> bool:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet. Any
+    other trouble is an error: taking it for an empty table would lose state."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """Rows of the newest version (optionally the newest below ``below``)."""
-    if not _has_versions(spark, path):
+    tbl = read_if_written(spark, path)
+    if tbl is None:
         return None
-    tbl = spark.read.parquet(path)
     if below is not None:
         tbl = tbl.where(F.col("v") < below)
     top = tbl.agg(F.max("v")).first()[0]

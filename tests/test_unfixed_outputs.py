@@ -48,7 +48,8 @@ def test_sample_is_reproducible_and_drawn_from_input(spark, sf001):
     a = R.sample_rows(classified, 3, 7).collect()
     b = R.sample_rows(classified, 3, 7).collect()
     assert a == b and len(a) == 3
-    assert classified.join(spark.createDataFrame(a, classified.schema), classified.columns, "left_semi").count() >= 1
+    rows = classified.collect()
+    assert all(r in rows for r in a)
     small = classified.limit(2)
     assert R.sample_rows(small, 3, 7).count() == 2
 
