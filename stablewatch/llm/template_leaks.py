@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stablewatch.llm.storage import stored
@@ -28,7 +28,7 @@ UNITS = (
 ).split()
 FIRST_NAMES = (
     "alice anna ben bob carl carol charlie chris daniel david emma eva frank george grace henry jack james jane john julia karen kate "
-    "laura lisa lucy maria mark mary michael mike natalia paul peter sam sarah sophie susan thomas tim tom william"
+    "laura lisa lucy maria mark mary michael mike natalia paul peter robert sam sarah sophie susan thomas tim tom william"
 ).split()
 
 # Words made of letters and digits; every byte over 127 counts as a letter.
@@ -113,6 +113,20 @@ def template_windows(
     return texts.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).mapInArrow(windows, WINDOWS)
 
 
+def without_repeats(asked: DataFrame) -> DataFrame:
+    """The first of equal windows in each question. Words that only the others
+    cover no longer count towards ``n_words``: a question that says one thing a
+    thousand times is found where it is said once, and a text that does so too
+    is not compared copy by copy."""
+    text = Window.partitionBy("text_id")
+    following = F.lead("place").over(text.orderBy("place")) - F.col("place")
+    reach = F.least("length", F.coalesce(following, "length"))
+    order = F.row_number().over(Window.partitionBy("text_id", "template").orderBy("place"))
+    every = asked.withColumn("order", order).withColumn("reach", reach).withColumn("all", F.sum("reach").over(text))
+    first = every.where("order = 1").withColumn("reach", reach)
+    return first.withColumn("n_words", F.col("n_words") - F.col("all") + F.sum("reach").over(text)).drop("order", "reach", "all")
+
+
 def template_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -128,14 +142,15 @@ def template_leaks(
     A question is found when windows of ``length`` words cover ``share`` of
     its words; shorter questions, of four words at least, are one window.
     ``n_changed`` of its ``n_slots`` distinct values differ in the document.
-    Questions with equal words count as the one with the smallest id. Rows with
+    Passages that a question repeats count once, and questions with equal texts
+    as the one with the smallest id. Rows with
     a NULL id can't be reported and are left out, as are empty and NULL texts;
     rows that share an id count as one document.
     """
     items = benchmark.where(F.col(item_col).isNotNull()).groupBy(text_col).agg(F.min(item_col).alias(item_col))
     asked = stored(template_windows(items, item_col, text_col, length, list(range(4, length))), "question-templates")
     # Shorter windows serve only questions that are no longer than they.
-    asked = asked.where((F.col("length") == length) | (F.col("length") == F.col("n_words")))
+    asked = without_repeats(asked.where((F.col("length") == length) | (F.col("length") == F.col("n_words"))))
     short = [r.length for r in asked.where(F.col("length") < length).select("length").distinct().collect()]
     bit = F.shiftrightunsigned("template", 64 - FILTER_BITS).cast("int").alias("bit")
     wanted = np.zeros(1 << FILTER_BITS, bool)
@@ -159,7 +174,7 @@ def template_leaks(
     return (
         aligned.groupBy("text_id", "item_id", "n_words")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
             F.max("n_slots").alias("n_slots"),
             F.max(changed).alias("n_changed"),
         )
