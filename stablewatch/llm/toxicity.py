@@ -59,21 +59,23 @@ class Lexicon:
 
     def near(self, word: str, most: int = 1) -> str | None:
         """A term of at least ``STEM`` letters within ``most`` insertions,
-        deletions or replacements of ``word``. Each trie node carries the
-        automaton's state: the distances to all beginnings of ``word``."""
-        stack = [(self.trie, 0, list(range(len(word) + 1)))]
+        deletions or replacements of ``word``. The automaton's states are
+        letters read and errors made; they walk the trie together with it."""
+        end, stack = len(word), [(self.trie, 0, 0, 0)]
         while stack:
-            node, depth, state = stack.pop()
-            for c, child in node.items():
-                if c == "":
-                    if depth >= STEM and state[-1] <= most:
-                        return child
-                    continue
-                new = [state[0] + 1]
-                for i, w in enumerate(word):
-                    new.append(min(new[i] + 1, state[i + 1] + 1, state[i] + (w != c)))
-                if min(new) <= most:
-                    stack.append((child, depth + 1, new))
+            node, read, depth, errors = stack.pop()
+            if read == end and depth >= STEM and "" in node:
+                return node[""]
+            if errors < most:
+                if read < end:
+                    stack.append((node, read + 1, depth, errors + 1))
+                for c, child in node.items():
+                    if c:
+                        stack.append((child, read, depth + 1, errors + 1))
+                        if read < end:
+                            stack.append((child, read + 1, depth + 1, errors + 1))
+            if read < end and word[read] in node:
+                stack.append((node[word[read]], read + 1, depth + 1, errors))
         return None
 
     def kind(self, word: str) -> int:
