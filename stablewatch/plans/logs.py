@@ -127,10 +127,14 @@ def oracle_log_extract(
     feeds: DataFrame,
     start: dt.date = config.PERIOD_START,
     end: dt.date = config.PERIOD_END,
+    topics: DataFrame | None = None,
 ) -> DataFrame:
-    """Every log of the feed aggregators and proxies in the period, any topic,
-    with the payload also as bytes."""
-    sel = logs_of(logs.where(in_period(F.col("block_timestamp"), start, end)), address_set(feeds, "aggregator", "proxy"), bound=[feeds])
+    """Every log of the feed aggregators and proxies in the period, with the
+    payload also as bytes. Any topic counts, unless ``topics`` (from
+    ``topic_lookup``) names those to take: other events of the contracts may
+    carry payloads that would pass for prices."""
+    in_time = logs.where(in_period(F.col("block_timestamp"), start, end))
+    sel = logs_of(in_time, address_set(feeds, "aggregator", "proxy"), topics, [feeds])
     return drop_repeated(
         _renamed(sel).select(
             F.col("address_l").alias("feed_address"),

@@ -21,6 +21,7 @@ from stablewatch.functions.times import utc
 from stablewatch.operators.lookup import bounded_broadcast
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
+from stablewatch.sources.tables import SCHEMAS, scan_files
 
 STANDARD_COLUMNS = [
     "ts",
@@ -274,6 +275,15 @@ def classified_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:
     return classify(labeled_chain(inp, start))
 
 
+def daily_flows_of_files(raw: DataFrame, tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """Daily flows of chosen transfer files, for trial runs and reruns.
+
+    ``raw`` comes from ``scan_files`` (a path pattern, or its first N files) or
+    ``read_table`` (one Parquet or CSV file)."""
+    std = standardize(extract_transfers(raw, tokens), tokens)
+    return daily_flows(classify(label_transfers(std, address_label_dimension(labels), labels)))
+
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -329,3 +339,11 @@ def batch_daily_flows_job(spark: SparkSession, base: str) -> DataFrame:
     stored = sinks.write_and_reload(classified, config.table_path(spark, "batch_classified_transfers"))
     flows = daily_flows(stored)
     return sinks.write_and_reload(flows, config.table_path(spark, "daily_flows")).select(*FLOW_COLUMNS)
+
+
+def daily_flows_of_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily flows of every transfer file that has landed in the folder, whatever
+    follows ``token_transfers`` in its name."""
+    inp = Inputs(spark, base)
+    raw = scan_files(spark, f"{inp.base}/token_transfers*.parquet", schema=SCHEMAS["token_transfers"])
+    return daily_flows_of_files(raw, inp.tokens, inp.address_labels)

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stablewatch.functions import hexwords as hw
+from stablewatch.functions.bigwords import word_signed_text, word_unsigned_text
 from stablewatch.plans import logs as L
 
 LIMIT = 10**38
@@ -93,6 +94,16 @@ def test_log_words_exact_text(spark):
     assert out[1].unsigned_value == str(10**50) and out[1].signed_value == str(10**50)
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=(1 << 256) - 1), min_size=1, max_size=40))
+def test_word_text_matches_python(spark, values):
+    values = [*values, 0, 1, 10**9, 10**18, 1 << 255, (1 << 255) - 1, (1 << 256) - 1]
+    df = spark.createDataFrame([(i, f"{v:064x}") for i, v in enumerate(values)] + [(len(values), None)], "i int, w string")
+    rows = df.select("i", word_unsigned_text(F.col("w")), word_signed_text(F.col("w"))).orderBy("i").collect()
+    assert [(u, s) for _, u, s in rows[:-1]] == [(str(v), str(v - (1 << 256) if v >> 255 else v)) for v in values]
+    assert rows[-1][1:] == (None, None)
+
+
 def test_decode_fields_reads_topics_and_words(spark):
     # Made-up log: the subject address in topic 1, an amount in topic 2, two payload words.
     subject = "0x" + "ab" * 20

@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of_spark
+from stablewatch import config
 from stablewatch.operators.quantiles import exact_quantile
+from stablewatch.plans import logs as L
 from stablewatch.plans import network as N
 from stablewatch.plans import oracle as O
 from stablewatch.plans import publish as P
+from stablewatch.plans import quality as Q
 from stablewatch.plans import swaps as SW
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
-from stablewatch.sources.tables import SCHEMAS, read_table
+from stablewatch.sources.tables import SCHEMAS, read_table, scan_files
 from stablewatch.streaming import jobs as J
 from stablewatch.streaming.state import latest_version, upsert_version
 
@@ -125,3 +128,41 @@ def test_csv_with_decimal_columns(spark, scratch_dir):
     spark.sql("select '1.5' price, 'x' name").write.option("header", True).csv(f"{scratch_dir}/t.csv")
     row = read_table(spark, f"{scratch_dir}/t.csv", "name string, price decimal(38,9)").first()
     assert str(row.price) == "1.500000000" and row.name == "x"
+
+
+def test_flows_of_chosen_files(spark, sf0001, scratch_dir):
+    inp = Inputs(spark, sf0001)
+    flows = lambda raw: rows_of_spark(TR.daily_flows_of_files(raw, inp.tokens, inp.address_labels))
+    schema = SCHEMAS["token_transfers"]
+    parts = [inp.token_transfers.where(F.col("block_number") % 2 == k) for k in (0, 1)]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/files/token_transfers-{k}.parquet")
+    inp.token_transfers.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/t.csv")
+    pattern = f"{scratch_dir}/files/token_transfers-*.parquet"
+    assert_same_rows(flows(scan_files(spark, pattern, schema=schema)), flows(inp.token_transfers))
+    assert_same_rows(flows(scan_files(spark, f"{pattern}/part-*", count=1, schema=schema)), flows(parts[0]))
+    assert_same_rows(flows(read_table(spark, f"{scratch_dir}/t.csv", schema)), flows(inp.token_transfers))
+
+
+def test_flow_checks_name_the_groups_that_disagree(spark, sf0001):
+    classified = TR.classified_chain(Inputs(spark, sf0001))
+    day = classified.agg(F.to_date(F.min("ts"))).first()[0]
+    period = {"start": day, "end": day + dt.timedelta(days=90)}
+    flows = TR.daily_flows(classified).where(F.col("date").between(period["start"], period["end"])).orderBy(*TR.FLOW_KEYS)
+    first, second, third, *others = flows.collect()
+    changed = [second.asDict() | {"tx_count": second.tx_count - 1}, third.asDict() | {"tx_count": third.tx_count + 1}]
+    published = spark.createDataFrame([*changed, *(r.asDict() for r in others)], flows.schema)
+    found = Q.flow_group_checks(classified, published, **period)
+    key = lambda r: tuple(r[k] for k in TR.FLOW_KEYS)
+    got = {key(r): r.outcome for r in found.where("outcome != 'equal'").collect()}
+    assert got == {key(first): "missing", key(second): "violation", key(third): "differs"}
+    assert Q.reconcile_flows(classified, published, **period).first()[1:] == (1, 2, 1)
+
+
+def test_oracle_extract_takes_only_named_topics(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    topics = L.topic_lookup(inp.event_topics, (config.ANSWER_UPDATED_EVENT,))
+    wanted = [r.topic0 for r in topics.collect()]
+    every = L.oracle_log_extract(inp.logs, inp.oracle_feeds)
+    named = L.oracle_log_extract(inp.logs, inp.oracle_feeds, topics=topics)
+    assert_same_rows(rows_of_spark(named), rows_of_spark(every.where(F.col("topic0").isin(wanted))))
