@@ -84,7 +84,8 @@ def source_mix(
         ),
         "document-sizes",
     )
-    slices = rows.count() // slice_rows + 1
+    # A table of few rows is spread over all tasks too, whatever its sources hold.
+    slices = max(rows.count() // slice_rows + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, most_epochs), "source-targets").alias("t")
     placed = (
