@@ -11,6 +11,7 @@ start at any block and unpack all of them at once with array operations.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -112,14 +113,21 @@ class WordEncoder:
     A byte-level tokenizer splits texts before it encodes them: never between
     a single space and the word behind it, always between letters and
     punctuation. Texts may therefore be cut there without a change of their
-    ids. Ids of words seen before are remembered, ``most_words`` at most.
+    ids. Tokens added to the vocabulary, such as ``<|endoftext|>``, are taken
+    out of a text before that and stay whole. Ids of words seen before are
+    remembered, ``most_words`` at most.
     """
 
     def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word for t in added):
+            raise ValueError("added tokens that depend on their surroundings are not supported")
+        # Of tokens that start at one place the longest counts.
+        contents = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, contents))) if contents else None
         self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
@@ -141,9 +149,22 @@ class WordEncoder:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
+    def around_added(self, cuts: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """``cuts`` with one before and one behind each added token, and none inside."""
+        raw = data.tobytes()
+        if self.added is None or not self.added.search(raw):
+            return cuts
+        # Text by text, as what two texts form together is no token.
+        spans = [m.span() for a, b in zip(bounds.tolist(), bounds[1:].tolist()) for m in self.added.finditer(raw, a, b)]
+        if not spans:
+            return cuts
+        starts, ends = np.array(spans).T
+        inside = np.searchsorted(starts, cuts, "left") > np.searchsorted(ends, cuts, "right")
+        return np.union1d(cuts[~inside], np.concatenate([starts, ends]))
+
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        cuts = self.cuts(data, bounds)
+        cuts = self.around_added(self.cuts(data, bounds), data, bounds)
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(bounds) - 1, np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))

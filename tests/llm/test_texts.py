@@ -31,9 +31,8 @@ def test_packed_values_of_any_width_come_back():
 
 def test_words_encode_as_whole_texts_do():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     encoder, rng = WordEncoder(tokenizer_file()), random.Random(3)
-    parts = [" ", "  ", "\n", "a", "é", ",", ".", "1", "'s", "'", "b c", " ", "　", "漢", "<|endoftext|>", "("]
+    parts = [" ", "  ", "\n", "a", "é", ",", ".", "1", "'s", "'", "b c", " ", "　", "漢", "<|endoftext|>", "<|endof", "text|>", "("]
     for _ in range(800):
         texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4)]
         data = [t.encode() for t in texts]
@@ -42,6 +41,12 @@ def test_words_encode_as_whole_texts_do():
         assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
 
 
+def test_added_tokens_stay_whole():
+    # An invented text that quotes the end mark.
+    data = np.frombuffer(b"a <|endoftext|> b", np.uint8)
+    assert WordEncoder(tokenizer_file()).encode(data, np.array([0, len(data)]))[0].tolist() == [64, 220, 50256, 275]
+
+
 def test_token_files(spark, sf0001, scratch_dir):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     write_token_files(docs, tokenizer_file(), f"{scratch_dir}/tokens")
