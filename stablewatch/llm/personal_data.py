@@ -53,7 +53,6 @@ DISGUISE = re.compile(
     r"|(?P<other>[^\x00-\x7F])",
     re.IGNORECASE,
 )
-HINT = re.compile(rf"[^\x00-\xFF]|\b(?:at|dot)\b|@\s*[\])}}>]|\b(?:{_DIGIT})[\s,-]+(?:{_DIGIT})\b", re.IGNORECASE)
 
 
 def plain_character(c: str) -> str:
@@ -67,6 +66,14 @@ def plain_character(c: str) -> str:
     return wide if len(wide) == 1 and wide.isascii() else c
 
 
+# What every text that the rewriting changes holds. Of the characters up to
+# U+00FF few stand for others, among them the no-break space.
+_LATIN = "".join(c for c in map(chr, range(128, 256)) if plain_character(c) != c)
+HINT = re.compile(
+    rf"[^\x00-\xFF]|[{_LATIN}]|\b(?:at|dot)\b|[\[({{<]\s*[@.]\s*[\])}}>]|\b(?:{_DIGIT})[\s,-]+(?:{_DIGIT})\b", re.IGNORECASE
+)
+
+
 def rewritten(text: str) -> tuple[str, list[int], list[int]]:
     """``text`` in plain characters, and where each of them starts and ends in
     ``text``."""

@@ -72,6 +72,29 @@ def test_disguised_identifiers_are_spans_of_the_text():
         assert not pd.disguised(text, pd.identifiers(text))
 
 
+def test_each_disguise_is_found_without_another():
+    # Invented identifiers.
+    cases = {
+        "name@example[.]com": "email",
+        "name(@)example.com": "email",
+        "name at example.com": "email",
+        "192.168[.]1[.]7": "ip",
+        "192.168.1 dot 7": "ip",
+        "4111\u00a01111\u00a01111\u00a01111": "card",
+        "+1\u00a0415\u00a0555\u00a02671": "phone",
+    }
+    for text, kind in cases.items():
+        assert [(pd.KINDS[k], a, b) for k, a, b in pd.disguised(text, pd.identifiers(text))] == [(kind, 0, len(text))]
+
+
+def test_every_rewritten_text_has_a_hint():
+    rng = random.Random(5)
+    parts = ["at", "dot", "@", ".", "(", "]", "<", "}", " ", "\n", "-", ",", "plus", "one", "Two", "a", "7", "com", "é", "\u00a0", "²", "ª", "а"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 9)))
+        assert pd.rewritten(text)[0] == text or pd.HINT.search(text), text
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     # An invented question, and texts that hold it.
     question = "Natalia sold 48 clips to her friends in April, and then she sold half as many clips in May."
