@@ -5,6 +5,9 @@ question is its template, and a text that holds most of its windows holds the
 question. The replaced words are compared too: in a question that was filled
 in anew, each value has been exchanged for one other value throughout, whereas
 texts that only share a form don't agree on such an exchange.
+
+Questions that are short or mostly values have no template to speak of. Exact
+copies are therefore also looked up by the words as they are, all in a row.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stablewatch.llm.storage import stored
-from stablewatch.llm.text_arrays import run_hashes, text_slices, word_bounds, word_hashes
+from stablewatch.llm.text_arrays import PrefixHashes, mixed, run_hashes, text_slices, word_bounds, word_hashes
 from stablewatch.operators.lookup import bounded_broadcast
 
 NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
@@ -36,6 +39,7 @@ SEPARATOR = np.array([not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b
 SENTENCE_END = np.isin(np.arange(256), [*b".!?:\n\""])
 FILTER_BITS = 22
 
+COPIES = "text_id long, n_words int, opening long, whole long, n_slots int"
 WINDOWS = "text_id long, n_words int, place int, length int, template long, slot_values array<long>"
 
 
@@ -127,6 +131,112 @@ def without_repeats(asked: DataFrame) -> DataFrame:
     return first.withColumn("n_words", F.col("n_words") - F.col("all") + F.sum("reach").over(text)).drop("order", "reach", "all")
 
 
+def literal_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and for each text the index of its first one.
+
+    Characters from U+0800 on are words of their own, as many of their scripts
+    put no spaces between words. General and CJK punctuation is left out."""
+    lead = data >= 0xE0
+    wide, dropped = lead.copy(), np.zeros(len(data), bool)
+    dropped[:-1] = np.isin(data[:-1], [0xE2, 0xE3]) & (data[1:] == 0x80)
+    mark = dropped.copy()
+    for k in (1, 2):
+        wide[k:] |= lead[:-k]
+        dropped[k:] |= mark[:-k]
+    wide[3:] |= data[:-3] >= 0xF0
+    inner = np.zeros(len(data) + 2, bool)
+    inner[1:-1] = ~SEPARATOR[data] & ~dropped
+    edge = np.zeros(len(data) + 1, bool)
+    edge[:-1] = lead
+    edge[1:-1] |= wide[1:] != wide[:-1]
+    edge[bounds] = True
+    starts = np.flatnonzero(inner[1:] & (~inner[:-1] | edge))
+    ends = np.flatnonzero(inner[:-1] & (~inner[1:] | edge))
+    return word_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def first_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.astype(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def question_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Of each question with words: how many, the hash of all of them, that of
+    its opening (the largest power of two of words), and how many distinct
+    values it has."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, last, data, bounds in text_slices(batch.column(1)):
+                if not len(data):
+                    continue
+                words, first = literal_words(data, bounds)
+                n = np.diff(first)
+                asked = np.flatnonzero(n)
+                n, at, runs = n[asked], first[asked], PrefixHashes(words)
+                opening = 1 << np.floor(np.log2(n)).astype(np.int64)
+                _, values, slot, bound = templates(data, bounds)
+                n_slots = [len(np.unique(values[bound[t] : bound[t + 1]][slot[bound[t] : bound[t + 1]]])) for t in asked.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[row:last][asked].astype(np.int64)),
+                        pa.array(n.astype(np.int32)),
+                        pa.array(mixed(runs.of(at, at + opening)).astype(np.int64)),
+                        pa.array(mixed(runs.of(at, at + n)).astype(np.int64)),
+                        pa.array(n_slots, pa.int32()),
+                    ],
+                    names=["text_id", "n_words", "opening", "whole", "n_slots"],
+                )
+
+    return items.select(F.col(id_col).cast("long"), text_col).mapInArrow(hashed, COPIES)
+
+
+def exact_questions(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str) -> DataFrame:
+    """Texts that hold all words of a question in a row, whatever these are:
+    ``text_id, item_id, n_slots``.
+
+    Only where a text has the opening of a question are runs of the questions'
+    lengths compared, and a text names each question once."""
+    questions = stored(question_words(items, item_col, text_col), "question-words")
+    lengths = np.array(sorted(r.n_words for r in questions.select("n_words").distinct().collect()), np.int64)
+    bits = [F.shiftrightunsigned(c, 64 - FILTER_BITS).cast("int") for c in ("opening", "whole")]
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    wanted[questions.select(F.explode(F.array(*bits)).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, _, data, bounds in text_slices(batch.column(1)):
+                if not len(data):
+                    continue
+                words, first = literal_words(data, bounds)
+                runs, every = PrefixHashes(words), np.arange(len(words))
+                text = np.searchsorted(first, every, "right") - 1
+                left = first[text + 1] - every
+                for opening in np.unique(1 << np.floor(np.log2(lengths)).astype(np.int64)).tolist():
+                    at = every[left >= opening]
+                    at = at[wanted[first_bits(mixed(runs.of(at, at + opening)))]]
+                    for n in lengths[(lengths >= opening) & (lengths < 2 * opening)].tolist():
+                        here = at[left[at] >= n]
+                        whole = mixed(runs.of(here, here + n))
+                        keep = wanted[first_bits(whole)]
+                        found = np.unique(np.stack([text[here[keep]].astype(np.uint64), whole[keep]]), axis=1)
+                        if found.shape[1]:
+                            yield pa.RecordBatch.from_arrays(
+                                [
+                                    pa.array(ids[row + found[0].astype(np.int64)].astype(np.int64)),
+                                    pa.array(np.full(found.shape[1], n, np.int32)),
+                                    pa.array(found[1].astype(np.int64)),
+                                ],
+                                names=["text_id", "n_words", "whole"],
+                            )
+
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
+    found = rows.mapInArrow(copies, "text_id long, n_words int, whole long")
+    asked = questions.select(F.col("text_id").alias("item_id"), "n_words", "whole", "n_slots")
+    return found.join(bounded_broadcast(asked), ["n_words", "whole"]).select("text_id", "item_id", "n_slots")
+
+
 def template_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -140,8 +250,8 @@ def template_leaks(
     n_slots, n_changed``, one row for each document and question.
 
     A question is found when windows of ``length`` words cover ``share`` of
-    its words; shorter questions, of four words at least, are one window.
-    ``n_changed`` of its ``n_slots`` distinct values differ in the document.
+    its words; shorter questions, of four words at least, are one window. Exact
+    copies are found whatever the question's length and words. ``n_changed`` of its ``n_slots`` distinct values differ in the document.
     Passages that a question repeats count once, and questions with equal texts
     as the one with the smallest id. Rows with
     a NULL id can't be reported and are left out, as are empty and NULL texts;
@@ -171,7 +281,7 @@ def template_leaks(
         .where(F.size("slots") <= 1.2 * F.col("n_slots"))
     )
     changed = F.size(F.filter("slots", lambda s: s["asked"] != s["found"]))
-    return (
+    filled_in = (
         aligned.groupBy("text_id", "item_id", "n_words")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
@@ -179,5 +289,13 @@ def template_leaks(
             F.max(changed).alias("n_changed"),
         )
         .where(F.col("n_covered") >= share * F.col("n_words"))
-        .select(F.col("text_id").alias(id_col), "item_id", (F.col("n_covered") / F.col("n_words")).alias("share"), "n_slots", "n_changed")
+        .select("text_id", "item_id", (F.col("n_covered") / F.col("n_words")).alias("share"), "n_slots", "n_changed")
+    )
+    copied = exact_questions(docs, items, id_col, text_col, item_col).select(
+        "text_id", "item_id", F.lit(1.0).alias("share"), "n_slots", F.lit(0).alias("n_changed")
+    )
+    return (
+        filled_in.unionByName(copied)
+        .groupBy(F.col("text_id").alias(id_col), "item_id")
+        .agg(*[F.max(c).alias(c) for c in ("share", "n_slots", "n_changed")])
     )

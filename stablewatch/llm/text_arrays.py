@@ -30,8 +30,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class PrefixHashes:
-    """Polynomial hashes (modulo 2^64) of every prefix of a run of bytes, from
-    which the hash of any part of it follows in constant time."""
+    """Polynomial hashes (modulo 2^64) of every prefix of a run of bytes or of
+    64-bit codes, from which the hash of any part of it follows in constant
+    time."""
 
     _powers = _inverses = np.ones(1, np.uint64)
 
@@ -43,7 +44,7 @@ class PrefixHashes:
                 table[0] = 1
                 setattr(PrefixHashes, name, np.multiply.accumulate(table))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_SPREAD[data] * self._powers[: len(data)], out=self.sums[1:])
+        np.cumsum((_SPREAD[data] if data.dtype == np.uint8 else data) * self._powers[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the parts ``[start, end)``; equal parts have equal hashes."""

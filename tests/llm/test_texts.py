@@ -104,6 +104,23 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert not found.where("doc_id > 2").count()
 
 
+def test_exact_copies_of_any_question_are_found(spark):
+    # Invented questions: mostly values, title case, a number table, short ones, and some without spaces.
+    questions = [
+        "What is 12 + 13 + 14 + 15?",
+        "Who Wrote The Old Man And The Sea In Havana?",
+        "1 2 3 4\n5 6 7 8\n9 10 11 12",
+        "Define entropy.",
+        "Osmosis?",
+        "東京の人口は何人ですか。",
+        "水的沸点是多少？",
+    ]
+    texts = [f"Next one: {q} Then more." for q in questions] + [f"次は{q}答え" for q in questions[5:]] + ["What is 12?", "東京の人口", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = template_leaks(docs, spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.n_changed) for r in found) == [(i, i if i < 7 else i - 2, 1.0, 0) for i in range(9)]
+
+
 def test_lexicon_catches_one_error():
     lexicon = Lexicon(["moron", "pathetic"], frozenset(["lowei"]))
     assert [lexicon.near(w) for w in ("morron", "mron", "patheitc", "pathetc", "melon")] == ["moron", "moron", None, "pathetic", None]
