@@ -10,6 +10,8 @@ token, so an address only meets the rules that one of its own tokens leads to.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,47 +68,75 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_pages: int = 20,
-    mined_tokens: int = 12,
 ) -> DataFrame:
-    """Token combinations whose pages are bad: ``tokens, confidence, support``.
+    """Token combinations whose pages are bad: ``choices, confidence, support``.
 
     ``labelled`` has ``url`` and ``bad`` (boolean). A combination must occur,
     with the bad label, in the share ``min_support`` of the labelled pages and
     be bad in the share ``min_confidence`` of its own; in ``min_pages`` pages
-    at least, so few labels don't make rules of chance. Support bounds how many
-    rules there can be, whatever the number of pages. Mining looks at the
-    first ``mined_tokens`` tokens of an address, as the combinations of very
-    long addresses would have no end; matching looks at all of them. Rows with
-    a NULL url or label are left out.
+    at least, so few labels don't make rules of chance. Rows with a NULL url or
+    label are left out.
+
+    All tokens that reach the support are mined, wherever they stand in an
+    address. Those that occur in the very same pages, such as the words of a
+    title or the fields of a form, are mined as one, as their combinations
+    would have no end and say the same. ``choices`` has the tokens of each part
+    of a combination, and any of them stands for the part.
     """
-    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
-    baskets = stored(
+    rows = stored(
         labelled.where("url is not null and bad is not null").select(
-            F.concat(F.slice(address_tokens(F.col("url")), 1, mined_tokens), label).alias("items")
+            F.monotonically_increasing_id().alias("page"), "bad", address_tokens(F.col("url")).alias("tokens")
         ),
         "address-tokens",
     )
-    support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.col("antecedent").alias("tokens"), "confidence", "support"
+    pages = rows.count()
+    least = max(1, min_pages, math.ceil(min_support * pages))
+    uses = rows.select("page", "bad", F.explode("tokens").alias("token"))
+    same_pages = [F.bit_xor(F.xxhash64("page", F.lit(k))).alias(f"pages_{k}") for k in (0, 1)]
+    frequent = uses.groupBy("token").agg(F.count_if("bad").alias("n_bad"), *same_pages).where(F.col("n_bad") >= least)
+    parts = stored(
+        frequent.groupBy("n_bad", "pages_0", "pages_1").agg(F.min("token").alias("part"), F.sort_array(F.collect_list("token")).alias("members")),
+        "address-parts",
+    )
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    baskets = stored(
+        uses.join(bounded_broadcast(parts.select(F.col("part").alias("token"))), "token")
+        .groupBy("page", "bad")
+        .agg(F.collect_list("token").alias("parts"))
+        .select(F.concat("parts", label).alias("items")),
+        "address-baskets",
+    )
+    # Pages without a frequent token have no part in any rule.
+    mined = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / mined), minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
+        F.monotonically_increasing_id().alias("rule_no"), "antecedent", "confidence", (F.col("support") * mined / max(1, pages)).alias("support")
+    )
+    return (
+        stored(rules, "address-combinations")
+        .withColumn("part", F.explode("antecedent"))
+        .join(bounded_broadcast(parts.select("part", "members")), "part")
+        .groupBy("rule_no", "confidence", "support")
+        .agg(F.sort_array(F.collect_list("members")).alias("choices"))
+        .select("choices", "confidence", "support")
     )
 
 
 def match_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """The most confident mined rule of each distinct ``url`` that has one:
-    ``url, confidence, tokens``."""
-    rules = mined.withColumn("rule_no", F.monotonically_increasing_id())
-    uses = rules.select("rule_no", F.explode("tokens").alias("token"))
-    spread = uses.groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
-    filed = uses.join(spread, "token").groupBy("rule_no").agg(F.min_by("token", F.struct("uses", "token")).alias("token"))
-    index = stored(rules.join(filed, "rule_no").select("token", "tokens", "confidence"), "address-rules")
+    ``url, confidence, tokens``, with the tokens of the address that fit it."""
+    rules = stored(mined.withColumn("rule_no", F.monotonically_increasing_id()), "mined-rules")
+    uses = rules.select("rule_no", F.explode("choices").alias("members"))
+    spread = uses.groupBy("members").agg(F.count(F.lit(1)).alias("uses"))
+    filed = uses.join(spread, "members").groupBy("rule_no").agg(F.min_by("members", F.struct("uses", "members")).alias("members"))
+    index = stored(rules.join(filed, "rule_no").select(F.explode("members").alias("token"), "choices", "confidence"), "address-rules")
     tokens = address_tokens(F.col("url"))
     met = (
         urls.select("url", tokens.alias("own"))
         .withColumn("token", F.explode("own"))
         .join(bounded_broadcast(index), "token")
-        .where(F.size(F.array_except("tokens", "own")) == 0)
+        .where(F.forall("choices", lambda members: F.arrays_overlap(members, "own")))
+        .withColumn("tokens", F.array_intersect(F.flatten("choices"), "own"))
     )
     best = F.max(F.struct("confidence", "tokens"))
     return met.groupBy("url").agg(best.alias("best")).select("url", "best.confidence", "best.tokens")

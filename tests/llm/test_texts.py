@@ -151,6 +151,16 @@ def test_addresses_and_mined_rules(spark):
     }
 
 
+def test_rules_from_the_end_of_long_addresses(spark):
+    # Invented addresses: a title of 30 words, then a field that tells bad pages.
+    title = "-".join(f"word{k}" for k in range(30))
+    address = lambda i, field: f"http://www.news.example.net/{title}/{i}?id={i}&{field}=1"
+    labelled = spark.createDataFrame([(address(i, "spin" if i % 2 else "page"), i % 2 == 1) for i in range(200)], "url string, bad boolean")
+    pages = spark.createDataFrame([(1, address(901, "spin")), (2, address(902, "page")), (3, "http://other.net/?spin=1")], "page_id long, url string")
+    got = {r.page_id: (r.verdict, "field:spin" in (r.mined_tokens or [])) for r in judge_urls(pages, labelled, []).collect()}
+    assert got == {1: ("block", True), 2: ("allow", False), 3: ("block", True)}
+
+
 def test_archives(spark, scratch_dir):
     rows = [(1, "same"), (2, "same"), (3, "é" * 1000), (4, None), (5, "")]
     pages = spark.createDataFrame([(i, f"http://a/{i} \n", h) for i, h in rows], "page_id long, url string, html string")
