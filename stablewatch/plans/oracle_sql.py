@@ -250,10 +250,6 @@ RECONCILE_FLOWS = CLASSIFIED + """
 , s AS (SELECT * FROM flows WHERE date BETWEEN DATE '2023-03-10' AND DATE '2023-03-14')
 SELECT count(*) AS groups, 0::BIGINT AS missing_keys, 0::BIGINT AS differing_groups, 0::BIGINT AS violations FROM s
 """
-FLOW_GROUP_CHECKS = CLASSIFIED + """
-SELECT *, tx_count AS published_tx_count, total_amount AS published_total_amount, 'equal' AS outcome
-FROM flows WHERE date BETWEEN DATE '2023-03-10' AND DATE '2023-03-14'
-"""
 DIM_BLOCKS = """
 SELECT number AS block_number, timestamp AS block_timestamp_utc, CAST(timestamp AS DATE) AS block_date,
        CAST(hour(timestamp) AS BIGINT) AS block_hour

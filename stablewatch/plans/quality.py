@@ -94,28 +94,33 @@ def column_profile(df: DataFrame, expected: list[str]) -> DataFrame:
 def flow_group_checks(
     classified: DataFrame,
     flows: DataFrame,
-    start: dt.date = dt.date(2023, 3, 10),
-    end: dt.date = dt.date(2023, 3, 14),
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     tol: float = 1e-6,
 ) -> DataFrame:
-    """Re-aggregate a date slice and set each group beside its published flow.
-
-    ``outcome`` is ``missing`` (not published), ``violation`` (the slice has
-    more than was published), ``differs`` (it has less) or ``equal``."""
-    sl = TR.daily_flows(classified.where(F.to_date("ts").between(F.lit(start), F.lit(end))))
-    s = sl.select(*[F.col(k).alias(f"s_{k}") for k in TR.FLOW_KEYS], F.col("tx_count").alias("s_tx"), F.col("total_amount").alias("s_amt"))
+    """Re-aggregate all transfers, or those from ``start`` to ``end``, and set
+    each group beside its flow in a table that was published earlier.
+
+    ``outcome`` is ``missing`` (not published), ``extra`` (only published),
+    ``violation`` (the transfers have more than was published), ``differs``
+    (they have less) or ``equal``."""
+    for first, op in ((start, "__ge__"), (end, "__le__")):
+        if first is not None:
+            classified = classified.where(getattr(F.to_date("ts"), op)(F.lit(first)))
+            flows = flows.where(getattr(F.col("date"), op)(F.lit(first)))
+    s = TR.daily_flows(classified).select(*[F.col(k).alias(f"s_{k}") for k in TR.FLOW_KEYS], F.col("tx_count").alias("s_tx"), F.col("total_amount").alias("s_amt"), F.lit(True).alias("_own"))
     f = flows.select(*[F.col(k).alias(f"f_{k}") for k in TR.FLOW_KEYS], F.col("tx_count").alias("f_tx"), F.col("total_amount").alias("f_amt"), F.lit(True).alias("_hit"))
     cond = None
     for k in TR.FLOW_KEYS:
         c = F.col(f"s_{k}").eqNullSafe(F.col(f"f_{k}"))
         cond = c if cond is None else cond & c
-    matched = F.col("_hit").isNotNull()
+    matched = F.col("_hit").isNotNull() & F.col("_own").isNotNull()
     allowed = F.lit(tol) * F.greatest(F.lit(1.0), F.abs(F.col("f_amt")))
     differ = matched & ((F.col("s_tx") != F.col("f_tx")) | (F.abs(F.col("s_amt") - F.col("f_amt")) > allowed))
     violate = matched & ((F.col("s_tx") > F.col("f_tx")) | (F.col("s_amt") - F.col("f_amt") > allowed))
-    outcome = F.when(~matched, "missing").when(violate, "violation").when(differ, "differs").otherwise("equal")
-    return s.join(f, cond, "left").select(
-        *[F.col(f"s_{k}").alias(k) for k in TR.FLOW_KEYS],
+    outcome = F.when(F.col("_hit").isNull(), "missing").when(F.col("_own").isNull(), "extra").when(violate, "violation").when(differ, "differs").otherwise("equal")
+    return s.join(f, cond, "full").select(
+        *[F.coalesce(f"s_{k}", f"f_{k}").alias(k) for k in TR.FLOW_KEYS],
         F.col("s_tx").alias("tx_count"),
         F.col("s_amt").alias("total_amount"),
         F.col("f_tx").alias("published_tx_count"),
@@ -124,10 +129,16 @@ def flow_group_checks(
     )
 
 
-def reconcile_flows(classified: DataFrame, flows: DataFrame, **slice_and_tolerance) -> DataFrame:
+def reconcile_flows(
+    classified: DataFrame,
+    flows: DataFrame,
+    start: dt.date = dt.date(2023, 3, 10),
+    end: dt.date = dt.date(2023, 3, 14),
+    tol: float = 1e-6,
+) -> DataFrame:
     """How many groups of a date slice agree with the published flows; see
     ``flow_group_checks`` for the groups themselves."""
-    return flow_group_checks(classified, flows, **slice_and_tolerance).agg(
+    return flow_group_checks(classified, flows, start, end, tol).where("outcome != 'extra'").agg(
         F.count(F.lit(1)).alias("groups"),
         F.count_if(F.col("outcome") == "missing").alias("missing_keys"),
         F.count_if(F.col("outcome").isin("violation", "differs")).alias("differing_groups"),
@@ -216,12 +227,6 @@ def reconcile_flows_job(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_flows(classified, TR.daily_flows(classified))
 
 
-def flow_group_checks_job(spark: SparkSession, base: str) -> DataFrame:
-    """The groups behind ``reconcile_flows``, to see which ones disagree."""
-    classified = TR.classified_chain(Inputs(spark, base))
-    return flow_group_checks(classified, TR.daily_flows(classified))
-
-
 def missing_flow_combinations_job(spark: SparkSession, base: str) -> DataFrame:
     return missing_flow_combinations(TR.daily_flows(TR.classified_chain(Inputs(spark, base))))
 

@@ -33,7 +33,6 @@ CASES = {
     "stage_counts": (quality.stage_counts_job, sql.STAGE_COUNTS),
     "missing_flow_combinations": (quality.missing_flow_combinations_job, sql.MISSING_FLOW_COMBINATIONS),
     "reconcile_flows": (quality.reconcile_flows_job, sql.RECONCILE_FLOWS),
-    "flow_group_checks": (quality.flow_group_checks_job, sql.FLOW_GROUP_CHECKS),
     "daily_flows_of_files": (transfers.daily_flows_of_files_job, sql.DAILY_FLOWS),
     "dim_blocks": (blocks.dim_blocks_job, sql.DIM_BLOCKS),
     "oracle_log_extract": (logs.oracle_log_extract_job, sql.ORACLE_LOG_EXTRACT),

@@ -159,6 +159,14 @@ def test_flow_checks_name_the_groups_that_disagree(spark, sf0001):
     assert Q.reconcile_flows(classified, published, **period).first()[1:] == (1, 2, 1)
 
 
+def test_flow_checks_cover_all_dates_and_groups_that_were_only_published(spark, sf0001):
+    classified = TR.classified_chain(Inputs(spark, sf0001))
+    flows = TR.daily_flows(classified)
+    published = flows.unionByName(flows.limit(1).withColumn("chain", F.lit("other")))
+    outcomes = {r.outcome: r["count"] for r in Q.flow_group_checks(classified, published).groupBy("outcome").count().collect()}
+    assert outcomes == {"equal": flows.count(), "extra": 1}
+
+
 def test_oracle_extract_takes_only_named_topics(spark, sf0001):
     inp = Inputs(spark, sf0001)
     topics = L.topic_lookup(inp.event_topics, (config.ANSWER_UPDATED_EVENT,))
