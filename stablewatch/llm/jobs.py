@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablewatch.config import prepare_session
+from stablewatch.llm.chat_windows import chat_windows, window_turns
 from stablewatch.llm.exact_copies import exact_copies
 from stablewatch.llm.near_copies import near_copies
 from stablewatch.llm.personal_data import KINDS, personal_data, span_list
@@ -109,3 +110,29 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def conversation_windows(turns: DataFrame) -> DataFrame:
+    """Format conversations and report what their windows hold, read back: the
+    number and digest of the turns, and the size and digest of all targets.
+
+    A digest covers a whole conversation, so its texts meet in one row here.
+    """
+    windows = window_turns(chat_windows(turns))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    parts = windows.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.char_length("text").cast("long").alias("formatted_chars"),
+        F.struct("first_token", lines.alias("lines"), F.array_join("answers", "").alias("answers")).alias("part"),
+    )
+    whole = parts.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.sum("formatted_chars").alias("formatted_chars"), F.sort_array(F.collect_list("part")).alias("parts"))
+    answers = F.array_join("parts.answers", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        F.char_length(answers).cast("long").alias("loss_chars"),
+        F.sha2(answers, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
