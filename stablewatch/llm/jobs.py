@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stablewatch.config import prepare_session
 from stablewatch.llm.chat_windows import chat_windows, window_turns
+from stablewatch.llm.collocations import collocations
 from stablewatch.llm.exact_copies import exact_copies
 from stablewatch.llm.near_copies import near_copies
 from stablewatch.llm.personal_data import KINDS, personal_data, span_list
@@ -103,6 +104,11 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(read_corpus(spark, folder, "documents"))
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations(read_corpus(spark, folder, "documents"))
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that repeat."""
     found = repeated_passages(read_corpus(spark, folder, "documents"))
