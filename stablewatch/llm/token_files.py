@@ -115,10 +115,13 @@ class WordEncoder:
     punctuation. Texts may therefore be cut there without a change of their
     ids. Tokens added to the vocabulary, such as ``<|endoftext|>``, are taken
     out of a text before that and stay whole. Ids of words seen before are
-    remembered, ``most_words`` at most.
+    remembered: when they pass ``most_words``, only those of the texts at hand
+    stay.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 200_000):
+        # Spark's tasks already keep all cores busy; more threads only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -172,7 +175,7 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.most_words:
-            self.known, new = {}, words
+            self.known = {w: self.known[w] for w in words if w in self.known}
         for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = array("I", got.ids).tobytes()
         ids = [self.known[w] for w in words]
@@ -227,6 +230,8 @@ def write_token_files(
                     names=["part", "row_no", "n_tokens", "doc_ids", "doc_tokens", "block_words", "words"],
                 )
                 row_no += 1
+        # The process lives on; what this task's texts took is for others to use.
+        pa.default_memory_pool().release_unused()
 
     ordered = docs.select(F.col(id_col).cast("long"), F.col(text_col)).repartitionByRange(F.col(id_col)).sortWithinPartitions(id_col)
     ordered.mapInArrow(encoded, FILE_SCHEMA).write.option("compression", "none").parquet(target)
