@@ -55,11 +55,12 @@ def scale_by_power_of_ten(raw: Column, decimals: Column, type_: str = "decimal(3
 
 
 def deviation_bps(price: Column) -> Column:
-    """``abs(price - 1) x 10000`` as decimal(38,5), exact: a price of nine
-    decimals has five left once it is multiplied, which leaves Spark room for
-    all its whole digits."""
-    ten_thousand = F.lit(10000).cast("decimal(5,0)")
-    return F.abs(price * ten_thousand - ten_thousand).cast("decimal(38,5)")
+    """``abs(price - 1) x 10000`` as decimal(38,5), exact for every price of nine
+    decimals. The point is moved in the text and the sign settled by two
+    differences, since Spark's product and ``abs`` drop digits of long decimals."""
+    scaled = scale_by_power_of_ten(price, F.lit(-4), "decimal(38,5)")
+    par = F.lit(10000).cast("decimal(38,5)")
+    return F.greatest(F.try_subtract(scaled, par), F.try_subtract(par, scaled)).cast("decimal(38,5)")
 
 
 def decode_answers(raw_all: DataFrame) -> DataFrame:
@@ -86,6 +87,33 @@ def oracle_prices(raw_all: DataFrame, feeds: DataFrame) -> DataFrame:
     return out.select(*PRICE_COLUMNS)
 
 
+def oracle_round_prices(
+    logs: DataFrame, feeds: DataFrame, topics: DataFrame, start: dt.date = config.PERIOD_START, end: dt.date = config.PERIOD_END
+) -> DataFrame:
+    """Prices of answer events alone, with answer and round read from the
+    indexed topics; payloads are never read. One row for each log whose first
+    topic is one of ``topics``; fields that are missing, malformed or of 10^38
+    or more are NULL."""
+    sel = L.logs_of(logs.where(L.in_period(F.col("block_timestamp"), start, end)), L.address_set(feeds, "aggregator", "proxy"), topics, [feeds])
+    rows = L.drop_repeated(
+        sel.select(
+            F.col("address_l").alias("aggregator"),
+            "block_number",
+            F.col("block_timestamp").alias("block_timestamp_utc"),
+            F.col("transaction_hash").alias("tx_hash"),
+            "log_index",
+            "topics",
+            "data",
+        )
+    )
+    rows = hw.decode_fields(rows, {"answer_raw": ("topic", 1, "signed"), "round_id": ("topic", 2, "unsigned")})
+    rows = rows.join(bounded_broadcast(feed_dimension(feeds), bound=feeds), "aggregator", "left")
+    price = scale_by_power_of_ten(F.col("answer_raw"), F.coalesce(F.col("decimals"), F.lit(8)))
+    return rows.withColumn("price_scaled", price).select(
+        "tx_hash", "log_index", "aggregator", "symbol", "block_number", "block_timestamp_utc", "round_id", "answer_raw", "price_scaled"
+    )
+
+
 def oracle_answers_legacy(answer_logs: DataFrame) -> DataFrame:
     """The earlier decode: word 0 unsigned as ``answer_uint``, no scaled price."""
     w0 = hw.word(hw.payload_hex(F.col("data")), 0)
@@ -240,6 +268,10 @@ def prices_chain(inp: Inputs, start: dt.date = config.PERIOD_START, end: dt.date
     return oracle_prices(L.oracle_log_extract(inp.logs, inp.oracle_feeds, start=start, end=end), inp.oracle_feeds)
 
 
+def round_prices_chain(inp: Inputs) -> DataFrame:
+    return oracle_round_prices(inp.logs, inp.oracle_feeds, L.topic_lookup(inp.event_topics, (config.ANSWER_UPDATED_EVENT,)))
+
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -248,9 +280,12 @@ def oracle_prices_job(spark: SparkSession, base: str) -> DataFrame:
     prices = materialize(prices_chain(Inputs(spark, base)))
     path = config.table_path(spark, "fact_oracle_prices")
     sinks.publish(prices, path, "date", ["symbol", "block_number"], date_from="block_timestamp_utc")
-    if prices.limit(1).count() == 0:
-        return prices
-    return sinks.read_dates_of(prices.select(F.to_date("block_timestamp_utc").alias("date")), path, "date").select(*prices.columns)
+    return prices
+
+
+def oracle_round_prices_job(spark: SparkSession, base: str) -> DataFrame:
+    """Price history per feed and round, from answer events only."""
+    return round_prices_chain(Inputs(spark, base))
 
 
 def oracle_answers_legacy_job(spark: SparkSession, base: str) -> DataFrame:

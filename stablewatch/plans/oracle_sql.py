@@ -802,3 +802,103 @@ SELECT date, token, address, CAST(sum(n) AS BIGINT) AS flagged_transfers, sum(se
        sum(received) AS received_from_flagged
 FROM sides GROUP BY 1, 2, 3
 """
+
+# Prices from answer events alone, read from their topics.
+_TOPIC = "CASE WHEN regexp_full_match(topics[{n}], '0x[0-9a-fA-F]{{64}}') THEN lower(substr(topics[{n}], 3)) END"
+ROUNDS_CTE = LOGS + f"""
+, rt AS (
+  SELECT *, {_TOPIC.format(n=2)} AS w_answer, {_TOPIC.format(n=3)} AS w_round FROM l
+  WHERE address_l IN (SELECT lower(aggregator) FROM oracle_feeds UNION SELECT lower(proxy) FROM oracle_feeds)
+    AND topic0 = (SELECT t0 FROM topic WHERE event = 'AnswerUpdated') AND CAST(block_timestamp AS DATE) {PERIOD}
+), rd AS (SELECT *, {_signed('w_answer')} AS answer_raw, {_unsigned('w_round')} AS round_id FROM rt
+), rounds AS (
+  SELECT d.tx_hash, d.log_index, d.address_l AS aggregator, f.symbol, d.block_number, d.block_timestamp AS block_timestamp_utc,
+         d.round_id, d.answer_raw,
+         TRY_CAST(CAST(d.answer_raw AS VARCHAR) || 'e-' || CAST(coalesce(f.decimals, 8) AS VARCHAR) AS DECIMAL(38,9)) AS price_scaled
+  FROM rd d LEFT JOIN (SELECT lower(aggregator) AS agg, min(symbol) AS symbol, min(decimals) AS decimals
+                       FROM oracle_feeds GROUP BY 1) f ON f.agg = d.address_l
+)
+"""
+ORACLE_ROUND_PRICES = ROUNDS_CTE + "SELECT * FROM rounds"
+
+# Labels compared row by row at each transfer's time; transfers are numbered to keep repeats apart.
+_HELD = """
+  SELECT n, max_by(et, (coalesce(effective_from, TIMESTAMPTZ '0001-01-01'), -rk)) AS et
+  FROM numbered JOIN history ON {side} = k AND (effective_from IS NULL OR effective_from <= ts) AND (effective_to IS NULL OR effective_to > ts)
+  GROUP BY n
+"""
+TRANSFER_CONTEXT_AS_OF = CLASSIFIED.replace("), labeled AS (", """), history AS (
+  SELECT lower(address) AS k, coalesce(type, label) AS et, dense_rank() OVER (ORDER BY coalesce(type, label)) AS rk, effective_from, effective_to
+  FROM address_label_history
+), numbered AS (SELECT *, row_number() OVER () AS n FROM std
+), held_from AS (""" + _HELD.format(side="from_addr") + "), held_to AS (" + _HELD.format(side="to_addr") + """
+), labeled AS (
+  SELECT s.*, f.et AS from_type, t.et AS to_type FROM numbered s LEFT JOIN held_from f USING (n) LEFT JOIN held_to t USING (n)
+), labeled_by_current_list AS (""").replace("SELECT *,\n    CASE WHEN from_addr", "SELECT * EXCLUDE (n),\n    CASE WHEN from_addr") + """
+SELECT tx_hash, log_index, ts, token, from_addr, to_addr, amount_norm, from_type, to_type, category, direction FROM classified
+"""
+
+_HOURS = "SELECT unnest(generate_series(TIMESTAMPTZ '2023-01-01 00:00:00+00', TIMESTAMPTZ '2025-12-31 23:00:00+00', INTERVAL 1 HOUR)) AS hour"
+PEG_STRESS_HOURLY = CLASSIFIED + ROUNDS_CTE.replace("\nWITH l AS (", "\n, l AS (", 1) + f"""
+, grid AS (SELECT token, feed, hour FROM tokens, ({_HOURS}) WHERE token IN ('usdc', 'usdt', 'dai')
+), newest AS (
+  SELECT symbol, block_timestamp_utc AS at, price_scaled FROM rounds WHERE price_scaled IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, block_timestamp_utc ORDER BY block_number DESC, log_index DESC) = 1
+), priced AS (
+  SELECT g.token, g.hour, p.price_scaled AS price
+  FROM grid g ASOF LEFT JOIN newest p ON g.feed = p.symbol AND g.hour + INTERVAL 1 HOUR > p.at
+), moved AS (
+  SELECT token, date_trunc('hour', ts) AS hour,
+         sum(amount_norm) FILTER (WHERE direction = 'DEX_IN') AS dex_in, sum(amount_norm) FILTER (WHERE direction = 'DEX_OUT') AS dex_out,
+         sum(amount_norm) FILTER (WHERE category = 'MINT') AS minted, sum(amount_norm) FILTER (WHERE category = 'BURN') AS burned
+  FROM classified GROUP BY ALL
+)
+SELECT p.token, p.hour, price, CAST(abs(price - 1) * 10000 AS DECIMAL(38,5)) AS deviation_bps,
+       max(price) OVER day - min(price) OVER day AS price_range_24h,
+       coalesce(dex_in, 0.0) AS dex_in, coalesce(dex_out, 0.0) AS dex_out, coalesce(minted, 0.0) AS minted, coalesce(burned, 0.0) AS burned
+FROM priced p LEFT JOIN moved m ON m.token = p.token AND m.hour = p.hour
+WINDOW day AS (PARTITION BY p.token ORDER BY p.hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+"""
+
+SOURCE_COVERAGE_DAILY = ROUNDS_CTE + f"""
+, timed AS (SELECT l.*, b.timestamp AS mined FROM l JOIN blocks b ON b.number = l.block_number WHERE CAST(b.timestamp AS DATE) {PERIOD})
+, seen AS (
+  SELECT 'feed' AS kind, symbol AS source, CAST(block_timestamp_utc AS DATE) AS date FROM rounds
+  UNION ALL SELECT 'pool', address_l, CAST(mined AS DATE) FROM timed WHERE topic0 = (SELECT t0 FROM topic WHERE event = 'Swap')
+  UNION ALL SELECT 'freeze', address_l, CAST(mined AS DATE) FROM timed WHERE topic0 IN (SELECT t0 FROM topic WHERE event IN
+    ('Blacklisted', 'UnBlacklisted', 'AddedBlackList', 'RemovedBlackList', 'DestroyedBlackFunds'))
+), sources AS (
+  SELECT 'feed' AS kind, symbol AS source FROM oracle_feeds UNION SELECT 'pool', lower(address) FROM pools WHERE address IS NOT NULL
+  UNION SELECT 'freeze', lower(address) FROM tokens WHERE token IN ('usdc', 'usdt')
+), counted AS (
+  SELECT s.kind, s.source, CAST(d.date AS DATE) AS date, count(e.date) AS rows
+  FROM sources s CROSS JOIN (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS date) d
+  LEFT JOIN seen e ON e.kind = s.kind AND e.source = s.source AND e.date = CAST(d.date AS DATE) GROUP BY ALL
+), runs AS (SELECT *, count(*) FILTER (WHERE rows > 0) OVER (PARTITION BY kind, source ORDER BY date) AS run FROM counted)
+SELECT kind, source, date, rows, count(*) FILTER (WHERE rows = 0) OVER (PARTITION BY kind, source, run ORDER BY date) AS quiet_days FROM runs
+"""
+
+SPENDER_ALLOWANCES_DAILY = LOGS + f"""
+, a AS (
+  SELECT k.token, '0x' || lower(right(topics[2], 40)) AS owner, '0x' || lower(right(topics[3], 40)) AS spender,
+         CAST(block_timestamp AS DATE) AS date, block_number, log_index, {_word(HEX, 0)} AS w, k.decimals
+  FROM l JOIN tokens k ON lower(k.address) = address_l
+  WHERE k.token IN ('usdc', 'usdt', 'dai') AND topic0 = (SELECT t0 FROM topic WHERE event = 'Approval')
+    AND topics[2] IS NOT NULL AND topics[3] IS NOT NULL AND {_word(HEX, 0)} IS NOT NULL
+), days AS (
+  SELECT token, spender, date, count(*) AS approvals, count(DISTINCT owner) AS owners, sum({_word_double('w')} / pow(10, decimals)) AS granted
+  FROM a GROUP BY ALL
+), state AS (
+  SELECT d.token, d.spender, d.date, a.owner, max_by(a.w, (a.block_number, a.log_index)) <> repeat('0', 64) AS is_open
+  FROM days d JOIN a ON a.token = d.token AND a.spender = d.spender AND a.date <= d.date GROUP BY ALL
+)
+SELECT token, spender, date, approvals, owners, granted, count(*) FILTER (WHERE is_open) AS open_owners
+FROM days JOIN state USING (token, spender, date) GROUP BY ALL
+"""
+
+POOL_RESERVES_DAILY = POOL_STATE_DAILY.replace("SELECT pool, date, swaps,", ", state AS (SELECT pool, date, swaps,", 1) + """)
+SELECT s.pool, s.date, w.token0, w.token1,
+       last_liquidity::DOUBLE / (last_sqrt_price_x96::DOUBLE / pow(2, 96)) / pow(10, w.decimals0) AS reserve0,
+       CASE WHEN last_sqrt_price_x96 <> 0 THEN last_liquidity::DOUBLE * (last_sqrt_price_x96::DOUBLE / pow(2, 96)) / pow(10, w.decimals1) END AS reserve1
+FROM state s JOIN (SELECT * FROM whitelist QUALIFY row_number() OVER (PARTITION BY pool ORDER BY source_key) = 1) w ON w.pool = s.pool
+"""

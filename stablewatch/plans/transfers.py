@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from stablewatch import config
 from stablewatch.functions.text import ascii_lower, parse_decimal_double
 from stablewatch.functions.times import utc
-from stablewatch.operators.lookup import bounded_broadcast
+from stablewatch.operators.asof import DAY_MICROS, asof_join
+from stablewatch.operators.intervals import interval_changes
+from stablewatch.operators.lookup import bounded_broadcast, materialize
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
+from stablewatch.sources.intake import take_in_files
 from stablewatch.sources.tables import SCHEMAS, scan_files
 
 STANDARD_COLUMNS = [
@@ -43,7 +46,7 @@ FLOW_KEYS = ["date", "chain", "token", "category", "direction"]
 FLOW_COLUMNS = FLOW_KEYS + ["tx_count", "total_amount"]
 
 # Input column names accepted for the raw transfer schema.
-_RENAMES = {
+RAW_ALIASES = {
     "block_timestamp": "ts",
     "transaction_hash": "tx_hash",
     "from_address": "from_addr",
@@ -53,6 +56,9 @@ _RENAMES = {
     "value": "amount_raw",
     "block": "block_number",
 }
+RAW_SCHEMA = (
+    "ts timestamp, tx_hash string, log_index bigint, token_address string, from_addr string, to_addr string, amount_raw string, block_number bigint"
+)
 REQUIRED_RAW = ["ts", "tx_hash", "from_addr", "to_addr", "amount_raw", "block_number"]
 
 
@@ -104,7 +110,7 @@ def extract_transfers(
 
 
 def _to_raw_names(raw: DataFrame) -> DataFrame:
-    renames = {k: v for k, v in _RENAMES.items() if k in raw.columns and v not in raw.columns}
+    renames = {k: v for k, v in RAW_ALIASES.items() if k in raw.columns and v not in raw.columns}
     if renames:
         raw = raw.withColumnsRenamed(renames)
     missing = [c for c in REQUIRED_RAW if c not in raw.columns]
@@ -260,6 +266,33 @@ def merge_daily_flows(prev: DataFrame, partial: DataFrame) -> DataFrame:
 # --- job chains -------------------------------------------------------------
 
 
+def transfer_context_as_of(std: DataFrame, history: DataFrame, start: dt.date = config.PERIOD_START) -> DataFrame:
+    """Label and classify standardized transfers with the labels that held at
+    their own time, one row for each. No transfer may be older than ``start``.
+
+    Rows of ``history`` hold from ``effective_from`` up to but not including
+    ``effective_to`` (NULL: no limit). Of those that hold, the latest start
+    counts, then the smallest entity type.
+    """
+    since = F.coalesce("effective_from", F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    rows = history.select(
+        ascii_lower("address").alias("address"),
+        since.alias("at"),
+        F.coalesce("effective_to", F.lit("9999-12-31 00:00:00").cast("timestamp")).alias("until"),
+        (-F.unix_micros(since)).alias("latest_first"),
+        F.coalesce(F.col("type"), F.col("label")).alias("entity_type"),
+    )
+    changes = interval_changes(rows, "address", "at", "until", ["latest_first", "entity_type"], "entity_type")
+    # What was decided before the first transfer holds from then on; what comes after the last never matters.
+    last = std.agg(F.max("ts")).first()[0]
+    changes = changes.where(F.unix_micros("at") <= F.unix_micros(utc(last or start)))
+    changes = materialize(changes.withColumn("changed_at", F.col("at")).withColumn("at", F.greatest("at", utc(start))))
+    labeled = std
+    for side in ("from", "to"):
+        labeled = asof_join(labeled, changes, f"{side}_addr", "ts", "address", "at", ["changed_at"], {f"{side}_type": "entity_type"}, 30 * DAY_MICROS)
+    return classify(labeled)
+
+
 def standardized_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:
     raw = extract_transfers(inp.token_transfers, inp.tokens, start)
     return standardize(raw, inp.tokens)
@@ -275,6 +308,15 @@ def classified_chain(inp: Inputs, start=config.PERIOD_START) -> DataFrame:
     return classify(labeled_chain(inp, start))
 
 
+def daily_flows_of_landed(spark: SparkSession, folder: str, tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily flows of all landed transfer files that can be used, Parquet and CSV,
+    and the manifest that says which were and why others were not."""
+    raw, manifest = take_in_files(spark, folder, RAW_SCHEMA, [*REQUIRED_RAW, "token_address"], RAW_ALIASES)
+    std = standardize(raw.drop("source_file"), tokens)
+    std = std.where(F.col("token").isin(*config.TRACKED_TOKENS) & (F.col("ts") >= utc(config.PERIOD_START)))
+    return daily_flows(classify(label_transfers(std, address_label_dimension(labels), labels))), manifest
+
+
 def daily_flows_of_files(raw: DataFrame, tokens: DataFrame, labels: DataFrame) -> DataFrame:
     """Daily flows of chosen transfer files, for trial runs and reruns.
 
@@ -341,6 +383,24 @@ def batch_daily_flows_job(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_and_reload(flows, config.table_path(spark, "daily_flows")).select(*FLOW_COLUMNS)
 
 
+def landed_files_daily_flows(spark: SparkSession, folder: str, tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """Run the flow job over a folder of landed files; write the manifest and the
+    flows, named after the folder, and return the flows."""
+    flows, manifest = daily_flows_of_landed(spark, folder, tokens, labels)
+    tag = config.source_tag(folder)
+    sinks.write_table(manifest, config.table_path(spark, f"landed_files/{tag}/manifest"))
+    return sinks.write_and_reload(flows, config.table_path(spark, f"landed_files/{tag}/daily_flows")).select(*FLOW_COLUMNS)
+
+
+def transfer_context_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    """Label and classify every transfer as of its own time."""
+    inp = Inputs(spark, base)
+    context = transfer_context_as_of(standardized_chain(inp), inp.address_label_history)
+    return context.select(
+        "tx_hash", "log_index", "ts", "token", "from_addr", "to_addr", "amount_norm", "from_type", "to_type", "category", "direction"
+    )
+
+
 def daily_flows_of_files_job(spark: SparkSession, base: str) -> DataFrame:
     """Daily flows of every transfer file that has landed in the folder, whatever
     follows ``token_transfers`` in its name."""

@@ -28,6 +28,9 @@ SCHEMAS = {
     ),
     "event_topics": "event string, topic0 string, action string",
     "address_labels": "address string, label string, source string, type string",
+    "address_label_history": (
+        "address string, label string, source string, type string, effective_from timestamp, effective_to timestamp"
+    ),
     "sanctions_text": "source_file string, line_no bigint, value string",
 }
 

@@ -166,7 +166,8 @@ def hourly_swap_activity(logs_stream: DataFrame, pools: DataFrame, event_topics:
     rows = sel.select(
         F.col("address_l").alias("pool"),
         F.date_trunc("hour", "block_timestamp").alias("hour"),
-        F.abs(amount0).alias("_abs0"),
+        # Spark's abs rounds long negative decimals.
+        F.when(amount0 < 0, F.try_subtract(F.lit(0).cast("decimal(38,0)"), amount0)).otherwise(amount0).alias("_abs0"),
         (words < 5).alias("_short"),
     )
     agg = rows.groupBy("pool", "hour").agg(

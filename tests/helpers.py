@@ -77,6 +77,7 @@ TABLES = [
     "event_topics",
     "address_labels",
     "sanctions_text",
+    "address_label_history",
 ]
 
 

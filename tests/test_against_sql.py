@@ -3,7 +3,23 @@
 import pytest
 
 from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
-from stablewatch.plans import blocks, features, freeze, logs, network, oracle, publish, quality, reports, sanctions, swaps, transfers
+from stablewatch.plans import (
+    allowances,
+    blocks,
+    features,
+    freeze,
+    liquidity,
+    logs,
+    network,
+    oracle,
+    panels,
+    publish,
+    quality,
+    reports,
+    sanctions,
+    swaps,
+    transfers,
+)
 from stablewatch.streaming import jobs as streams
 from stablewatch.plans import oracle_sql as sql
 
@@ -82,6 +98,12 @@ CASES = {
     "address_risk_status": (features.address_risk_status_job, sql.ADDRESS_RISK_STATUS),
     "period_summary": (quality.period_summary_job, sql.PERIOD_SUMMARY),
     "column_profile": (quality.column_profile_job, sql.COLUMN_PROFILE),
+    "oracle_round_prices": (oracle.oracle_round_prices_job, sql.ORACLE_ROUND_PRICES),
+    "transfer_context_as_of": (transfers.transfer_context_as_of_job, sql.TRANSFER_CONTEXT_AS_OF),
+    "peg_stress_hourly": (panels.peg_stress_hourly_job, sql.PEG_STRESS_HOURLY),
+    "source_coverage_daily": (panels.source_coverage_daily_job, sql.SOURCE_COVERAGE_DAILY),
+    "spender_allowances_daily": (allowances.spender_allowances_daily_job, sql.SPENDER_ALLOWANCES_DAILY),
+    "pool_reserves_daily": (liquidity.pool_reserves_daily_job, sql.POOL_RESERVES_DAILY),
     "address_exposure_daily": (features.address_exposure_daily_job, sql.ADDRESS_EXPOSURE_DAILY),
 }
 

@@ -120,3 +120,12 @@ def test_decode_fields_reads_topics_and_words(spark):
     a, b = hw.decode_fields(df, layout).collect()
     assert (a.subject, a.delta, a.first, a.second, a.overflow) == (subject, Decimal(-3), Decimal(7), None, True)
     assert (b.subject, b.delta, b.first, b.overflow) == (None, None, None, False)
+
+
+def test_long_decimals_keep_every_digit(spark):
+    from stablewatch.plans.oracle import deviation_bps
+
+    prices = ["12000000000000000000000000000.123456789", "0.999999999", "1", None, "-3.5"]
+    df = spark.createDataFrame([(p,) for p in prices], "p string").select(deviation_bps(F.col("p").cast("decimal(38,9)")).alias("d"))
+    expected = ["119999999999999999999999999991234.56789", "0.00001", "0", None, "45000"]
+    assert [r.d for r in df.collect()] == [e if e is None else Decimal(e) for e in expected]
