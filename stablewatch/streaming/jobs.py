@@ -7,9 +7,10 @@
   watermark is used because late rows must still update their date.
 * ``freeze_state_stream`` / ``oracle_latest_price_stream``: a streaming
   ``max(struct(order..., state...))`` per key (Spark keeps it in the state
-  store), emitted in update mode and upserted into a versioned table.
+  store), emitted in update mode and written as changes to a
+  state table.
 * ``hourly_swap_activity_stream``: repeated logs are dropped by key in the
-  state store, then per (pool, hour) counts and sums are kept and upserted.
+  state store, then per (pool, hour) counts and sums are kept likewise.
 * ``sanctioned_transfer_alerts_stream``: a stateless stream-static join
   written with the exactly-once file sink.
 """
@@ -30,7 +31,7 @@ from stablewatch.plans import sanctions as S
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
-from stablewatch.streaming.state import MAX_FILES, latest_version, read_if_written, read_stream, run_to_end, stream_home, upsert_version
+from stablewatch.streaming.state import MAX_FILES, current_rows, read_if_written, read_stream, run_to_end, stream_home, write_changes
 
 
 # --- incremental daily flows ---------------------------------------------------
@@ -84,10 +85,7 @@ def incremental_daily_flows(
 
 def _upsert_writer(path: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Read for its keys and for its rows, but taken from the stream once.
-        batch.persist()
-        upsert_version(batch, batch_id, path, keys)
-        batch.unpersist()
+        write_changes(batch, batch_id, path, keys)
 
     return write
 
@@ -220,8 +218,8 @@ def incremental_daily_flows_job(spark: SparkSession, base: str) -> DataFrame:
     return incremental_daily_flows(spark, inp.base, inp.tokens, inp.address_labels, home, glob)
 
 
-def _state_table(spark: SparkSession, home: str, columns: list[str], empty_schema: str) -> DataFrame:
-    tbl = latest_version(spark, f"{home}/table")
+def _state_table(spark: SparkSession, home: str, keys: list[str], columns: list[str], empty_schema: str) -> DataFrame:
+    tbl = current_rows(spark, f"{home}/table", keys)
     if tbl is None:
         return spark.createDataFrame([], empty_schema)
     return tbl.select(*columns)
@@ -235,6 +233,7 @@ def freeze_state_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return _state_table(
         spark,
         home,
+        ["token", "subject"],
         ["token", "subject", "is_blacklisted", "last_update_block"],
         "token string, subject string, is_blacklisted boolean, last_update_block bigint",
     )
@@ -248,6 +247,7 @@ def oracle_latest_price_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return _state_table(
         spark,
         home,
+        ["symbol"],
         ["symbol", "price_scaled", "block_timestamp_utc", "block_number", "log_index"],
         "symbol string, price_scaled decimal(38,9), block_timestamp_utc timestamp, block_number bigint, log_index bigint",
     )
@@ -262,6 +262,7 @@ def hourly_swap_activity_stream_job(spark: SparkSession, base: str) -> DataFrame
     return _state_table(
         spark,
         home,
+        ["pool", "hour"],
         ["pool", "hour", "swaps", "abs_amount0", "short"],
         "pool string, hour timestamp, swaps bigint, abs_amount0 decimal(38,0), short bigint",
     )

@@ -1,10 +1,12 @@
-"""Where streams keep their checkpoints and tables, and the keyed upsert
-used by the state tables.
-
-A state table is written as numbered versions (``v=<batch id>``).  Batch
-``b`` reads the newest version below ``b``, replaces the rows of the keys it
-changed and writes version ``b``; a replayed batch therefore rewrites the
-same version from the same input.  Readers take the newest version.
+"""Where streams keep their checkpoints and tables, and the change log behind
+the state tables.
+
+A batch writes only the rows that it changes, as one of a ring of ``CHANGES``
+change tables. Readers put the changes on top of the newest base, a full copy
+of the state; the latest row of a key counts. When the ring is full, base and
+changes are merged into a new base first, and the batch then takes the place of
+changes that this base holds. Two bases take turns, so storage stays bounded
+and one of them is always whole. A replayed batch writes the same again.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from stablewatch import config
 
 # Bumped whenever a stream's output layout or rules change, so old state is
 # never resumed by new code.
-STATE_LAYOUT_VERSION = "3"
+STATE_LAYOUT_VERSION = "4"
 
 
 def stream_home(spark: SparkSession, name: str, *sources: str) -> str:
@@ -67,36 +69,55 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """Rows of the newest version (optionally the newest below ``below``)."""
-    tbl = read_if_written(spark, path)
-    if tbl is None:
-        return None
-    if below is not None:
-        tbl = tbl.where(F.col("v") < below)
-    top = tbl.agg(F.max("v")).first()[0]
-    if top is None:
-        return None
-    return tbl.where(F.col("v") == top).drop("v")
+CHANGES = 16
+
 
+def changes(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The stored changes with their ``batch``, those of earlier batches than
+    ``below`` only; None if there are none at all."""
+    table = read_if_written(spark, f"{path}/changes")
+    if table is not None and below is not None:
+        table = table.where(F.col("batch") < below)
+    return None if table is None else table.drop("slot")
 
-def upsert_version(changed: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
-    """Write version ``batch_id``: the previous version with the rows of the
-    changed keys replaced (NULL key values match NULL)."""
+
+def _newest_base(spark: SparkSession, path: str, below: int | None) -> tuple[DataFrame | None, int, int]:
+    """The newest base, its last batch (-1: no base) and its slot."""
+    bases = read_if_written(spark, f"{path}/base")
+    if bases is None:
+        return None, -1, 1
+    if below is not None:
+        bases = bases.where(F.col("upto") < below)
+    top = bases.agg(F.max(F.struct("upto", "slot")).alias("top")).first()["top"]
+    if top is None:
+        return None, -1, 1
+    return bases.where(F.col("slot") == top["slot"]).drop("slot", "upto"), top["upto"], top["slot"]
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], below: int | None = None) -> DataFrame | None:
+    """The latest row of each key (NULL is a key value too), optionally as it was
+    before batch ``below``; None if nothing has been written."""
+    base, upto, _ = _newest_base(spark, path, below)
+    log = changes(spark, path, below)
+    if log is None:
+        return base
+    log = log.where(F.col("batch") > upto)
+    rows = log if base is None else log.unionByName(base.withColumn("batch", F.lit(upto).cast("bigint")))
+    columns = [c for c in log.columns if c != "batch"]
+    others = F.struct(*[F.col(c) for c in columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(others, "batch").alias("_row")).select(*keys, "_row.*").select(*columns)
+
+
+def write_changes(changed: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
+    """Store the rows that batch ``batch_id`` changes, one for each key. Batches
+    come in order, and only the last one may come again."""
     spark = changed.sparkSession
-    prev = latest_version(spark, path, below=batch_id)
-    if prev is None:
-        merged = changed
-    else:
-        cond = None
-        for k in keys:
-            c = prev[k].eqNullSafe(changed[k])
-            cond = c if cond is None else cond & c
-        kept = prev.join(changed.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(changed.select(*prev.columns))
-    # Each version is its own folder under the table; the read above prunes
-    # to older versions, so rewriting this one never touches its input.
-    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    _, upto, slot = _newest_base(spark, path, batch_id)
+    if batch_id - upto > CHANGES:
+        merged = current_rows(spark, path, keys, below=batch_id)
+        if merged is not None:
+            merged.withColumn("upto", F.lit(batch_id - 1).cast("bigint")).write.mode("overwrite").parquet(f"{path}/base/slot={1 - slot}")
+    changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{path}/changes/slot={batch_id % CHANGES}")
 
 
 def run_to_end(query) -> None:

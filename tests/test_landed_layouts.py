@@ -23,7 +23,7 @@ from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources.tables import SCHEMAS, read_table, scan_files
 from stablewatch.streaming import jobs as J
-from stablewatch.streaming.state import latest_version, upsert_version
+from stablewatch.streaming.state import CHANGES, current_rows, write_changes
 
 
 @pytest.fixture(scope="module")
@@ -58,16 +58,19 @@ def test_stream_takes_files_added_between_runs(spark, folders, sf0001, scratch_d
 
 def test_unreadable_state_is_an_error_and_stays(spark, scratch_dir):
     table = f"{scratch_dir}/state"
-    upsert_version(spark.createDataFrame([("a", 1)], "k string, n int").coalesce(1), 0, table, ["k"])
-    (file,) = [p for p in Path(table, "v=0").iterdir() if p.name.startswith("part-")]
+    write_changes(spark.createDataFrame([("a", 1)], "k string, n int").coalesce(1), 0, table, ["k"])
+    (file,) = [p for p in Path(table, "changes/slot=0").iterdir() if p.name.startswith("part-")]
     whole = file.read_bytes()
-    Path(table, "v=0", f".{file.name}.crc").unlink()
+    Path(table, "changes/slot=0", f".{file.name}.crc").unlink()
     file.write_bytes(b"not a table any more")  # damaged for this test
     with pytest.raises(Exception):
-        upsert_version(spark.createDataFrame([("b", 2)], "k string, n int"), 1, table, ["k"])
+        current_rows(spark, table, ["k"]).collect()
+    # Far enough on for the first changes to be merged into a base.
+    with pytest.raises(Exception):
+        write_changes(spark.createDataFrame([("b", 2)], "k string, n int"), CHANGES, table, ["k"])
     file.write_bytes(whole)
-    upsert_version(spark.createDataFrame([("b", 2)], "k string, n int"), 1, table, ["k"])
-    assert sorted(map(tuple, latest_version(spark, table).collect())) == [("a", 1), ("b", 2)]
+    write_changes(spark.createDataFrame([("b", 2)], "k string, n int"), CHANGES, table, ["k"])
+    assert sorted(map(tuple, current_rows(spark, table, ["k"]).collect())) == [("a", 1), ("b", 2)]
 
 
 def test_period_is_utc_in_any_time_zone():

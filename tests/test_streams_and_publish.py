@@ -16,7 +16,7 @@ from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
 from stablewatch.streaming import jobs as J
-from stablewatch.streaming.state import latest_version, read_stream
+from stablewatch.streaming.state import current_rows, read_stream
 
 
 def split_into_files(df, folder, table, parts):
@@ -68,7 +68,7 @@ def test_freeze_state_stream_equals_batch_snapshot(spark, sf0001, landed, scratc
     home = f"{scratch_dir}/freeze"
     stream = J.freeze_state(read_stream(spark, landed, "logs", "logs-*.parquet"), inp.tokens, inp.event_topics)
     J._run_upsert_stream(stream, home, ["token", "subject"])
-    got = latest_version(spark, f"{home}/table")
+    got = current_rows(spark, f"{home}/table", ["token", "subject"])
     sel = J.L.logs_of(inp.logs, J.L.address_set(inp.tokens.where(F.col("token").isin("usdc", "usdt")), "address"), J.L.topic_lookup(inp.event_topics, J.config.FREEZE_EVENTS))
     extract = sel.select(
         F.col("address_l").alias("token_contract"), F.col("topic0").alias("event_sig"),
@@ -84,7 +84,7 @@ def test_latest_price_stream_equals_batch(spark, sf0001, landed, scratch_dir):
     inp = Inputs(spark, sf0001)
     home = f"{scratch_dir}/price"
     J._run_upsert_stream(J.latest_price_state(read_stream(spark, landed, "logs", "logs-*.parquet"), inp.oracle_feeds), home, ["symbol"])
-    got = latest_version(spark, f"{home}/table")
+    got = current_rows(spark, f"{home}/table", ["symbol"])
     from stablewatch.plans import logs as L
 
     raw_all = L.oracle_log_extract(inp.logs, inp.oracle_feeds, start=dt.date(1970, 1, 1), end=dt.date(2100, 1, 1))
