@@ -224,7 +224,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
                 )
 
-    placed = archives.select("path").mapInArrow(ranges, "path string, offset long, lengths array<long>")
-    return placed.repartition("path", "offset").mapInArrow(
+    placed = stored(archives.select("path").mapInArrow(ranges, "path string, offset long, lengths array<long>"), "archive-ranges")
+    # The rows are tiny but each is megabytes of work, so their number sets that of the tasks.
+    return placed.repartition(max(1, placed.count())).mapInArrow(
         records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
