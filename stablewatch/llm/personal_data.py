@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -149,7 +150,14 @@ def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, i
         return []
     new, starts, ends = rewritten(text)
     found = [(kind, starts[a], ends[b - 1]) for kind, a, b in identifiers(new)]
-    return [(k, a, b) for k, a, b in found if not any(k == x and a < z and y < b for x, y, z in plain)]
+    # Plain spans of one kind come in order and apart, so only the first that ends behind a new one's start can touch it.
+    known = [[(a, b) for k, a, b in plain if k == kind] for kind in range(len(KINDS))]
+
+    def touches(kind: int, start: int, end: int) -> bool:
+        i = bisect_right(known[kind], start, key=lambda span: span[1])
+        return i < len(known[kind]) and known[kind][i][0] < end
+
+    return [span for span in found if not touches(*span)]
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -202,3 +203,13 @@ def test_mix_takes_each_budget_exactly_and_again(spark, sf0001):
         taken.setdefault(r.source, [r.target, 0])[1] += r.taken
     assert all(abs(target - n) <= 0.5 for target, n in taken.values())
     assert {(r.doc_id, r.taken) for r in source_mix(docs.repartition(5), slice_rows=1000).collect()} == {(r.doc_id, r.taken) for r in rows}
+
+
+def test_many_identifiers_in_one_text_take_little_time():
+    """A made-up server log whose last address is disguised."""
+    text = " ".join(f"10.{n % 256}.{n // 256 % 256}.{n % 251}" for n in range(100_000)) + " 10[.]9[.]8[.]7"
+    began = time.process_time()
+    plain = pd.identifiers(text)
+    assert len(plain) == 100_000
+    assert pd.disguised(text, plain) == [(1, text.rindex(" ") + 1, len(text))]
+    assert time.process_time() - began < 20
