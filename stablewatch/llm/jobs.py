@@ -63,7 +63,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into token files and list what these hold."""
     target = shared_folder(spark, "tokens")
-    write_token_files(read_corpus(spark, folder, "documents"), tokenizer_file(), target)
+    write_token_files(read_corpus(spark, folder, "documents"), tokenizer_file(), target, most_words=600_000)
     return read_token_files(spark, target)
 
 

@@ -189,13 +189,19 @@ class WordEncoder:
 
 
 @cache
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, most_words: int) -> WordEncoder:
     """One encoder for each worker process, so its tasks share the known words."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_path: str, target: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    target: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    end_id: int = 0,
+    most_words: int = 200_000,
 ) -> None:
     """Encode all texts (NULL: empty), each followed by ``end_id``, and write
     them to ``target`` in ascending order of ids (NULL first).
@@ -204,14 +210,15 @@ def write_token_files(
     for one document if that is longer: its number in its part, its documents
     and their token counts, the first word of each block, and the packed words.
     Rows with equal ids are all written. ``tokenizer_path`` must lie where
-    every executor can read it.
+    every executor can read it. ``most_words`` is how many words a worker
+    process remembers, at some 200 bytes each: more of them take less time.
     """
     from stablewatch.llm.text_arrays import text_slices
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, row_no = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, row_no = word_encoder(tokenizer_path, most_words), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, last, data, bounds in text_slices(batch.column(1), ROW_BYTES):
                 ids, counts = encoder.encode(data, bounds)
