@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stablewatch import config
 from stablewatch.functions.text import ascii_lower
 from stablewatch.operators.asof import asof_join
-from stablewatch.operators.lookup import bounded_broadcast, computed_lookup
+from stablewatch.operators.lookup import bounded_broadcast, materialize
 from stablewatch.operators.windows import latest_per_key, with_next
 from stablewatch.plans import logs as L
 from stablewatch.plans import transfers as TR
@@ -127,25 +127,26 @@ def freeze_event_activity(enriched: DataFrame, classified: DataFrame, days: int
     """Activity of each newly blacklisted subject in the ``days`` before and
     after the event, all tokens together.
 
-    Transfers are matched to events by two equi-joins (sender side and
-    receiver side) on the subject with the time window as a residual, so
-    each transfer only meets the events of its own addresses; a self-transfer
-    counts once in the row counts and in both sums.
+    Each transfer is taken as two sides, sender and receiver, and matched to
+    events by an equi-join on the subject with the time window as a residual,
+    so it only meets the events of its own addresses; a self-transfer counts
+    once in the row counts and in both sums.
     """
-    ev = enriched.where((F.col("action") == ON) & F.col("subject").isNotNull()).select(
-        F.col("tx_hash").alias("e_tx"),
-        F.col("log_index").alias("e_li"),
-        F.col("token").alias("e_token"),
-        F.col("subject").alias("e_subject"),
-        F.col("block_timestamp_utc").alias("e_ts"),
+    switched_on = enriched.where((F.col("action") == ON) & F.col("subject").isNotNull())
+    ev = materialize(
+        switched_on.select(
+            F.col("tx_hash").alias("e_tx"),
+            F.col("log_index").alias("e_li"),
+            F.col("token").alias("e_token"),
+            F.col("subject").alias("e_subject"),
+            F.col("block_timestamp_utc").alias("e_ts"),
+        )
     )
-    evb = computed_lookup(ev)
-    t = classified.select("ts", "from_addr", "to_addr", "amount_norm")
+    sides = [F.struct(F.lit(side).alias("_side"), F.col(f"{side}_addr").alias("_addr")) for side in ("from", "to")]
+    t = classified.select("ts", "from_addr", "amount_norm", F.inline(F.array(*sides)))
     span = F.expr(f"INTERVAL {days} DAYS")
     window = (F.col("ts") >= F.col("e_ts") - span) & (F.col("ts") < F.col("e_ts") + span)
-    sent = t.join(evb, (F.col("from_addr") == F.col("e_subject")) & window).withColumn("_side", F.lit("from"))
-    recv = t.join(evb, (F.col("to_addr") == F.col("e_subject")) & window).withColumn("_side", F.lit("to"))
-    m = sent.unionByName(recv)
+    m = t.join(bounded_broadcast(ev), (F.col("_addr") == F.col("e_subject")) & window)
     before = F.col("ts") < F.col("e_ts")
     counted = (F.col("_side") == "from") | ~F.col("from_addr").eqNullSafe(F.col("e_subject"))
     is_from = F.col("_side") == "from"
@@ -191,6 +192,8 @@ def transfer_frozen_state(classified: DataFrame, timeline: DataFrame) -> DataFra
     tl = timeline.withColumn("_key", F.concat_ws("|", "token", "subject")).select(
         "_key", "from_block", "log_index", "is_blacklisted"
     ).withColumnRenamed("log_index", "_tl_li")
+    # Both sides look up the same intervals: the logs behind them are read once.
+    tl = materialize(tl)
     out = classified.withColumn("_fk", F.concat_ws("|", "token_address", "from_addr")).withColumn(
         "_tk", F.concat_ws("|", "token_address", "to_addr")
     )

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stablewatch.operators.lookup import materialize
 from stablewatch.plans import features as FT
 from stablewatch.plans.inputs import Inputs
 
@@ -79,7 +80,8 @@ def censorship_label() -> Column:
 
 
 def _features_and_slice(spark: SparkSession, base: str):
-    feats = FT.features_chain(Inputs(spark, base))
+    # Counted, fitted and scored from one copy.
+    feats = materialize(FT.features_chain(Inputs(spark, base)))
     return feats, FT.training_slice(feats)
 
 

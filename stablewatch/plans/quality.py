@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.text import ADDRESS_PATTERN
+from stablewatch.operators.lookup import materialize
 from stablewatch.operators.windows import union_all
 from stablewatch.plans import freeze as FZ
 from stablewatch.plans import logs as L
@@ -253,7 +254,7 @@ def file_inventory_job(spark: SparkSession, base: str) -> DataFrame:
 
 def period_summary_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    raw_all = L.oracle_log_extract(inp.logs, inp.oracle_feeds)
+    raw_all = materialize(L.oracle_log_extract(inp.logs, inp.oracle_feeds))
     return period_summary(
         {
             "swaps": L.swap_log_extract(inp.logs, inp.blocks, inp.pools, inp.event_topics),

@@ -24,7 +24,7 @@ from stablewatch.operators.lookup import bounded_broadcast, materialize
 from stablewatch.plans.inputs import Inputs
 from stablewatch.sources import sinks
 from stablewatch.sources.intake import take_in_files
-from stablewatch.sources.tables import SCHEMAS, scan_files
+from stablewatch.sources.tables import RAW_TRANSFER_COLUMNS, SCHEMAS, scan_files
 
 STANDARD_COLUMNS = [
     "ts",
@@ -338,8 +338,10 @@ def stable_transfer_extract_job(spark: SparkSession, base: str) -> DataFrame:
     (``chain=eth/token=/date=`` folders)."""
     inp = Inputs(spark, base)
     extract = extract_transfers(inp.token_transfers, inp.tokens, keep_token=True)
-    sinks.export_raw(extract, config.table_path(spark, "eth_stable_transfers"))
-    return extract.drop("token")
+    path = config.table_path(spark, "eth_stable_transfers")
+    sinks.export_raw(extract, path)
+    schema = f"{RAW_SCHEMA}, chain string, token string, date date"
+    return spark.read.schema(schema).parquet(path).select(*RAW_TRANSFER_COLUMNS)
 
 
 def standardize_transfers_job(spark: SparkSession, base: str) -> DataFrame:
