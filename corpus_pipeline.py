@@ -3,6 +3,11 @@
 Each stage takes what the one before has kept, as a table of its own:
 ``run`` writes every result to the shared folder and reads it again, so a lost
 executor never costs more than the stage at work.
+
+All stages but the last return rows of ``documents`` with all their columns.
+Rows without an id or with one that others share are judged by their own text;
+NULL and empty texts are clean and stay, and so do repeated rows until one of
+each group of near copies is chosen. Empty tables stay empty.
 """
 
 from __future__ import annotations
