@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.text import ascii_lower
-from stablewatch.operators.asof import asof_join
+from stablewatch.operators.asof import DAY_MICROS, asof_join
 from stablewatch.operators.lookup import bounded_broadcast, materialize
 from stablewatch.operators.windows import latest_per_key, with_next
 from stablewatch.plans import logs as L
@@ -185,6 +185,33 @@ def freeze_event_activity(enriched: DataFrame, classified: DataFrame, days: int
     )
 
 
+def freeze_exposure_windows(enriched: DataFrame, classified: DataFrame, days: int = 7, symbols: tuple[str, ...] = config.TRACKED_TOKENS) -> DataFrame:
+    """What each subject sent and received, per token, in the ``days`` before and
+    after every blacklisting and un-blacklisting; one row per event and token,
+    also when nothing moved.
+
+    A transfer counts for every event whose window it lies in, and a
+    self-transfer as both sent and received.
+    """
+    events = enriched.where(F.col("action").isin(ON, OFF) & F.col("subject").isNotNull())
+    events = materialize(events.select("tx_hash", "log_index", "subject", "action", F.col("block_timestamp_utc").alias("event_ts")))
+    sides = [F.struct(F.lit(name).alias("side"), F.col(f"{end}_addr").alias("subject")) for name, end in (("sent", "from"), ("received", "to"))]
+    moved = classified.select("ts", F.col("token").alias("transfer_token"), "amount_norm", F.inline(F.array(*sides)))
+    met = moved.join(bounded_broadcast(events), "subject").where(F.abs(F.unix_micros("ts") - F.unix_micros("event_ts")) <= days * DAY_MICROS)
+    period = {"before": F.col("ts") < F.col("event_ts"), "after": (F.col("ts") >= F.col("event_ts")) & (F.col("ts") < F.col("event_ts") + F.make_dt_interval(F.lit(days)))}
+    sums = {}
+    for when, inside in period.items():
+        for side in ("sent", "received"):
+            chosen = inside & (F.col("side") == side)
+            sums[f"{when}_{side}_count"] = F.count_if(chosen)
+            sums[f"{when}_{side}_amount"] = F.sum(F.when(chosen, F.col("amount_norm")))
+    key = ["tx_hash", "log_index", "transfer_token"]
+    found = met.groupBy(*key).agg(*[total.alias(name) for name, total in sums.items()])
+    every = events.withColumn("transfer_token", F.explode(F.array(*map(F.lit, symbols))))
+    totals = [F.coalesce(name, F.lit(0.0 if name.endswith("amount") else 0)).alias(name) for name in sums]
+    return every.join(found, key, "left").select(*key, "subject", "action", "event_ts", *totals)
+
+
 def transfer_frozen_state(classified: DataFrame, timeline: DataFrame) -> DataFrame:
     """Whether sender and receiver were blacklisted on the transfer's contract
     at its block: the state of the latest timeline interval of that
@@ -266,6 +293,13 @@ def freeze_event_activity_job(spark: SparkSession, base: str) -> DataFrame:
     return freeze_event_activity(enriched_chain(inp), TR.classified_chain(inp))
 
 
+def transfer_freeze_exposure_window_job(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers around every on and off event, with subjects from topic or payload."""
+    inp = Inputs(spark, base)
+    extract = L.freeze_event_extract(inp.logs, inp.blocks, inp.tokens, inp.event_topics, payload_subjects=True)
+    return freeze_exposure_windows(enrich_freeze_events(extract, inp.event_topics), TR.classified_chain(inp))
+
+
 def transfer_frozen_state_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     classified = TR.classified_chain(inp).where(L.in_period(F.col("ts"), config.PERIOD_START, config.PERIOD_END))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablewatch import config
+from stablewatch.functions import bigwords, hexwords
 from stablewatch.functions.text import address_from_topic, ascii_lower
 from stablewatch.functions.times import utc
 from stablewatch.operators.lookup import bounded_broadcast
@@ -183,9 +184,15 @@ def freeze_event_extract(
     start: dt.date = config.PERIOD_START,
     end: dt.date = config.PERIOD_END,
     symbols: tuple[str, ...] = config.FREEZE_TOKENS,
+    payload_subjects: bool = False,
 ) -> DataFrame:
     """Blacklist events of the usdc and usdt contracts, timed by ``blocks``.
-    The subject is the address in topic 1, NULL when there is no topic 1."""
+    The subject is the address in topic 1. Without a topic 1 it is NULL, or with
+    ``payload_subjects`` the address in the first word of the payload."""
+    subject = address_from_topic(F.get(F.col("topics"), 1))
+    if payload_subjects:
+        first_word = hexwords.word(hexwords.payload_hex(F.col("data")), 0)
+        subject = F.coalesce(subject, F.concat(F.lit("0x"), F.right(first_word, F.lit(40))))
     topics = topic_lookup(event_topics, config.FREEZE_EVENTS)
     contracts = address_set(tokens.where(F.col("token").isin(*symbols)), "address")
     sel = logs_of(logs.drop("block_timestamp"), contracts, topics, [tokens, event_topics])
@@ -194,7 +201,7 @@ def freeze_event_extract(
         _renamed(timed).select(
             F.col("address_l").alias("token_contract"),
             F.col("topic0").alias("event_sig"),
-            address_from_topic(F.get(F.col("topics"), 1)).alias("subject_address"),
+            subject.alias("subject_address"),
             "block_number",
             "block_timestamp_utc",
             "tx_hash",
@@ -206,8 +213,6 @@ def freeze_event_extract(
 def log_words(logs: DataFrame) -> DataFrame:
     """Every complete 32-byte word of every valid payload, as exact unsigned and
     signed integers in decimal text; one row per (log, word index)."""
-    from stablewatch.functions import bigwords, hexwords
-
     src = drop_repeated(_renamed(logs).select("tx_hash", "log_index", "data"))
     hexd = F.when(F.col("data").rlike(r"^0x[0-9a-fA-F]*$"), F.lower(F.substring("data", 3, 1 << 30)))
     words = src.select("tx_hash", "log_index", F.posexplode(hexwords.complete_words(hexd)).alias("word_index", "word"))

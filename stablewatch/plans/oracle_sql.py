@@ -902,3 +902,54 @@ SELECT s.pool, s.date, w.token0, w.token1,
        CASE WHEN last_sqrt_price_x96 <> 0 THEN last_liquidity::DOUBLE * (last_sqrt_price_x96::DOUBLE / pow(2, 96)) / pow(10, w.decimals1) END AS reserve1
 FROM state s JOIN (SELECT * FROM whitelist QUALIFY row_number() OVER (PARTITION BY pool ORDER BY source_key) = 1) w ON w.pool = s.pool
 """
+
+LABEL_CONFLICTS = """
+WITH typed AS (SELECT DISTINCT lower(address) AS address_key, *, coalesce(type, label) AS entity_type FROM address_labels)
+SELECT *, entity_type = min(entity_type) OVER (PARTITION BY address_key) AS is_used FROM typed
+WHERE address_key IN (SELECT address_key FROM typed GROUP BY 1 HAVING count(DISTINCT entity_type) > 1)
+"""
+
+DEX_ORACLE_SPREAD = SWAPS_CTE.replace(LOGS, ROUNDS_CTE, 1) + """
+, newest AS (
+  SELECT symbol, block_timestamp_utc AS at, CAST(price_scaled AS DOUBLE) AS usd FROM rounds WHERE price_scaled IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, block_timestamp_utc ORDER BY block_number DESC, log_index DESC) = 1
+), legs AS (
+  SELECT d.*, price_token1_per_token0 * pow(10, w.decimals0 - w.decimals1) AS pool_price, a.feed AS feed0, b.feed AS feed1
+  FROM decoded d JOIN (SELECT * FROM whitelist QUALIFY row_number() OVER (PARTITION BY pool ORDER BY source_key) = 1) w USING (pool)
+  LEFT JOIN tk a ON a.addr = w.token0 LEFT JOIN tk b ON b.addr = w.token1
+), first AS (SELECT g.*, usd AS usd0 FROM legs g ASOF LEFT JOIN newest p ON p.symbol = g.feed0 AND p.at <= g.block_timestamp_utc
+), priced AS (SELECT g.*, usd0 / nullif(usd, 0) AS oracle_price FROM first g ASOF LEFT JOIN newest p ON p.symbol = g.feed1 AND p.at <= g.block_timestamp_utc)
+SELECT tx_hash, log_index, pool, block_timestamp_utc, pool_price, oracle_price, (pool_price / nullif(oracle_price, 0) - 1) * 10000 AS spread_bps FROM priced
+"""
+
+_TRANSFERS_AND_FREEZES = CLASSIFIED + FREEZE_EXTRACT_CTE.replace("\nWITH l AS (", "\n, l AS (", 1)
+TRANSFER_FREEZE_EXPOSURE_WINDOW = _TRANSFERS_AND_FREEZES + f"""
+, payload AS (SELECT tx_hash, log_index, CASE WHEN length({HEX}) >= 64 THEN '0x' || substr({HEX}, 25, 40) END AS named FROM l
+), ev AS (
+  SELECT tx_hash, log_index, coalesce(subject, named) AS subject, action, block_timestamp_utc AS event_ts, transfer_token
+  FROM enr JOIN payload USING (tx_hash, log_index), (VALUES ('usdc'), ('usdt'), ('dai')) k(transfer_token)
+  WHERE action <> 'other' AND coalesce(subject, named) IS NOT NULL
+), near AS (
+  SELECT e.*, c.amount_norm, c.from_addr = e.subject AS sent, c.to_addr = e.subject AS received, c.ts < event_ts AS before, c.ts >= event_ts AS after
+  FROM ev e LEFT JOIN classified c ON c.token = transfer_token AND (c.from_addr = e.subject OR c.to_addr = e.subject)
+    AND c.ts >= event_ts - INTERVAL 7 DAY AND c.ts < event_ts + INTERVAL 7 DAY
+)
+SELECT tx_hash, log_index, transfer_token, subject, action, event_ts,
+""" + ", ".join(
+    f"count(*) FILTER (WHERE {when} AND {side}) AS {when}_{side}_count, coalesce(sum(amount_norm) FILTER (WHERE {when} AND {side}), 0.0) AS {when}_{side}_amount"
+    for when in ("before", "after")
+    for side in ("sent", "received")
+) + " FROM near GROUP BY ALL"
+
+WATCHED_ADDRESS_LEDGER = _TRANSFERS_AND_FREEZES + SANCTIONS + """
+, watched AS (SELECT address FROM sanc UNION SELECT subject FROM enr WHERE action = 'blacklist_on' AND subject IS NOT NULL
+), once AS (SELECT * FROM classified QUALIFY row_number() OVER (PARTITION BY tx_hash, log_index) = 1
+), sides AS (
+  SELECT from_addr AS address, 'out' AS side, to_addr AS counterparty, * FROM once WHERE from_addr IN (FROM watched)
+  UNION ALL SELECT to_addr, 'in', from_addr, * FROM once WHERE to_addr IN (FROM watched)
+)
+SELECT address, tx_hash, log_index, side, token, ts, block_number, counterparty, category, amount_norm,
+       coalesce(sum(amount_norm) FILTER (WHERE side = 'in') OVER upto, 0.0) AS received_total,
+       coalesce(sum(amount_norm) FILTER (WHERE side = 'out') OVER upto, 0.0) AS sent_total
+FROM sides WINDOW upto AS (PARTITION BY address, token ORDER BY block_number, log_index, tx_hash)
+"""

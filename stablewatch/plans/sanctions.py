@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stablewatch import config
 from stablewatch.functions.times import utc
+from stablewatch.operators.asof import DAY_MICROS, asof_join
 from stablewatch.operators.lookup import computed_lookup
 from stablewatch.plans import transfers as TR
 from stablewatch.plans.inputs import Inputs
@@ -53,6 +54,47 @@ def sanction_flags(classified: DataFrame, sanctions: DataFrame) -> DataFrame:
     return j.withColumn("direct_sanctions_risk", F.col("_sf").isNotNull() | F.col("_st").isNotNull()).drop("_sf", "_st")
 
 
+def sanctions_history(lines: DataFrame) -> DataFrame:
+    """How long each address was listed, from repeated collections of the lists:
+    ``address, first_seen_ts, last_seen_ts, listed_until``.
+
+    ``lines`` holds the ``value`` lines of all collections, each with the time
+    ``collected_at``. One row per unbroken run of collections that hold the
+    address; ``listed_until`` is the time of the first collection without it,
+    NULL if the newest one has it. An address may leave the lists and return.
+    """
+    # One row per collection, however long the lists are.
+    times = lines.select("collected_at").distinct()
+    by_time = Window.orderBy("collected_at")
+    times = times.select("collected_at", F.row_number().over(by_time).alias("_no"), F.lead("collected_at").over(by_time).alias("_next"))
+    found = lines.select("collected_at", F.explode(F.regexp_extract_all("value", F.lit(ADDRESS_IN_TEXT), 0)).alias("address"))
+    seen = found.select("collected_at", F.lower("address").alias("address")).distinct().join(F.broadcast(times), "collected_at")
+    run = F.col("_no") - F.row_number().over(Window.partitionBy("address").orderBy("_no"))
+    return (
+        seen.withColumn("_run", run)
+        .groupBy("address", "_run")
+        .agg(
+            F.min("collected_at").alias("first_seen_ts"),
+            F.max("collected_at").alias("last_seen_ts"),
+            F.max_by("_next", "_no").alias("listed_until"),
+        )
+        .drop("_run")
+    )
+
+
+def transfer_sanctions_as_of(transfers: DataFrame, history: DataFrame) -> DataFrame:
+    """Add since when sender and receiver had been listed at the time of each
+    transfer (``from_listed_since``, ``to_listed_since``; NULL when not listed
+    then), and ``is_sanctioned``. Later collections never change a row."""
+    out = transfers
+    for side in ("from", "to"):
+        values = {"_since": "first_seen_ts", "_until": "listed_until"}
+        out = asof_join(out, history, f"{side}_addr", "ts", "address", "first_seen_ts", [], values, 30 * DAY_MICROS)
+        listed = F.col("_until").isNull() | (F.col("ts") < F.col("_until"))
+        out = out.withColumn(f"{side}_listed_since", F.when(listed, F.col("_since"))).drop("_since", "_until")
+    return out.withColumn("is_sanctioned", F.col("from_listed_since").isNotNull() | F.col("to_listed_since").isNotNull())
+
+
 def sanctions_chain(inp: Inputs, collected_at: dt.datetime | None = None) -> DataFrame:
     return sanctions_extract(inp.sanctions_text, collected_at or dt.datetime.now(dt.timezone.utc))
 
@@ -72,3 +114,11 @@ def sanction_flags_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     flagged = sanction_flags(TR.classified_chain(inp), sanctions_chain(inp))
     return flagged.select("tx_hash", "log_index", "block_number", "token", "from_addr", "to_addr", "direct_sanctions_risk")
+
+
+def transfer_sanctions_as_of_job(inp: Inputs, lines: DataFrame) -> DataFrame:
+    """Write the sanctions history of all collected ``lines`` and flag every
+    transfer by the lists of its own time."""
+    history = sinks.write_and_reload(sanctions_history(lines), config.table_path(inp.spark, "dim_sanctions_history"))
+    flagged = transfer_sanctions_as_of(TR.standardized_chain(inp), history)
+    return flagged.select("tx_hash", "log_index", "ts", "token", "from_addr", "to_addr", "from_listed_since", "to_listed_since", "is_sanctioned")

@@ -192,6 +192,35 @@ def swaps_usd(decoded: DataFrame, whitelist: DataFrame, tokens: DataFrame, price
     )
 
 
+def dex_oracle_spread(decoded: DataFrame, whitelist: DataFrame, tokens: DataFrame, rounds: DataFrame) -> DataFrame:
+    """How far each swap's pool price lies from the oracle price at its time, in
+    basis points: ``pool_price, oracle_price, spread_bps``.
+
+    Both prices say how much of token1 one token0 is worth. The oracle price is
+    the ratio of the newest known dollar prices at or before the swap; it is
+    NULL if one is missing or the divisor is 0."""
+    feeds = F.broadcast(token_dimension(tokens).select("token_address", "feed"))
+    pools = one_per_pool(whitelist)
+    for leg in ("0", "1"):
+        feed = feeds.select(F.col("token_address").alias(f"token{leg}"), F.col("feed").alias(f"feed{leg}"))
+        pools = pools.join(feed, f"token{leg}", "left")
+    pools = pools.select("pool", "feed0", "feed1", F.pow(F.lit(10.0), F.col("decimals0") - F.col("decimals1")).alias("unit"))
+    swaps = decoded.join(bounded_broadcast(pools), "pool")
+    known = materialize(rounds.where(F.col("price_scaled").isNotNull()).select("symbol", "block_timestamp_utc", "block_number", "log_index", "price_scaled"))
+    for leg in ("0", "1"):
+        newest = {f"usd{leg}": "price_scaled"}
+        swaps = asof_join(swaps, known, f"feed{leg}", "block_timestamp_utc", "symbol", "block_timestamp_utc", ["block_number", "log_index"], newest)
+    oracle_price = F.col("usd0").cast("double") / F.nullif(F.col("usd1").cast("double"), F.lit(0.0))
+    return swaps.select(
+        "tx_hash",
+        "log_index",
+        "pool",
+        "block_timestamp_utc",
+        (F.col("price_token1_per_token0") * F.col("unit")).alias("pool_price"),
+        oracle_price.alias("oracle_price"),
+    ).withColumn("spread_bps", (F.col("pool_price") / F.nullif("oracle_price", F.lit(0.0)) - 1) * 10000)
+
+
 def top_pools(logs: DataFrame, event_topics: DataFrame, k: int = 10, start=config.PERIOD_START, end=config.PERIOD_END) -> DataFrame:
     """Pools (any address) by number of Swap logs in the period."""
     topics = L.topic_lookup(event_topics, (config.SWAP_EVENT,)).select("topic0")
@@ -273,6 +302,12 @@ def swaps_usd_job(spark: SparkSession, base: str) -> DataFrame:
     return swaps_usd(decoded_chain(inp), whitelist_chain(inp), inp.tokens, O.prices_chain(inp))
 
 
+def dex_oracle_spread_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distance of every swap's pool price from the oracle price."""
+    inp = Inputs(spark, base)
+    return dex_oracle_spread(decoded_chain(inp), whitelist_chain(inp), inp.tokens, O.round_prices_chain(inp))
+
+
 def top_pools_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     return top_pools(inp.logs, inp.event_topics)

@@ -195,6 +195,17 @@ def address_label_dimension(labels: DataFrame) -> DataFrame:
     )
 
 
+def label_conflicts(labels: DataFrame) -> DataFrame:
+    """The distinct label rows of addresses whose rows disagree on the entity
+    type, for manual review. ``is_used`` marks the rows whose type the address
+    gets in ``address_label_dimension``."""
+    entity_type = F.coalesce(F.col("type"), F.col("label"))
+    keyed = labels.select(ascii_lower("address").alias("address_key"), "address", "label", "source", "type", entity_type.alias("entity_type"))
+    spans = keyed.groupBy("address_key").agg(F.min("entity_type").alias("_used"), F.max("entity_type").alias("_last"))
+    rows = keyed.distinct().join(spans.where(F.col("_used") != F.col("_last")), "address_key")
+    return rows.withColumn("is_used", F.col("entity_type") == F.col("_used")).drop("_used", "_last")
+
+
 def label_transfers(std: DataFrame, label_dim: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Attach sender and receiver entity types; exactly one row per input row.
     ``labels`` is the raw label table, which bounds the lookup's size."""
@@ -365,6 +376,10 @@ def address_label_dimension_job(spark: SparkSession, base: str) -> DataFrame:
     return address_label_dimension(Inputs(spark, base).address_labels)
 
 
+def label_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    return label_conflicts(Inputs(spark, base).address_labels)
+
+
 def label_transfers_job(spark: SparkSession, base: str) -> DataFrame:
     labeled = labeled_chain(Inputs(spark, base))
     return sinks.write_and_reload(labeled, config.table_path(spark, "labeled_transfers")).select(*LABELED_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -91,6 +91,32 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], clus
     )
 
 
+def _leading_digits(address: str) -> Column:
+    """The first twelve digits of a hex address as a number; 0 without any."""
+    return F.coalesce(F.conv(F.substring(address, 3, 12), 16, 10).cast("long"), F.lit(0))
+
+
+def publish_for_lookups(df: DataFrame, path: str, first: str, second: str, order: list[str], rows_per_file: int = 1_000_000, least_files: int = 64) -> None:
+    """Replace the table at ``path`` by all rows of ``df``, laid out for lookups by
+    either of two address columns.
+
+    Sorting by one address scatters the other over all files. Here the rows are
+    cut into strips of the ``first`` address, and run through these along the
+    ``second``, up one strip and down the next. The files that may hold an
+    address, by their Parquet statistics, are then about the square root of all
+    files, whichever column it is looked up in. Rows of one busy pair of
+    addresses are split by ``order``. ``df`` is read several times.
+    """
+    files = max(least_files, -(-df.count() // rows_per_file))
+    strips = round(files**0.5)
+    cuts = df.select(F.percentile_approx(_leading_digits(first), [i / strips for i in range(1, strips)], 100 * strips)).first()[0] or []
+    strip = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < _leading_digits(first)))
+    along = F.when(F.col("_strip") % 2 == 0, _leading_digits(second)).otherwise(-_leading_digits(second))
+    placed = df.withColumn("_strip", strip).withColumn("_along", along)
+    laid_out = placed.repartitionByRange(files, "_strip", "_along", *order).sortWithinPartitions("_strip", "_along", *order)
+    write_table(laid_out.drop("_strip", "_along"), path)
+
+
 def read_published(
     spark: SparkSession,
     path: str,

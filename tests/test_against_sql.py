@@ -8,6 +8,7 @@ from stablewatch.plans import (
     blocks,
     features,
     freeze,
+    ledger,
     liquidity,
     logs,
     network,
@@ -105,6 +106,10 @@ CASES = {
     "spender_allowances_daily": (allowances.spender_allowances_daily_job, sql.SPENDER_ALLOWANCES_DAILY),
     "pool_reserves_daily": (liquidity.pool_reserves_daily_job, sql.POOL_RESERVES_DAILY),
     "address_exposure_daily": (features.address_exposure_daily_job, sql.ADDRESS_EXPOSURE_DAILY),
+    "label_conflicts": (transfers.label_conflicts_job, sql.LABEL_CONFLICTS),
+    "dex_oracle_spread": (swaps.dex_oracle_spread_job, sql.DEX_ORACLE_SPREAD),
+    "transfer_freeze_exposure_window": (freeze.transfer_freeze_exposure_window_job, sql.TRANSFER_FREEZE_EXPOSURE_WINDOW),
+    "watched_address_ledger": (ledger.watched_address_ledger_job, sql.WATCHED_ADDRESS_LEDGER),
 }
 
 
