@@ -6,12 +6,17 @@ question. The replaced words are compared too: in a question that was filled
 in anew, each value has been exchanged for one other value throughout, whereas
 texts that only share a form don't agree on such an exchange.
 
+No list holds all names and units. So the word that opens a sentence and the
+one after a number are also read as if they were: each window that has such
+words is looked up with and without placeholders for them.
+
 Questions that are short or mostly values have no template to speak of. Exact
 copies are therefore also looked up by the words as they are, all in a row.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +45,11 @@ SENTENCE_END = np.isin(np.arange(256), [*b".!?:\n\""])
 FILTER_BITS = 22
 
 COPIES = "text_id long, n_words int, opening long, whole long, n_slots int"
-WINDOWS = "text_id long, n_words int, place int, length int, template long, slot_values array<long>"
+WINDOWS = "text_id long, reading int, n_words int, place int, length int, template long, slot_values array<long>"
+
+NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
+# Words that may be names or units, though no list has them.
+OPENING, COUNTED = 1, 2
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -48,9 +57,11 @@ def _hashes_of(words: list[str]) -> np.ndarray:
     return word_hashes(data, *word_bounds(data, np.array([0, len(data)])))
 
 
-def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all words: the code (a word's hash, or its placeholder), the hash, and
-    whether it fills a slot; and for each text the index of its first word."""
+def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words: the code (a word's hash, or its placeholder), the hash,
+    whether it fills a slot, and whether it may do so as the ``OPENING`` word of
+    a sentence or one ``COUNTED`` by a number; and for each text the index of its
+    first word."""
     data = data.copy()
     # A point or comma between digits belongs to the number.
     digit = (data >= 48) & (data <= 57)
@@ -62,7 +73,7 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     hashes = word_hashes(data, starts, ends)
     first = np.searchsorted(starts, bounds)
     if not len(starts):
-        return hashes, hashes, np.zeros(0, bool), first
+        return hashes, hashes, np.zeros(0, bool), np.zeros(0, np.uint8), first
     number = digit[starts] | np.isin(hashes, _hashes_of(NUMBER_WORDS))
     unit = np.isin(hashes, _hashes_of(UNITS))
     unit[1:] &= number[:-1]
@@ -75,8 +86,12 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     upper = np.append((data >= 65) & (data <= 90), False)
     capital = upper[starts] & ~upper[starts + 1] & (ends - starts > 1)
     name = (capital & ~opening) | np.isin(hashes, _hashes_of(FIRST_NAMES))
-    codes = np.select([number, unit, name], [np.uint64(1), np.uint64(2), np.uint64(3)], hashes)
-    return codes, hashes, number | unit | name, first
+    codes = np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes)
+    slot = number | unit | name
+    counted = np.zeros(len(starts), bool)
+    counted[1:] = number[:-1]
+    maybe = np.select([slot, opening, counted], [0, OPENING, COUNTED], 0).astype(np.uint8)
+    return codes, hashes, slot, maybe, first
 
 
 def template_windows(
@@ -84,19 +99,29 @@ def template_windows(
 ) -> DataFrame:
     """Windows of ``length`` words of all texts with their templates and slot
     values, and the windows of the lengths in ``short``. At least half of a
-    window's words must be literal. With ``wanted``, a set of bits by the first
-    bits of templates, only windows whose bit is set are returned."""
+    window's words must be literal. ``reading`` 0 has placeholders for what is
+    known to fill a slot; the others also have them for ``OPENING`` words (1),
+    ``COUNTED`` words (2) or both (3), where a window has such words. With
+    ``wanted``, a set of bits by the first bits of templates, only windows whose
+    bit is set are returned."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, _, data, bounds in text_slices(batch.column(1)):
-                codes, hashes, slot, first = templates(data, bounds)
-                slots = np.concatenate([[0], np.cumsum(slot)])
-                values = hashes[slot].astype(np.int64)
-                for n in [length, *short]:
+                known, hashes, sure, maybe, first = templates(data, bounds)
+                guesses = {kind: np.concatenate([[0], np.cumsum(maybe == kind)]) for kind in (OPENING, COUNTED)}
+                for reading, n in itertools.product(range(4), [length, *short]):
+                    guessed = (maybe & reading) > 0
+                    slot = sure | guessed
+                    codes = np.where(guessed, np.where(maybe == OPENING, NAME, UNIT), known)
+                    slots = np.concatenate([[0], np.cumsum(slot)])
+                    values = hashes[slot].astype(np.int64)
                     found, at = run_hashes(codes, first, n)
                     keep = 2 * (slots[at + n] - slots[at]) <= n
+                    for kind, count in guesses.items():
+                        if reading & kind:
+                            keep &= count[at + n] > count[at]
                     if wanted is not None:
                         keep &= wanted[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
                     found, at = found[keep], at[keep]
@@ -105,13 +130,14 @@ def template_windows(
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(ids[row + text].astype(np.int64)),
+                            pa.array(np.full(len(at), reading, np.int32)),
                             pa.array(np.diff(first)[text].astype(np.int32)),
                             pa.array((at - first[text]).astype(np.int32)),
                             pa.array(np.full(len(at), n, np.int32)),
                             pa.array(found.astype(np.int64)),
                             pa.array(own, pa.list_(pa.int64())),
                         ],
-                        names=["text_id", "n_words", "place", "length", "template", "slot_values"],
+                        names=["text_id", "reading", "n_words", "place", "length", "template", "slot_values"],
                     )
 
     return texts.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).mapInArrow(windows, WINDOWS)
@@ -175,7 +201,7 @@ def question_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 asked = np.flatnonzero(n)
                 n, at, runs = n[asked], first[asked], PrefixHashes(words)
                 opening = 1 << np.floor(np.log2(n)).astype(np.int64)
-                _, values, slot, bound = templates(data, bounds)
+                _, values, slot, _, bound = templates(data, bounds)
                 n_slots = [len(np.unique(values[bound[t] : bound[t + 1]][slot[bound[t] : bound[t + 1]]])) for t in asked.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -260,7 +286,10 @@ def template_leaks(
     items = benchmark.where(F.col(item_col).isNotNull()).groupBy(text_col).agg(F.min(item_col).alias(item_col))
     asked = stored(template_windows(items, item_col, text_col, length, list(range(4, length))), "question-templates")
     # Shorter windows serve only questions that are no longer than they.
-    asked = without_repeats(asked.where((F.col("length") == length) | (F.col("length") == F.col("n_words"))))
+    asked = asked.where((F.col("length") == length) | (F.col("length") == F.col("n_words")))
+    once = without_repeats(asked.where("reading = 0"))
+    others = asked.where("reading > 0").drop("n_words").join(once.select("text_id", "place", "length", "n_words"), ["text_id", "place", "length"])
+    asked = stored(once.unionByName(others), "question-readings")
     short = [r.length for r in asked.where(F.col("length") < length).select("length").distinct().collect()]
     bit = F.shiftrightunsigned("template", 64 - FILTER_BITS).cast("int").alias("bit")
     wanted = np.zeros(1 << FILTER_BITS, bool)

@@ -56,6 +56,7 @@ class Lexicon:
         self.head_lengths = {len(h) for h in self.heads}
         self.tail_lengths = {len(t) for t in self.tails}
         self.known = frozenset(self.terms)
+        self.longest = max(map(len, long), default=0)
 
     def near(self, word: str, most: int = 1) -> str | None:
         """A term of at least ``STEM`` letters within ``most`` insertions,
@@ -84,15 +85,18 @@ class Lexicon:
         if len(word) > STEM and word[:STEM] in self.stems:
             return STEMMED
         if any(word[:n] in self.heads for n in self.head_lengths) or any(word[-n:] in self.tails for n in self.tail_lengths):
-            if len(word) <= 64 and self.near(word):
+            # A longer word has more than one letter too many.
+            if len(word) <= self.longest + 1 and self.near(word):
                 return MISSPELLED
         return NONE
 
 
-def learn_lexicon(texts: DataFrame, least_docs: int = 4, least_share: float = 0.005, precision: float = 0.85, most: int = 2000) -> Lexicon:
+def learn_lexicon(texts: DataFrame, least_docs: int = 4, least_share: float = 0.005, precision: float = 0.85) -> Lexicon:
     """Terms and stems that occur in ``least_docs`` toxic texts (and in the share
     ``least_share`` of them) and are toxic with ``precision``. ``texts`` has
-    ``text`` and ``toxic``; equal texts count once. The ``most`` frequent stay."""
+    ``text`` and ``toxic``; equal texts count once. All that qualify stay: at
+    most 1 / ``least_share`` times the distinct words of an average toxic text,
+    however many texts there are."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(LETTER_OR_DIGIT), F.lit(0)))
     docs = stored(texts.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).select("toxic", words.alias("words")), "toxic-words")
     n_toxic = docs.agg(F.sum("toxic")).first()[0] or 0
@@ -103,7 +107,7 @@ def learn_lexicon(texts: DataFrame, least_docs: int = 4, least_share: float = 0.
         .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
         .where((F.col("bad") >= max(least_docs, least_share * n_toxic)) & (F.col("bad") >= precision * F.col("n")) & (F.length("term") > 2))
     )
-    found = [r.term for r in counts.orderBy(F.desc("bad"), "term").limit(most).collect()]
+    found = [r.term for r in counts.orderBy("term").collect()]
     return Lexicon([t for t in found if t[-1] != "*"], frozenset(t[:-1] for t in found if t[-1] == "*"))
 
 

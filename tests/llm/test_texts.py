@@ -105,6 +105,21 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert not found.where("doc_id > 2").count()
 
 
+def test_leaks_with_names_and_units_that_no_list_has(spark):
+    # Invented questions, and texts that hold them filled in anew or only look alike.
+    questions = ["Kwame sold 48 clips to 5 friends.", "A horse runs 12 miles along the river before it rests at the old mill."]
+    texts = [
+        "Zainab sold 72 clips to 9 friends.",
+        "First. Robert sold 72 clips to 9 friends.",
+        "A horse runs 30 furlongs along the river before it rests at the old mill.",
+        "Zainab bought 72 clips from 9 friends.",
+        "Then 5 friends sold 48 clips.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = template_leaks(docs, spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_changed) for r in found) == [(0, 0, 3), (1, 0, 3), (2, 1, 2)]
+
+
 def test_exact_copies_of_any_question_are_found(spark):
     # Invented questions: mostly values, title case, a number table, short ones, and some without spaces.
     questions = [
