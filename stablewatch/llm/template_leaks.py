@@ -296,14 +296,15 @@ def template_leaks(
     wanted[asked.select(bit).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
 
     questions = asked.select(
-        F.col("text_id").alias("item_id"), "n_words", "length", "template", F.col("place").alias("item_place"), F.col("slot_values").alias("asked")
+        F.col("text_id").alias("item_id"), F.col("reading").alias("item_reading"), "n_words", "length", "template", F.col("place").alias("item_place"), F.col("slot_values").alias("asked")
     )
-    found = template_windows(docs, id_col, text_col, length, short, wanted).select("text_id", "place", "length", "template", "slot_values")
+    found = template_windows(docs, id_col, text_col, length, short, wanted).select("text_id", "reading", "place", "length", "template", "slot_values")
     matches = found.join(bounded_broadcast(questions), ["template", "length"])
     covered = F.sequence("item_place", F.col("item_place") + F.col("length") - 1)
     exchanged = F.arrays_zip("asked", F.col("slot_values").alias("found"))
+    # Each pair of readings must agree in itself: a wrong guess never hides a match without it.
     aligned = (
-        matches.groupBy("text_id", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("shift"))
+        matches.groupBy("text_id", "item_id", "reading", "item_reading", "n_words", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.array_distinct(F.flatten(F.collect_set(covered))).alias("covered"), F.array_distinct(F.flatten(F.collect_set(exchanged))).alias("slots"))
         .withColumn("n_slots", F.size(F.array_distinct("slots.asked")))
         # One value in five may have been exchanged for two.
