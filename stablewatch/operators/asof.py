@@ -44,6 +44,7 @@ def asof_join(
     tiebreak: list[str],
     values: dict[str, str],
     bucket_width: int | None = None,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach to every ``left`` row the ``values`` of the ``right`` row with the
     same key and the greatest ``(right_time, *tiebreak)`` whose ``right_time``
@@ -53,6 +54,8 @@ def asof_join(
     match (no earlier row, NULL time or NULL key) the values are NULL.  A
     ``None`` key means a keyless join.  ``bucket_width`` is in the unit of
     the time column (microseconds for timestamps; defaults to one day).
+    Up to ``broadcast_rows`` copied intervals are shipped to every task; they
+    all pass through the driver first, so long rows need a lower bound.
     """
     rtype = right.schema[right_time].dataType
     width = bucket_width or (DAY_MICROS if isinstance(rtype, (T.TimestampType, T.TimestampNTZType)) else 7200)
@@ -104,7 +107,7 @@ def asof_join(
         .withColumn("_lt", probe_t)
         .withColumn("_lb", F.least(F.floor(F.col("_lt") / width).cast("long"), F.lit(blast)))
     )
-    side = F.broadcast(exploded) if copies <= BROADCAST_ROW_LIMIT else exploded
+    side = F.broadcast(exploded) if copies <= broadcast_rows else exploded.hint("merge")
     cond = (
         (F.col("_lk") == F.col("_k"))
         & (F.col("_lb") == F.col("_b"))

@@ -6,6 +6,9 @@ moment of its key would grow with the square of a key's rows. Here the moments
 of a key are numbered, and each interval is cut into aligned blocks whose
 lengths are powers of two: at most two for each length. A moment lies in one
 block of each length, so it meets the best interval of a handful of blocks.
+
+All joins shuffle both sides. Their sizes are guessed far too low after so many
+steps, and a broadcast planned on such a guess would fill the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def interval_changes(intervals: DataFrame, key: str, start: str, end: str, order
     moments = rows.select("_key", F.explode(F.array("_start", "_end")).alias("_at")).distinct()
     by_time = Window.partitionBy("_key").orderBy("_at")
     moments = moments.withColumn("_no", F.row_number().over(by_time) - 1)
-    number = lambda at, no: moments.select("_key", F.col("_at").alias(at), F.col("_no").alias(no))
+    number = lambda at, no: moments.select("_key", F.col("_at").alias(at), F.col("_no").alias(no)).hint("merge")
     numbered = rows.join(number("_start", "_from"), ["_key", "_start"]).join(number("_end", "_to"), ["_key", "_end"])
 
     def blocks(level):
@@ -42,6 +45,6 @@ def interval_changes(intervals: DataFrame, key: str, start: str, end: str, order
     best = covered.groupBy("_key", "_in").agg(F.min("_best").alias("_best"))
     last = F.max("_no").over(Window.partitionBy("_key"))
     around = F.transform(levels(last), lambda k: F.struct(k.alias("level"), F.call_function("shiftright", F.col("_no").cast("long"), k).alias("block")))
-    held = moments.withColumn("_around", around).select("_key", "_at", F.explode("_around").alias("_in")).join(best, ["_key", "_in"], "left")
+    held = moments.withColumn("_around", around).select("_key", "_at", F.explode("_around").alias("_in")).join(best.hint("merge"), ["_key", "_in"], "left")
     values = held.groupBy("_key", "_at").agg(F.min("_best").alias("_best"))
     return values.select(F.col("_key").alias(key), F.col("_at").alias(start), F.col("_best._value").alias(value))

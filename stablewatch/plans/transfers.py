@@ -45,6 +45,9 @@ CLASSIFIED_COLUMNS = LABELED_COLUMNS + ["category", "direction"]
 FLOW_KEYS = ["date", "chain", "token", "category", "direction"]
 FLOW_COLUMNS = FLOW_KEYS + ["tx_count", "total_amount"]
 
+# Label intervals shipped to every task; with their addresses this is about 50 MB.
+HISTORY_BROADCAST_ROWS = 200_000
+
 # Input column names accepted for the raw transfer schema.
 RAW_ALIASES = {
     "block_timestamp": "ts",
@@ -300,7 +303,8 @@ def transfer_context_as_of(std: DataFrame, history: DataFrame, start: dt.date =
     changes = materialize(changes.withColumn("changed_at", F.col("at")).withColumn("at", F.greatest("at", utc(start))))
     labeled = std
     for side in ("from", "to"):
-        labeled = asof_join(labeled, changes, f"{side}_addr", "ts", "address", "at", ["changed_at"], {f"{side}_type": "entity_type"}, 30 * DAY_MICROS)
+        types = {f"{side}_type": "entity_type"}
+        labeled = asof_join(labeled, changes, f"{side}_addr", "ts", "address", "at", ["changed_at"], types, 30 * DAY_MICROS, HISTORY_BROADCAST_ROWS)
     return classify(labeled)
 
 

@@ -49,3 +49,11 @@ def test_keyless_numeric_time(spark):
     rdf = spark.createDataFrame(right, "k string, t bigint, tb int, v string")
     got = sorted((r.id, r.v) for r in asof_join(ldf, rdf, None, "t", None, "t", ["tb"], {"v": "v"}, 7).collect())
     assert got == [(0, None), (1, "x"), (2, "x"), (3, "z"), (4, "z")]
+
+
+def test_too_many_intervals_are_never_broadcast(spark):
+    left = spark.createDataFrame([("a", 5, 0), ("a", 15, 1), ("b", 99, 2), (None, 9, 3)], "k string, t bigint, id int")
+    right = spark.createDataFrame([("a", 10, 0, "x"), ("b", 20, 0, "y")], "k string, t bigint, tb int, v string")
+    joined = asof_join(left, right, "k", "t", "k", "t", ["tb"], {"v": "v"}, 7, broadcast_rows=2)
+    assert sorted((r.id, r.v) for r in joined.collect()) == [(0, None), (1, "x"), (2, "y"), (3, None)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

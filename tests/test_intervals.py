@@ -23,6 +23,14 @@ def test_changes_match_a_look_at_every_moment(spark):
     assert interval_changes(df.limit(0), "k", "s", "e", ["p"], "v").count() == 0
 
 
+def test_changes_are_joined_without_a_broadcast(spark):
+    """A broadcast passes through the driver, and a history has no upper size."""
+    df = spark.range(200).selectExpr("id % 50 AS k", "id AS s", "id + 90 AS e", "id % 3 AS p", "id AS v")
+    changes = interval_changes(df, "k", "s", "e", ["p"], "v")
+    assert len(changes.collect()) == 400
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_uses_earlier_pool_states_and_falls_with_depth(spark):
     at = lambda minute: dt.datetime(2024, 1, 1, 12, minute)
     pools = spark.createDataFrame(
