@@ -104,6 +104,12 @@ def test_word_text_matches_python(spark, values):
     assert rows[-1][1:] == (None, None)
 
 
+def test_word_text_is_computed_without_array_loops(spark):
+    """Spark interprets such loops row by row instead of compiling them."""
+    texts = spark.createDataFrame([("0" * 64,)], "w string").select(word_unsigned_text(F.col("w")), word_signed_text(F.col("w")))
+    assert "lambda" not in texts._jdf.queryExecution().analyzed().expressions().toString()
+
+
 def test_decode_fields_reads_topics_and_words(spark):
     # Made-up log: the subject address in topic 1, an amount in topic 2, two payload words.
     subject = "0x" + "ab" * 20
