@@ -56,38 +56,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     until the L1 change is below ``tol``."""
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = edges.select(F.col("src").alias("address")).unionByName(edges.select(F.col("dst").alias("address"))).distinct()
-    nodes = _checkpoint(nodes.join(out_deg.withColumnRenamed("src", "address"), "address", "left").fillna(0, ["deg"]))
+    nodes = nodes.join(out_deg.withColumnRenamed("src", "address"), "address", "left").fillna(0, ["deg"])
+    # Every round shuffles the graph, so addresses are replaced by numbers first.
+    nodes = _checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(0.0).alias("score"))
-    links = _checkpoint(edges.join(out_deg, "src"))
-    ranks = _checkpoint(nodes.select("address", "deg", F.lit(1.0 / n).alias("score")))
+    number = lambda end: nodes.select(F.col("address").alias(end), F.col("id").alias(f"{end}_id"))
+    links = _checkpoint(edges.join(number("src"), "src").join(number("dst"), "dst").select("src_id", "dst_id").repartition("src_id"))
+    ranks = nodes.select("id", "deg", F.lit(1.0 / n).alias("score"))
     dangling = ranks.where(F.col("deg") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        contrib = (
-            links.join(ranks.select(F.col("address").alias("src"), "score"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") / F.col("deg")).alias("inflow"))
-        )
+        shares = ranks.where(F.col("deg") > 0).select(F.col("id").alias("src_id"), (F.col("score") / F.col("deg")).alias("share"))
+        contrib = links.join(shares, "src_id").groupBy(F.col("dst_id").alias("id")).agg(F.sum("share").alias("inflow"))
         teleport = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("address", "deg", F.col("score").alias("old")).join(
-            contrib.withColumnRenamed("dst", "address"), "address", "left"
-        )
+        new = ranks.select("id", "deg", F.col("score").alias("old")).join(contrib, "id", "left")
         new = new.select(
-            "address", "deg", "old", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
+            "id", "deg", "old", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
         new = _checkpoint(new)
         stats = new.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("l1"),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks = new.select("address", "deg", "score")
+        ranks = new.select("id", "deg", "score")
         dangling = stats["dangling"]
         if stats["l1"] < tol:
             break
     else:
         raise RuntimeError(f"scores still changed by {stats['l1']} after {max_iter} rounds")
-    return ranks.select("address", "score")
+    return nodes.join(ranks.select("id", "score"), "id").select("address", "score")
 
 
 def period_classified(inp: Inputs) -> DataFrame:

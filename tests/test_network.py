@@ -4,6 +4,7 @@ from collections import deque
 
 import numpy as np
 
+from stablewatch.operators.lookup import materialize
 from stablewatch.plans import network as N
 
 EDGES = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("x", "a"), ("b", "a"), ("hub", "a"), ("hub", "b"), ("hub", "c"), ("c", "hub")]
@@ -46,3 +47,12 @@ def test_pagerank_matches_power_iteration(spark):
     for u in nodes:
         assert abs(got[u] - r[idx[u]]) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_rounds_of_pagerank_pass_on_numbers_only(spark, monkeypatch):
+    """Addresses would be shuffled and written again in every round."""
+    kept = []
+    monkeypatch.setattr(N, "_checkpoint", lambda df: kept.append(df.dtypes) or materialize(df))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")
+    assert {r.address for r in N.pagerank(edges, tol=0.1).collect()} == {"a", "b", "c"}
+    assert len(kept) > 2 and not [column for table in kept[1:] for column in table if column[1] == "string"]
