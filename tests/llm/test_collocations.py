@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from stablewatch.llm import collocations as module
 from stablewatch.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, n int, words string, a int"
@@ -60,3 +62,25 @@ def test_no_words_give_no_phrases(spark):
     df = spark.createDataFrame([(1, None, "en", 1, "x", 2), (2, " ., ", None, 1, "x", 2)], SCHEMA)
     assert collocations(df).count() == 0
     assert collocations(df.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = {}
+
+    def stored(df, label, write=module.stored):
+        out = write(df, label)
+        found[label] = [row["size"] for row in out.mapInArrow(sizes, "size long").collect()]
+        return out
+
+    monkeypatch.setattr(module, "stored", stored)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 1500, 1, 1).selectExpr("id as doc_id", "repeat('one two three four ', 500) as text", "'en' as lang")
+    assert collocations(docs).count() > 0
+    assert sum(found["occurrences-1"]) > 30_000_000
+    assert max(max(x, default=0) for x in found.values()) < 5_000_000
+    assert spark.conf.get(setting) == before
